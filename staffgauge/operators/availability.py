@@ -11,6 +11,9 @@ from pyspark.sql.types import DecimalType
 
 from staffgauge.config import DEFAULT
 from staffgauge.functions.numeric import dec, ratio_round
+from staffgauge.functions.sqltext import as_double, cents, round_div, with_ctes
+from staffgauge.operators.expertise import EXPERTISE_CTES
+from staffgauge.operators.summaries import SUMMARY_CTES
 
 GRAIN = ("work_type",)
 
@@ -93,3 +96,61 @@ def availability_forecast(
         weeks.cast("double").alias("weeks_until_free"),
         status.alias("status"),
     )
+
+
+# -- reference SQL (DuckDB, default parameters) -----------------------------------
+def _availability_ctes(grain: tuple[str, ...], benchmark: str) -> list[str]:
+    g = ", ".join(grain)
+    on = " AND ".join(f"m.{k} = b.{k}" for k in grain)
+    on_p = " AND ".join(f"m.{k} = p.{k}" for k in grain)
+    return [
+        f"""mix AS (
+    SELECT associate, {g}, recent_hours,
+           CASE WHEN total_cents = 0 THEN NULL
+                ELSE {round_div(cents('recent_hours') + ' * 100', 'total_cents')} END AS share_cents
+    FROM (SELECT *, CAST(sum(recent_hours) OVER (PARTITION BY associate) * 100 AS HUGEINT) AS total_cents
+          FROM (SELECT associate, {g}, CAST(sum(hours) AS DECIMAL(22, 2)) AS recent_hours
+                FROM clean WHERE task_date BETWEEN recent_from AND last_entry
+                GROUP BY ALL)))""",
+        f"""remaining AS (
+    SELECT m.associate, {', '.join('m.' + k for k in grain)}, m.recent_hours,
+           {as_double('m.share_cents', 2)} AS recent_share,
+           {as_double('b.hpa_cents', 2)} AS benchmark_hours, p.period_hours,
+           {as_double('b.hpa_cents - ' + cents('p.period_hours'), 2)} AS hours_to_go,
+           {round_div('(b.hpa_cents - ' + cents('p.period_hours') + ') * m.share_cents', '1000')} AS to_go_tenths
+    FROM mix m
+    JOIN {benchmark} b ON {on}
+    JOIN (SELECT associate, {g}, CAST(sum(hours) AS DECIMAL(22, 2)) AS period_hours
+          FROM clean GROUP BY ALL) p ON m.associate = p.associate AND {on_p})""",
+        """breadth AS (
+    SELECT associate, count(DISTINCT task) AS task_count FROM clean GROUP BY associate)""",
+        f"""forecast AS (
+    SELECT r.associate, b.task_count, r.work_type_count,
+           {as_double('r.tenths', 1)} AS weighted_hours_to_go,
+           {as_double(round_div('r.tenths', '40'), 1)} AS weeks_until_free,
+           CASE WHEN {round_div('r.tenths', '40')} < 0 THEN 'over allocated'
+                WHEN {round_div('r.tenths', '40')} >= 0 THEN 'ok to schedule' END AS status
+    FROM (SELECT associate, count(DISTINCT work_type) AS work_type_count,
+                 sum(to_go_tenths) AS tenths
+          FROM remaining GROUP BY associate) r
+    JOIN breadth b ON r.associate = b.associate)""",
+    ]
+
+
+FORECAST_CTES = EXPERTISE_CTES + _availability_ctes(("work_type",), "worktype_summary")
+
+RECENT_WORK_MIX_SQL = with_ctes(
+    FORECAST_CTES,
+    f"SELECT associate, work_type, recent_hours, {as_double('share_cents', 2)} AS recent_share FROM mix",
+)
+REMAINING_HOURS_SQL = with_ctes(
+    FORECAST_CTES,
+    f"""SELECT associate, work_type, recent_hours, recent_share, benchmark_hours, period_hours,
+       hours_to_go, {as_double('to_go_tenths', 1)} AS weighted_hours_to_go
+FROM remaining""",
+)
+ASSOCIATE_TASK_BREADTH_SQL = with_ctes(FORECAST_CTES, "SELECT * FROM breadth")
+AVAILABILITY_FORECAST_SQL = with_ctes(FORECAST_CTES, "SELECT * FROM forecast")
+FORECAST_BY_TASK_WORKTYPE_SQL = with_ctes(
+    SUMMARY_CTES + _availability_ctes(("task", "work_type"), "task_summary"), "SELECT * FROM forecast"
+)

@@ -14,6 +14,8 @@ from pyspark.sql.types import DecimalType
 from staffgauge.config import DEFAULT
 from staffgauge.functions.joins import bounded_broadcast
 from staffgauge.functions.numeric import dec, share_square
+from staffgauge.functions.sqltext import as_double, cents, round_div, with_ctes
+from staffgauge.operators.summaries import SUMMARY_CTES
 
 SHARE_MODES = ("integer", "fractional")
 
@@ -157,3 +159,95 @@ def worktype_composite_hhi(summary: DataFrame, share_mode: str = DEFAULT.share_m
         F.col("_b").cast("double").alias("breadth_hhi"),
         "composite_hhi",
     )
+
+
+# -- reference SQL (DuckDB, default parameters) -----------------------------------
+# Shares are carried as whole units of 1e-5 of the fraction, squares and HHI
+# terms as whole millionths.
+def _term(num: str, den: str, integer: bool) -> str:
+    if integer:
+        return f"(CAST(({num}) // ({den}) AS HUGEINT) * CAST(({num}) // ({den}) AS HUGEINT) * 10000000000)"
+    u = round_div(f"CAST(({num}) AS HUGEINT) * 100000", den)
+    return f"({u} * {u})"
+
+
+def _score_ctes(integer: bool) -> list[str]:
+    return [
+        f"""shares AS (
+    SELECT task, work_type, hours, task_hours,
+           {round_div(cents('hours') + ' * 100000', cents('task_hours'))} AS share_units
+    FROM (SELECT *, CAST(sum(hours) OVER (PARTITION BY task) AS DECIMAL(22, 2)) AS task_hours
+          FROM task_summary WHERE task IS NOT NULL))""",
+        """hhi AS (
+    SELECT task, sum(share_units * share_units) AS hhi_micro FROM shares GROUP BY task)""",
+        """task_totals AS (
+    SELECT CAST(sum(hours) AS DECIMAL(22, 2)) AS total_hours,
+           CAST(sum(associates) AS BIGINT) AS total_participations,
+           count(DISTINCT work_type) AS total_work_types,
+           count(DISTINCT task) AS total_tasks
+    FROM task_summary)""",
+        f"""task_scores AS (
+    SELECT t.task, t.hours, t.participations, t.work_types, x.total_hours,
+           x.total_participations, x.total_work_types,
+           {_term(cents('t.hours'), cents('x.total_hours'), False)} AS h_micro,
+           {_term('t.participations', 'x.total_participations', integer)} AS a_micro,
+           {_term('t.work_types', 'x.total_work_types', integer)} AS b_micro,
+           h.hhi_micro
+    FROM (SELECT task, CAST(sum(hours) AS DECIMAL(22, 2)) AS hours,
+                 CAST(sum(associates) AS BIGINT) AS participations,
+                 count(DISTINCT work_type) AS work_types
+          FROM task_summary GROUP BY task) t
+    CROSS JOIN task_totals x
+    LEFT JOIN hhi h ON t.task = h.task)""",
+        f"""worktype_scores AS (
+    SELECT t.work_type, t.hours, t.participations, t.tasks, x.total_hours,
+           x.total_participations, x.total_tasks,
+           {_term(cents('t.hours'), cents('x.total_hours'), False)} AS h_micro,
+           {_term('t.participations', 'x.total_participations', integer)} AS a_micro,
+           {_term('t.tasks', 'x.total_tasks', integer)} AS b_micro
+    FROM (SELECT work_type, CAST(sum(hours) AS DECIMAL(22, 2)) AS hours,
+                 CAST(sum(associates) AS BIGINT) AS participations,
+                 count(DISTINCT task) AS tasks
+          FROM task_summary GROUP BY work_type) t
+    CROSS JOIN task_totals x)""",
+        f"""task_composite AS (
+    SELECT task, hours, participations, work_types, total_hours, total_participations,
+           total_work_types,
+           {as_double('h_micro', 6)} AS hours_hhi, {as_double('a_micro', 6)} AS associate_hhi,
+           {as_double('b_micro', 6)} AS breadth_hhi, {as_double('hhi_micro', 6)} AS hhi,
+           {round_div('h_micro + a_micro + b_micro + hhi_micro', '40000')} AS composite_cents,
+           {as_double(round_div('h_micro + a_micro + b_micro + hhi_micro', '40000'), 2)} AS composite_hhi
+    FROM task_scores)""",
+        f"""worktype_composite AS (
+    SELECT work_type, hours, participations, tasks, total_hours, total_participations,
+           total_tasks,
+           {as_double('h_micro', 6)} AS hours_hhi, {as_double('a_micro', 6)} AS associate_hhi,
+           {as_double('b_micro', 6)} AS breadth_hhi,
+           {round_div('h_micro + a_micro + b_micro', '30000')} AS composite_cents,
+           {as_double(round_div('h_micro + a_micro + b_micro', '30000'), 2)} AS composite_hhi
+    FROM worktype_scores)""",
+    ]
+
+
+SCORE_CTES = SUMMARY_CTES + _score_ctes(integer=True)
+FRACTIONAL_SCORE_CTES = SUMMARY_CTES + _score_ctes(integer=False)
+
+TASK_WORKTYPE_SHARES_SQL = with_ctes(
+    SCORE_CTES,
+    f"""SELECT task, work_type, hours, task_hours,
+       {as_double('share_units', 3)} AS share_pct,
+       {as_double('share_units * share_units', 6)} AS share_sq
+FROM shares""",
+)
+TASK_HHI_SQL = with_ctes(
+    SCORE_CTES,
+    f"""SELECT task, {as_double('hhi_micro', 6)} AS hhi,
+       CASE WHEN hhi_micro < 1500000000 THEN 'evenly distributed project'
+            WHEN hhi_micro <= 2500000000 THEN 'moderately distributed project'
+            ELSE 'concentrated project' END AS hhi_band
+FROM hhi""",
+)
+TASK_COMPOSITE_HHI_SQL = with_ctes(SCORE_CTES, "SELECT * EXCLUDE (composite_cents) FROM task_composite")
+WORKTYPE_COMPOSITE_HHI_SQL = with_ctes(
+    SCORE_CTES, "SELECT * EXCLUDE (composite_cents) FROM worktype_composite"
+)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from staffgauge.config import DEFAULT
 from staffgauge.functions.labels import label_key
+from staffgauge.functions.sqltext import with_ctes
+from staffgauge.operators.availability import FORECAST_CTES
 
 QUALIFIED_COLUMNS = ["work_type", "associates", "worktype_hours", "associate", "skill_rank"]
 AVAILABLE_COLUMNS = QUALIFIED_COLUMNS + ["task_count", "work_type_count", "weeks_until_free", "status"]
@@ -99,3 +101,52 @@ def recommend_for_work_types(
     """
     qualified = qualified_associates(worktypes.select("work_type"), worktypes, skills, top_n)
     return recommend_associates(available_associates(qualified, forecast), skip_types)
+
+
+# -- reference SQL (DuckDB, default parameters, pattern '%ledger%') ----------------
+def _matching_ctes(pattern: str) -> list[str]:
+    return [
+        f"""key_worktypes AS (
+    SELECT task, work_type, associates, hours, hours_per_associate, rank_in_task
+    FROM task_summary WHERE task ILIKE '{pattern}' ESCAPE '\\')""",
+        """qualified AS (
+    SELECT w.work_type, w.associates, w.hours AS worktype_hours, s.associate, s.skill_rank
+    FROM worktype_summary w
+    JOIN skills s ON s.work_type = w.work_type AND s.skill_rank <= 10
+    WHERE w.work_type IN (SELECT work_type FROM key_worktypes))""",
+        """available AS (
+    SELECT q.*, f.task_count, f.work_type_count, f.weeks_until_free, f.status
+    FROM qualified q
+    JOIN (SELECT work_type, min(skill_rank) AS best FROM qualified GROUP BY work_type) b
+      ON q.work_type = b.work_type AND q.skill_rank = b.best
+    JOIN forecast f ON q.associate = f.associate)""",
+        """recommended AS (
+    SELECT a.* FROM available a
+    JOIN (SELECT work_type, max(weeks_until_free) AS most FROM available
+          WHERE lower(rtrim(work_type)) NOT IN ('meetings') GROUP BY work_type) m
+      ON a.work_type = m.work_type AND a.weeks_until_free = m.most)""",
+    ]
+
+
+def _staffing_sql(select: str, fractional: bool = False, pattern: str = "%ledger%") -> str:
+    from staffgauge.operators.availability import _availability_ctes
+    from staffgauge.operators.expertise import FRACTIONAL_EXPERTISE_CTES
+
+    base = (
+        FRACTIONAL_EXPERTISE_CTES + _availability_ctes(("work_type",), "worktype_summary")
+        if fractional
+        else FORECAST_CTES
+    )
+    return with_ctes(base + _matching_ctes(pattern), select)
+
+
+TASK_KEY_WORKTYPES_SQL = _staffing_sql("SELECT * FROM key_worktypes")
+QUALIFIED_ASSOCIATES_SQL = _staffing_sql("SELECT * FROM qualified")
+AVAILABLE_ASSOCIATES_SQL = _staffing_sql("SELECT * FROM available")
+RECOMMEND_ASSOCIATES_SQL = _staffing_sql("SELECT * FROM recommended")
+RECOMMEND_FRACTIONAL_SHARES_SQL = _staffing_sql("SELECT * FROM recommended", fractional=True)
+QUALIFIED_WITH_TASK_EXPERIENCE_SQL = _staffing_sql(
+    """SELECT * FROM qualified WHERE associate IN (
+    SELECT associate FROM task_ranks
+    WHERE task_rank <= 10 AND task ILIKE '%ledger%' ESCAPE '\\')"""
+)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from staffgauge.config import DEFAULT
 from staffgauge.functions.numeric import ratio_round
-from staffgauge.operators.prepare import CLEAN_COLUMNS
+from staffgauge.functions.sqltext import as_double, cents, round_div, with_ctes
+from staffgauge.operators.prepare import CLEAN_COLUMNS, CLEAN_CTES
 
 
 def hours_cutoff(clean: DataFrame, by: str = "task", p: float = DEFAULT.p) -> DataFrame:
@@ -147,3 +148,82 @@ def worktype_summary(clean: DataFrame, p: float = DEFAULT.p) -> DataFrame:
 def worktype_catalog(clean: DataFrame) -> DataFrame:
     """Distinct cleaned work types, sorted in binary order, for pick lists."""
     return clean.select("work_type").distinct().orderBy("work_type")
+
+
+# -- reference SQL (DuckDB, default parameters) -----------------------------------
+def _cutoff_ctes(by: str) -> list[str]:
+    return [
+        f"""hist_{by} AS (
+    SELECT {by} AS group_value, hours, count(*) AS cnt
+    FROM clean WHERE hours IS NOT NULL GROUP BY 1, 2)""",
+        f"""cum_{by} AS (
+    SELECT group_value, hours, cnt,
+           sum(cnt) OVER (PARTITION BY group_value ORDER BY hours
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto,
+           CAST(sum(cnt) OVER (PARTITION BY group_value) AS BIGINT) AS n
+    FROM hist_{by})""",
+        f"""pos_{by} AS (
+    SELECT *, CAST(0.99 AS DOUBLE) * (n - 1) AS x FROM cum_{by})""",
+        f"""cutoff_{by} AS (
+    SELECT group_value,
+           v_lo + (x - floor(x)) * (v_hi - v_lo) AS cutoff
+    FROM (SELECT group_value, x,
+                 max(CASE WHEN upto - cnt <= floor(x) AND floor(x) < upto
+                          THEN CAST(hours AS DOUBLE) END) AS v_lo,
+                 max(CASE WHEN upto - cnt <= ceil(x) AND ceil(x) < upto
+                          THEN CAST(hours AS DOUBLE) END) AS v_hi
+          FROM pos_{by} GROUP BY group_value, x))""",
+        f"""trim_{by} AS (
+    SELECT c.* FROM clean c JOIN cutoff_{by} k ON c.{by} IS NOT DISTINCT FROM k.group_value
+    WHERE c.work_type IS NOT NULL AND c.hours > 0 AND CAST(c.hours AS DOUBLE) < k.cutoff)""",
+    ]
+
+
+SUMMARY_CTES = (
+    CLEAN_CTES
+    + _cutoff_ctes("task")
+    + _cutoff_ctes("work_type")
+    + [
+        f"""task_summary_raw AS (
+    SELECT task, work_type, count(DISTINCT associate) AS associates,
+           CAST(sum(hours) AS DECIMAL(22, 2)) AS hours
+    FROM trim_task GROUP BY ALL)""",
+        f"""task_summary AS (
+    SELECT task, work_type, associates, hours,
+           {round_div(cents('hours'), 'associates')} AS hpa_cents,
+           {as_double(round_div(cents('hours'), 'associates'), 2)} AS hours_per_associate,
+           row_number() OVER (PARTITION BY task ORDER BY hours DESC NULLS LAST,
+                              work_type ASC NULLS LAST) AS rank_in_task
+    FROM task_summary_raw)""",
+        f"""worktype_summary AS (
+    SELECT work_type, count(DISTINCT associate) AS associates,
+           CAST(sum(hours) AS DECIMAL(22, 2)) AS hours,
+           {round_div(cents('sum(hours)'), 'count(DISTINCT associate)')} AS hpa_cents,
+           {as_double(round_div(cents('sum(hours)'), 'count(DISTINCT associate)'), 2)} AS hours_per_associate,
+           1 AS worktype_rank
+    FROM trim_work_type GROUP BY work_type)""",
+    ]
+)
+
+HOURS_CUTOFF_SQL = with_ctes(CLEAN_CTES + _cutoff_ctes("task"), "SELECT * FROM cutoff_task")
+TRIM_OUTLIERS_SQL = with_ctes(CLEAN_CTES + _cutoff_ctes("task"), "SELECT * FROM trim_task")
+TRIMMED_OUTLIER_ENTRIES_SQL = with_ctes(
+    CLEAN_CTES + _cutoff_ctes("task"),
+    """SELECT * FROM (
+    SELECT c.associate, c.task, c.work_type, c.task_date, c.hours, k.cutoff,
+           CASE WHEN c.hours <= 0 THEN 'non_positive'
+                WHEN CAST(c.hours AS DOUBLE) >= k.cutoff THEN 'at_or_above_cutoff'
+                WHEN c.hours IS NULL THEN 'null_hours'
+                WHEN c.work_type IS NULL THEN 'null_work_type' END AS reason
+    FROM clean c LEFT JOIN cutoff_task k ON c.task IS NOT DISTINCT FROM k.group_value)
+WHERE reason IS NOT NULL""",
+)
+TASK_WORKTYPE_SUMMARY_SQL = with_ctes(
+    SUMMARY_CTES,
+    "SELECT task, work_type, associates, hours, hours_per_associate, rank_in_task FROM task_summary",
+)
+WORKTYPE_SUMMARY_SQL = with_ctes(
+    SUMMARY_CTES,
+    "SELECT work_type, associates, hours, hours_per_associate, worktype_rank FROM worktype_summary",
+)
+WORKTYPE_CATALOG_SQL = with_ctes(CLEAN_CTES, "SELECT DISTINCT work_type FROM clean ORDER BY work_type")
