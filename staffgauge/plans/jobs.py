@@ -8,10 +8,18 @@ stage of the analysis store it under the session's stage root.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffgauge.config import DEFAULT, Config
 from staffgauge.operators import availability as av
+from staffgauge.operators import graph as gr
+from staffgauge.operators import quality as ql
+from staffgauge.operators import reports as rp
+from staffgauge.operators import requests as rq
+from staffgauge.operators import roster as rs
 from staffgauge.operators import expertise as ex
 from staffgauge.operators import matching as mt
 from staffgauge.operators import prepare as pr
@@ -221,3 +229,163 @@ def run_staff_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.store.write(
         result.repartition("request_id"), "staff_all_requests", keys=("request_id", "work_type", "associate")
     )
+
+
+# -- data quality and roster -----------------------------------------------------------
+def roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "associates")
+
+
+def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "staffing_requests")
+
+
+def run_entry_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ql.entry_quality_report(entries(spark, tables_dir), lookup(spark, tables_dir))
+
+
+def run_entry_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ql.entry_version_history(entries(spark, tables_dir))
+
+
+def run_unmapped_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ql.unmapped_projects(entries(spark, tables_dir), lookup(spark, tables_dir))
+
+
+def run_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ql.label_variants(entries(spark, tables_dir))
+
+
+def run_late_entries_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ql.late_entries_report(entries(spark, tables_dir))
+
+
+def run_validate_task_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ql.validate_task_lookup(lookup(spark, tables_dir))
+
+
+def run_roster_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rs.roster_reconciliation(entries(spark, tables_dir), roster(spark, tables_dir))
+
+
+def run_entries_outside_employment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rs.entries_outside_employment(entries(spark, tables_dir), roster(spark, tables_dir))
+
+
+def run_roster_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rs.roster_integrity(roster(spark, tables_dir))
+
+
+def run_team_hours_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rs.team_hours_rollup(model(spark, tables_dir).clean, roster(spark, tables_dir))
+
+
+def run_department_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rs.department_availability(model(spark, tables_dir).forecast, roster(spark, tables_dir))
+
+
+def run_weekly_hours_per_associate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rs.weekly_hours_per_associate(model(spark, tables_dir).clean, roster(spark, tables_dir))
+
+
+def run_recommend_excluding_leavers(
+    spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_PATTERN, as_of=DEFAULT.end
+) -> DataFrame:
+    """Recommendations among people who have not left by ``as_of``."""
+    m = model(spark, tables_dir)
+    gone = rs.leavers(roster(spark, tables_dir), as_of)
+    staying = m.qualified(pattern).join(gone, rs.name_key("associate") == F.col("_nk"), "left_anti")
+    return mt.recommend_associates(mt.available_associates(staying, m.forecast), m.cfg.skip_types)
+
+
+# -- reports --------------------------------------------------------------------------
+# Whole span of the timesheets, for reports that are not limited to the analysis period.
+WHOLE_SPAN = (dt.date(2017, 1, 2), dt.date(2018, 12, 28))
+
+
+def run_monthly_task_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = model(spark, tables_dir, DEFAULT.with_period(*WHOLE_SPAN), stored=False)
+    return rp.monthly_task_hours(m.clean)
+
+
+def run_approx_associates_per_task(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = model(spark, tables_dir, DEFAULT.with_period(*WHOLE_SPAN), stored=False)
+    return rp.approx_associates_per_task(m.clean)
+
+
+def run_frequent_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.frequent_projects(entries(spark, tables_dir))
+
+
+def run_sample_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.sample_entries(entries(spark, tables_dir))
+
+
+def run_bench_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = model(spark, tables_dir)
+    return rp.bench_list(m.forecast, m.skills)
+
+
+def run_skill_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = model(spark, tables_dir)
+    return rp.skill_coverage(m.skills, m.forecast, m.cfg.top_n)
+
+
+def run_new_associates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = model(spark, tables_dir)
+    return rp.new_associates(m.entries, m.clean, m.cfg.end)
+
+
+def run_period_task_comparison(
+    spark: SparkSession,
+    tables_dir: str,
+    period_a=(DEFAULT.start, DEFAULT.end),
+    period_b=(dt.date(2018, 7, 1), dt.date(2018, 12, 28)),
+) -> DataFrame:
+    sides = []
+    for start, end in (period_a, period_b):
+        m = model(spark, tables_dir, DEFAULT.with_period(start, end), stored=False)
+        trimmed = sm.trim_outliers(m.clean, sm.hours_cutoff(m.clean, "task", m.cfg.p), "task")
+        sides += [m.task_summary, trimmed]
+    return rp.period_task_comparison(*sides)
+
+
+def quarters(first: dt.date, last: dt.date) -> list[tuple[dt.date, dt.date]]:
+    """Calendar quarters from the one holding ``first`` to the one holding ``last``."""
+    out = []
+    year, q = first.year, (first.month - 1) // 3
+    while (year, q) <= (last.year, (last.month - 1) // 3):
+        start = dt.date(year, 3 * q + 1, 1)
+        nxt = dt.date(year + (q == 3), (3 * q + 3) % 12 + 1, 1)
+        out.append((start, nxt - dt.timedelta(days=1)))
+        year, q = (year + 1, 0) if q == 3 else (year, q + 1)
+    return out
+
+
+def run_task_hhi_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task HHI per calendar quarter, every stage computed within the quarter."""
+    raw, lk = entries(spark, tables_dir), lookup(spark, tables_dir)
+    parts = []
+    for start, end in quarters(*WHOLE_SPAN):
+        m = StaffingModel(raw, lk, DEFAULT.with_period(start, end), lazy=True)
+        parts.append(m.task_hhi.select(F.lit(start).alias("quarter_start"), "task", "hhi", "hhi_band"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def run_collaboration_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stage_root(spark)
+    return gr.collaboration_groups(model(spark, tables_dir).clean)
+
+
+# -- requests -------------------------------------------------------------------------
+def run_request_pattern_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rq.request_pattern_matches(requests(spark, tables_dir), model(spark, tables_dir).task_summary)
+
+
+def run_request_demand_by_task(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reqs = requests(spark, tables_dir)
+    matches = rq.request_pattern_matches(reqs, model(spark, tables_dir).task_summary)
+    return rq.request_demand_by_task(matches, reqs)

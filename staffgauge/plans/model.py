@@ -29,8 +29,8 @@ class StaffingModel:
 
     ``entries`` has the time-entry columns (associate, task_date, project,
     work_type, hours), ``lookup`` maps task_type to task.  With ``store`` set,
-    each stage is written as a stored stage and read back; otherwise stages stay
-    lazy and are persisted when they are read more than once.
+    each stage is written as a stored stage and read back; otherwise stages are
+    persisted, or with ``lazy`` left as plain plans for Catalyst to fuse.
     """
 
     def __init__(
@@ -40,7 +40,9 @@ class StaffingModel:
         cfg: Config = DEFAULT,
         store: StageStore | None = None,
         date_format: str | None = None,
+        lazy: bool = False,
     ):
+        self.lazy = lazy
         self.entries = entries
         self.lookup = lookup
         self.cfg = cfg
@@ -52,6 +54,8 @@ class StaffingModel:
     def _keep(self, df: DataFrame, name: str, keys: tuple[str, ...] = ()) -> DataFrame:
         if self.store is not None:
             return self.store.write(df, name, keys=keys)
+        if self.lazy:
+            return df
         kept = df.persist()
         self._persisted.append(kept)
         return kept
