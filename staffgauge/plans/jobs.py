@@ -389,3 +389,50 @@ def run_request_demand_by_task(spark: SparkSession, tables_dir: str) -> DataFram
     reqs = requests(spark, tables_dir)
     matches = rq.request_pattern_matches(reqs, model(spark, tables_dir).task_summary)
     return rq.request_demand_by_task(matches, reqs)
+
+
+# -- loading and streams ----------------------------------------------------------------
+def run_ingest_time_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from staffgauge.sources.ingest import ingest_time_entries
+    from staffgauge.sources.tables import table_path
+
+    return ingest_time_entries(spark, table_path(tables_dir, "time_entries"), StageStore(spark)).accepted
+
+
+def run_upsert_time_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the whole table, as one batch, into a fresh current-entries table."""
+    from staffgauge.sources.stages import new_version
+    from staffgauge.streaming.tables import VersionedTable
+    from staffgauge.streaming.upsert import upsert_entries
+    from staffgauge.sources.schemas import TIME_ENTRIES
+
+    table = VersionedTable(spark, f"{stage_root(spark)}/current_entries/{new_version()}", TIME_ENTRIES)
+    upsert_entries(table, entries(spark, tables_dir), 0)
+    return table.read()
+
+
+def _stream_job(name: str):
+    from staffgauge.streaming import jobs as sj
+
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        folders = sj.StreamFolders.fresh(spark, name)
+        source = sj.table_source(tables_dir)
+        job = getattr(sj, name)
+        if name == "stream_task_worktype_hours":
+            return job(spark, source, lookup(spark, tables_dir), folders)
+        return job(spark, source, folders)
+
+    run.__name__ = f"run_{name}"
+    run.__doc__ = f"Run the {name.replace('_', ' ')} stream over the table's files until caught up."
+    return run
+
+
+run_stream_task_worktype_hours = _stream_job("stream_task_worktype_hours")
+run_stream_weekly_hours_late_rows = _stream_job("stream_weekly_hours_late_rows")
+run_stream_weekly_hours_drop_late = _stream_job("stream_weekly_hours_drop_late")
+run_stream_distinct_versions = _stream_job("stream_distinct_versions")
+run_stream_current_entries = _stream_job("stream_current_entries")
+run_stream_last_entry_per_associate = _stream_job("stream_last_entry_per_associate")
+run_stream_overtime_alerts = _stream_job("stream_overtime_alerts")
+run_stream_submissions_per_day = _stream_job("stream_submissions_per_day")
+run_entries_stream_restart = _stream_job("entries_stream_restart")
