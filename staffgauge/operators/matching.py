@@ -104,7 +104,7 @@ def recommend_for_work_types(
 
 
 # -- reference SQL (DuckDB, default parameters, pattern '%ledger%') ----------------
-def _matching_ctes(pattern: str) -> list[str]:
+def _matching_ctes(pattern: str, staying: str = "") -> list[str]:
     return [
         f"""key_worktypes AS (
     SELECT task, work_type, associates, hours, hours_per_associate, rank_in_task
@@ -113,7 +113,9 @@ def _matching_ctes(pattern: str) -> list[str]:
     SELECT w.work_type, w.associates, w.hours AS worktype_hours, s.associate, s.skill_rank
     FROM worktype_summary w
     JOIN skills s ON s.work_type = w.work_type AND s.skill_rank <= 10
-    WHERE w.work_type IN (SELECT work_type FROM key_worktypes))""",
+    WHERE w.work_type IN (SELECT work_type FROM key_worktypes)"""
+        + staying
+        + ")",
         """available AS (
     SELECT q.*, f.task_count, f.work_type_count, f.weeks_until_free, f.status
     FROM qualified q
@@ -128,7 +130,7 @@ def _matching_ctes(pattern: str) -> list[str]:
     ]
 
 
-def _staffing_sql(select: str, fractional: bool = False, pattern: str = "%ledger%") -> str:
+def _staffing_sql(select: str, fractional: bool = False, pattern: str = "%ledger%", staying: str = "") -> str:
     from staffgauge.operators.availability import _availability_ctes
     from staffgauge.operators.expertise import FRACTIONAL_EXPERTISE_CTES
 
@@ -137,7 +139,7 @@ def _staffing_sql(select: str, fractional: bool = False, pattern: str = "%ledger
         if fractional
         else FORECAST_CTES
     )
-    return with_ctes(base + _matching_ctes(pattern), select)
+    return with_ctes(base + _matching_ctes(pattern, staying), select)
 
 
 TASK_KEY_WORKTYPES_SQL = _staffing_sql("SELECT * FROM key_worktypes")
@@ -150,3 +152,9 @@ QUALIFIED_WITH_TASK_EXPERIENCE_SQL = _staffing_sql(
     SELECT associate FROM task_ranks
     WHERE task_rank <= 10 AND task ILIKE '%ledger%' ESCAPE '\\')"""
 )
+RECOMMEND_EXCLUDING_LEAVERS_SQL = _staffing_sql(
+    "SELECT * FROM recommended",
+    staying="""
+      AND lower(trim(s.associate)) NOT IN (
+          SELECT lower(trim(name)) FROM associates WHERE leave_date <= DATE '2018-06-29')""",
+)

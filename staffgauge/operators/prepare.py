@@ -159,37 +159,40 @@ def prepare_clean(
 # -- reference SQL (DuckDB, default parameters) -----------------------------------
 # Tables are views named after the inputs.  These fragments state what each
 # preparation stage returns; later stages build on them.
-PERIOD_CTES = [
-    """period AS (
+def period_ctes(start: str = "2017-07-07", end: str = "2018-06-29") -> list[str]:
+    return [
+        """period AS (
     SELECT associate, task_date, replace(project, '*', '') AS task_type,
            replace(work_type, '*', '') AS work_type, hours
     FROM time_entries
-    WHERE task_date BETWEEN DATE '2017-07-07' AND DATE '2018-06-29')""",
-    """associate_map AS (
+    WHERE task_date BETWEEN DATE '""" + start + """' AND DATE '""" + end + """')""",
+        """associate_map AS (
     SELECT lower(rtrim(associate)) AS k, min(rtrim(associate)) AS c
     FROM period WHERE associate IS NOT NULL GROUP BY 1)""",
-    """work_type_map AS (
+        """work_type_map AS (
     SELECT lower(rtrim(work_type)) AS k, min(rtrim(work_type)) AS c
     FROM period WHERE work_type IS NOT NULL GROUP BY 1)""",
-    """canon AS (
+        """canon AS (
     SELECT am.c AS associate, p.task_date, p.task_type, wm.c AS work_type, p.hours
     FROM period p
     LEFT JOIN associate_map am ON lower(rtrim(p.associate)) = am.k
     LEFT JOIN work_type_map wm ON lower(rtrim(p.work_type)) = wm.k)""",
-    """last_entry AS (
+        """last_entry AS (
     SELECT associate, max(task_date) AS last_entry,
            CAST(max(task_date) - INTERVAL 1 MONTH AS DATE) AS recent_from
     FROM canon GROUP BY associate)""",
-]
+    ]
+
 
-CLEAN_CTES = PERIOD_CTES + [
-    """task_map AS (
+def clean_ctes(start: str = "2017-07-07", end: str = "2018-06-29") -> list[str]:
+    return period_ctes(start, end) + [
+        """task_map AS (
     SELECT lower(rtrim(task)) AS k, min(rtrim(task)) AS c
     FROM project_tasks WHERE task IS NOT NULL GROUP BY 1)""",
-    """lookup AS (
+        """lookup AS (
     SELECT pt.task_type, tm.c AS task
     FROM project_tasks pt LEFT JOIN task_map tm ON lower(rtrim(pt.task)) = tm.k)""",
-    """clean AS (
+        """clean AS (
     SELECT c.task_type, l.task, c.task_date,
            CASE WHEN lower(rtrim(c.work_type)) IN ('xholiday', 'xjury duty', 'xpto')
                 THEN 'PTO et al' ELSE c.work_type END AS work_type,
@@ -199,7 +202,11 @@ CLEAN_CTES = PERIOD_CTES + [
     JOIN last_entry e ON c.associate = e.associate
     WHERE c.associate IS NOT NULL AND c.work_type IS NOT NULL
       AND lower(rtrim(c.work_type)) NOT IN ('xunwanted entry', 'xtrivial', 'xnot listed'))""",
-]
+    ]
+
+
+PERIOD_CTES = period_ctes()
+CLEAN_CTES = clean_ctes()
 
 ENTRIES_IN_PERIOD_SQL = with_ctes(PERIOD_CTES[:1], "SELECT * FROM period")
 CANONICAL_LABELS_SQL = with_ctes(PERIOD_CTES[:4], "SELECT * FROM canon")

@@ -12,6 +12,7 @@ from pyspark.sql.types import DecimalType
 from staffgauge.config import DEFAULT
 from staffgauge.functions.joins import bounded_broadcast
 from staffgauge.functions.labels import label_key, strip_marker
+from staffgauge.functions.sqltext import as_double, round_div
 
 QUALITY_CHECKS = (
     "null_associate",
@@ -201,3 +202,84 @@ def validate_task_lookup(lookup: DataFrame) -> DataFrame:
             (F.col("rows") > 1).alias("repeated"),
         )
     )
+
+
+# -- reference SQL (DuckDB, default parameters) -----------------------------------
+_LOOKUP_KEYS = "SELECT DISTINCT lower(rtrim(task_type)) AS k FROM project_tasks"
+
+ENTRY_QUALITY_REPORT_SQL = f"""
+WITH flagged AS (
+    SELECT t.*, lk.k AS lk FROM time_entries t
+    LEFT JOIN ({_LOOKUP_KEYS}) lk ON lower(rtrim(replace(t.project, '*', ''))) = lk.k),
+row_checks AS (
+    SELECT count(*) FILTER (WHERE associate IS NULL) AS null_associate,
+           count(*) FILTER (WHERE task_date IS NULL) AS null_task_date,
+           count(*) FILTER (WHERE project IS NULL) AS null_project,
+           count(*) FILTER (WHERE work_type IS NULL) AS null_work_type,
+           count(*) FILTER (WHERE hours IS NULL) AS null_hours,
+           count(*) FILTER (WHERE hours <= 0) AS non_positive_hours,
+           count(*) FILTER (WHERE task_date IS NOT NULL
+                            AND task_date NOT BETWEEN DATE '2017-07-07' AND DATE '2018-06-29') AS out_of_period,
+           count(*) FILTER (WHERE project IS NOT NULL AND lk IS NULL) AS unmapped_project,
+           count(*) FILTER (WHERE lower(rtrim(replace(work_type, '*', '')))
+                            IN ('xunwanted entry', 'xtrivial', 'xnot listed')) AS excluded_work_type
+    FROM flagged),
+copies AS (SELECT entry_id, logged_at, count(*) AS c FROM time_entries GROUP BY ALL),
+per_entry AS (SELECT entry_id, count(*) AS versions, sum(c) AS n FROM copies GROUP BY entry_id),
+version_checks AS (
+    SELECT (SELECT coalesce(sum(c - 1), 0) FROM copies) AS repeated_row,
+           (SELECT coalesce(sum(n) FILTER (WHERE versions > 1), 0) FROM per_entry) AS corrected_entry)
+SELECT unnest(['null_associate', 'null_task_date', 'null_project', 'null_work_type', 'null_hours',
+               'non_positive_hours', 'out_of_period', 'unmapped_project', 'excluded_work_type',
+               'repeated_row', 'corrected_entry']) AS "check",
+       CAST(unnest([null_associate, null_task_date, null_project, null_work_type, null_hours,
+                    non_positive_hours, out_of_period, unmapped_project, excluded_work_type,
+                    repeated_row, corrected_entry]) AS BIGINT) AS rows
+FROM row_checks, version_checks
+"""
+
+ENTRY_VERSION_HISTORY_SQL = """
+SELECT entry_id, count(*) AS rows, count(DISTINCT logged_at) AS versions,
+       min(logged_at) AS first_logged_at, max(logged_at) AS last_logged_at,
+       arg_min_null(hours, logged_at) AS first_hours, arg_max_null(hours, logged_at) AS last_hours,
+       count(DISTINCT hours) + CASE WHEN count(hours) < count(*) THEN 1 ELSE 0 END > 1 AS hours_changed
+FROM time_entries GROUP BY entry_id HAVING count(*) > 1
+"""
+
+UNMAPPED_PROJECTS_SQL = f"""
+SELECT project, count(*) AS rows, CAST(sum(hours) AS DECIMAL(22, 2)) AS hours,
+       count(DISTINCT associate) AS associates, min(task_date) AS first_date, max(task_date) AS last_date
+FROM (SELECT replace(project, '*', '') AS project, hours, associate, task_date
+      FROM time_entries WHERE project IS NOT NULL)
+WHERE lower(rtrim(project)) NOT IN ({_LOOKUP_KEYS})
+GROUP BY project
+"""
+
+LABEL_VARIANTS_SQL = """
+WITH vals AS (
+    SELECT 'associate' AS col, associate AS v FROM time_entries WHERE associate IS NOT NULL
+    UNION ALL
+    SELECT 'work_type', replace(work_type, '*', '') FROM time_entries WHERE work_type IS NOT NULL),
+spellings AS (SELECT col, v, count(*) AS n FROM vals GROUP BY ALL)
+SELECT col AS "column", min(rtrim(v)) AS canonical, list_sort(list(v)) AS spellings,
+       CAST(sum(n) AS BIGINT) AS rows
+FROM spellings GROUP BY col, lower(rtrim(v)) HAVING count(*) > 1
+"""
+
+LATE_ENTRIES_REPORT_SQL = f"""
+SELECT task_month, rows, late_rows, max_delay_days,
+       {as_double(round_div('late_rows * 10000', 'rows'), 4)} AS share_late
+FROM (SELECT CAST(date_trunc('month', task_date) AS DATE) AS task_month, count(*) AS rows,
+             count(*) FILTER (WHERE delay > 14) AS late_rows, CAST(max(delay) AS INTEGER) AS max_delay_days
+      FROM (SELECT task_date,
+                   datediff('day', task_date, CAST(timezone('UTC', logged_at) AS DATE)) AS delay
+            FROM time_entries WHERE task_date IS NOT NULL)
+      GROUP BY 1)
+"""
+
+VALIDATE_TASK_LOOKUP_SQL = """
+SELECT min(rtrim(task_type)) AS task_type, count(*) AS rows,
+       count(DISTINCT lower(rtrim(task))) AS tasks, bool_or(task IS NULL) AS null_task,
+       count(DISTINCT lower(rtrim(task))) > 1 AS conflict, count(*) > 1 AS repeated
+FROM project_tasks GROUP BY lower(rtrim(task_type))
+"""

@@ -10,6 +10,9 @@ from pyspark.sql.types import DecimalType
 
 from staffgauge.config import DEFAULT
 from staffgauge.functions.labels import label_key
+from staffgauge.functions.sqltext import with_ctes
+from staffgauge.operators.availability import FORECAST_CTES
+from staffgauge.operators.prepare import CLEAN_CTES, clean_ctes
 
 
 def monthly_task_hours(clean: DataFrame) -> DataFrame:
@@ -128,3 +131,48 @@ def period_task_comparison(
         "associates_b",
         change.cast("double").alias("change_pct"),
     )
+
+
+# -- reference SQL (DuckDB, default parameters) -----------------------------------
+MONTHLY_TASK_HOURS_SQL = with_ctes(
+    clean_ctes("2017-01-02", "2018-12-28"),
+    """SELECT task, CAST(date_trunc('month', task_date) AS DATE) AS month,
+       CAST(sum(hours) AS DECIMAL(22, 2)) AS hours, count(DISTINCT associate) AS associates,
+       count(*) AS entries
+FROM clean GROUP BY ALL""",
+)
+
+FREQUENT_PROJECTS_SQL = """
+WITH counts AS (SELECT project, count(*) AS rows_est FROM time_entries
+                WHERE project IS NOT NULL GROUP BY project)
+SELECT project, rows_est FROM counts
+WHERE rows_est >= CAST(0.01 AS DOUBLE) * (SELECT sum(rows_est) FROM counts)
+"""
+
+BENCH_LIST_SQL = with_ctes(
+    FORECAST_CTES,
+    """SELECT f.associate, f.weeks_until_free,
+       coalesce((SELECT list(s.work_type ORDER BY s.skill_rank) FROM skills s
+                 WHERE s.associate = f.associate AND s.skill_rank <= 3), CAST([] AS VARCHAR[])) AS top_skills
+FROM forecast f WHERE f.status = 'ok to schedule'""",
+)
+
+SKILL_COVERAGE_SQL = with_ctes(
+    FORECAST_CTES,
+    """SELECT s.work_type, count(*) FILTER (WHERE s.skill_rank <= 10) AS holders,
+       count(*) FILTER (WHERE s.skill_rank <= 10 AND f.status = 'ok to schedule') AS free_holders,
+       count(*) FILTER (WHERE s.skill_rank = 1) AS best_ranked
+FROM skills s LEFT JOIN forecast f ON s.associate = f.associate
+GROUP BY s.work_type""",
+)
+
+NEW_ASSOCIATES_SQL = with_ctes(
+    CLEAN_CTES,
+    """SELECT c.associate, f.first_entry, count(*) AS entries, CAST(sum(c.hours) AS DECIMAL(22, 2)) AS hours,
+       count(DISTINCT c.work_type) AS skills
+FROM clean c
+JOIN (SELECT lower(rtrim(associate)) AS k, min(task_date) AS first_entry
+      FROM time_entries WHERE associate IS NOT NULL GROUP BY 1) f ON lower(rtrim(c.associate)) = f.k
+WHERE f.first_entry >= CAST(DATE '2018-06-29' - INTERVAL 90 DAY AS DATE)
+GROUP BY c.associate, f.first_entry""",
+)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffgauge.functions.joins import bounded_broadcast
+from staffgauge.functions.sqltext import with_ctes
+from staffgauge.operators.summaries import SUMMARY_CTES
 
 REQUEST_KEYS = ("task_pattern", "needed_by", "requester_id", "priority")
 
@@ -65,3 +67,35 @@ def request_demand_by_task(matches: DataFrame, requests: DataFrame) -> DataFrame
             F.sum(F.when(F.col("priority") == "high", 1).otherwise(0)).cast("long").alias("high_priority"),
         )
     )
+
+
+# -- reference SQL (DuckDB, default parameters) -----------------------------------
+_MATCH_CTES = SUMMARY_CTES + [
+    """pattern_tasks AS (
+    SELECT p.task_pattern, list_sort(list(DISTINCT t.task)) AS tasks
+    FROM (SELECT DISTINCT task_pattern FROM staffing_requests) p
+    JOIN (SELECT DISTINCT task FROM task_summary WHERE task IS NOT NULL) t
+      ON ilike_escape(t.task, p.task_pattern, '\\')
+    GROUP BY p.task_pattern)""",
+    """matches AS (
+    SELECT r.request_id, coalesce(pt.tasks, CAST([] AS VARCHAR[])) AS tasks,
+           CAST(len(coalesce(pt.tasks, CAST([] AS VARCHAR[]))) AS INTEGER) AS matched,
+           (SELECT min(e.request_id) FROM staffing_requests e
+            WHERE e.requested_at < r.requested_at
+              AND e.task_pattern IS NOT DISTINCT FROM r.task_pattern
+              AND e.needed_by IS NOT DISTINCT FROM r.needed_by
+              AND e.requester_id IS NOT DISTINCT FROM r.requester_id
+              AND e.priority IS NOT DISTINCT FROM r.priority) AS duplicate_of
+    FROM staffing_requests r LEFT JOIN pattern_tasks pt ON r.task_pattern = pt.task_pattern)""",
+]
+
+REQUEST_PATTERN_MATCHES_SQL = with_ctes(_MATCH_CTES, "SELECT * FROM matches")
+
+REQUEST_DEMAND_BY_TASK_SQL = with_ctes(
+    _MATCH_CTES,
+    """SELECT task, count(*) AS requests, CAST(sum(headcount) AS BIGINT) AS headcount,
+       count(*) FILTER (WHERE priority = 'high') AS high_priority
+FROM (SELECT m.request_id, unnest(m.tasks) AS task FROM matches m WHERE m.duplicate_of IS NULL) x
+JOIN staffing_requests r ON r.request_id = x.request_id
+GROUP BY task""",
+)

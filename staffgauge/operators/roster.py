@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from staffgauge.functions.sqltext import as_double, cents, round_div, with_ctes
+from staffgauge.operators.availability import FORECAST_CTES
 from staffgauge.operators.hierarchy import ancestor_closure, manager_links
+from staffgauge.operators.prepare import CLEAN_CTES
 
 
 def name_key(c: Column | str) -> Column:
@@ -154,3 +157,97 @@ def weekly_hours_per_associate(clean: DataFrame, roster: DataFrame) -> DataFrame
 def leavers(roster: DataFrame, as_of: dt.date) -> DataFrame:
     """Name keys of people whose leave date is on or before ``as_of``."""
     return roster.where(F.col("leave_date") <= F.lit(as_of)).select(name_key("name").alias("_nk")).distinct()
+
+
+# -- reference SQL (DuckDB, default parameters) -----------------------------------
+ROSTER_RECONCILIATION_SQL = """
+WITH r AS (SELECT lower(trim(name)) AS k, arg_min(name, associate_id) AS name,
+                  min(associate_id) AS associate_id
+           FROM associates GROUP BY 1),
+e AS (SELECT lower(trim(associate)) AS k, count(*) AS n, min(trim(associate)) AS spelling
+      FROM time_entries WHERE associate IS NOT NULL GROUP BY 1)
+SELECT coalesce(r.name, e.spelling) AS name, r.associate_id, coalesce(e.n, 0) AS entry_rows,
+       CASE WHEN e.k IS NULL THEN 'roster_only' ELSE 'entries_only' END AS side
+FROM r FULL JOIN e ON r.k = e.k
+WHERE r.k IS NULL OR e.k IS NULL
+"""
+
+ENTRIES_OUTSIDE_EMPLOYMENT_SQL = """
+SELECT t.entry_id, a.associate_id, t.task_date, t.hours,
+       CASE WHEN t.task_date < a.hire_date THEN 'before_hire' ELSE 'after_leave' END AS reason
+FROM time_entries t JOIN associates a ON lower(trim(t.associate)) = lower(trim(a.name))
+WHERE t.task_date < a.hire_date OR t.task_date >= a.leave_date
+"""
+
+_HIERARCHY_CTES = [
+    """links AS (
+    SELECT DISTINCT associate_id AS person, manager_id AS manager
+    FROM associates WHERE manager_id IN (SELECT associate_id FROM associates))""",
+    """reach(person, ancestor, depth) AS (
+    SELECT person, manager, 1 FROM links
+    UNION
+    SELECT r.person, l.manager, r.depth + 1 FROM reach r JOIN links l ON r.ancestor = l.person
+    WHERE r.depth < (SELECT count(*) FROM associates))""",
+    """closure AS (SELECT person, ancestor, min(depth) AS depth FROM reach GROUP BY ALL)""",
+]
+
+
+def _hierarchy_sql(ctes: list[str], select: str) -> str:
+    return "WITH RECURSIVE " + ",\n".join(c.strip() for c in ctes + _HIERARCHY_CTES) + "\n" + select.strip()
+
+
+ROSTER_INTEGRITY_SQL = _hierarchy_sql(
+    [],
+    """SELECT associate_id, problem FROM (
+    SELECT a.associate_id,
+           CASE WHEN a.manager_id IS NOT NULL
+                     AND a.manager_id NOT IN (SELECT associate_id FROM associates) THEN 'missing_manager'
+                WHEN a.manager_id = a.associate_id THEN 'self_manager'
+                WHEN a.associate_id IN (SELECT person FROM closure WHERE person = ancestor) THEN 'cycle'
+                WHEN a.leave_date < a.hire_date THEN 'leave_before_hire' END AS problem
+    FROM associates a)
+WHERE problem IS NOT NULL""",
+)
+
+TEAM_HOURS_ROLLUP_SQL = _hierarchy_sql(
+    CLEAN_CTES
+    + [
+        """own AS (
+    SELECT a.associate_id, CAST(coalesce(sum(c.hours), 0) AS DECIMAL(22, 2)) AS own_hours
+    FROM associates a LEFT JOIN clean c ON lower(trim(c.associate)) = lower(trim(a.name))
+    GROUP BY a.associate_id)"""
+    ],
+    """SELECT a.associate_id, a.name, count(cl.person) AS reports,
+       CAST(max(o.own_hours) + coalesce(sum(po.own_hours), 0) AS DECIMAL(22, 2)) AS team_hours,
+       CAST(coalesce(max(cl.depth), 0) AS INTEGER) AS depth
+FROM associates a
+JOIN own o ON o.associate_id = a.associate_id
+LEFT JOIN closure cl ON cl.ancestor = a.associate_id AND cl.person <> a.associate_id
+LEFT JOIN own po ON po.associate_id = cl.person
+WHERE a.associate_id IN (SELECT manager FROM links)
+GROUP BY a.associate_id, a.name""",
+)
+
+DEPARTMENT_AVAILABILITY_SQL = with_ctes(
+    FORECAST_CTES,
+    """SELECT a.department, count(*) AS people,
+       count(*) FILTER (WHERE f.status = 'ok to schedule') AS ok_people,
+       count(*) FILTER (WHERE f.status = 'over allocated') AS over_people,
+       CAST(coalesce(sum(CAST(round(f.weeks_until_free * 10) AS BIGINT))
+                     FILTER (WHERE f.weeks_until_free > 0), 0) AS DOUBLE) / 1e1 AS free_weeks
+FROM forecast f JOIN associates a ON lower(trim(f.associate)) = lower(trim(a.name))
+GROUP BY a.department""",
+)
+
+WEEKLY_HOURS_PER_ASSOCIATE_SQL = with_ctes(
+    CLEAN_CTES,
+    f"""SELECT w.associate, w.week_start, w.hours, w.entries, r.weekly_hours,
+       CASE WHEN r.weekly_hours IS NULL OR r.weekly_hours = 0 THEN NULL
+            ELSE {as_double(round_div(cents('w.hours') + ' * 100', 'CAST(r.weekly_hours * 10 AS HUGEINT)'), 3)}
+       END AS utilization
+FROM (SELECT associate, CAST(date_trunc('week', task_date) AS DATE) AS week_start,
+             CAST(sum(hours) AS DECIMAL(22, 2)) AS hours, count(*) AS entries
+      FROM clean GROUP BY ALL) w
+LEFT JOIN (SELECT lower(trim(name)) AS k, arg_min(weekly_hours, associate_id) AS weekly_hours
+           FROM associates GROUP BY 1) r ON lower(trim(w.associate)) = r.k""",
+)

@@ -298,3 +298,51 @@ def entries_stream_restart(spark: SparkSession, source: str, folders: StreamFold
 def table_source(tables_dir: str) -> str:
     """Glob naming exactly the time-entries table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/time_entries.parque[t]"
+
+
+# -- reference SQL (DuckDB): the final tables after all input is processed -----------
+STREAM_TASK_WORKTYPE_HOURS_SQL = """
+WITH typed AS (
+    SELECT CASE WHEN lower(rtrim(replace(work_type, '*', ''))) IN ('xholiday', 'xjury duty', 'xpto')
+                THEN 'PTO et al' ELSE replace(work_type, '*', '') END AS work_type,
+           project, hours
+    FROM time_entries
+    WHERE work_type IS NOT NULL
+      AND lower(rtrim(replace(work_type, '*', ''))) NOT IN ('xunwanted entry', 'xtrivial', 'xnot listed'))
+SELECT l.task, t.work_type, CAST(sum(t.hours) AS DECIMAL(22, 2)) AS hours, count(*) AS rows
+FROM typed t JOIN project_tasks l ON lower(rtrim(replace(t.project, '*', ''))) = lower(rtrim(l.task_type))
+GROUP BY ALL
+"""
+
+STREAM_WEEKLY_HOURS_LATE_ROWS_SQL = """
+SELECT associate, CAST(date_trunc('week', task_date) AS DATE) AS week_start,
+       CAST(sum(hours) AS DECIMAL(22, 2)) AS hours, count(*) AS rows
+FROM time_entries WHERE task_date IS NOT NULL AND associate IS NOT NULL
+GROUP BY ALL
+"""
+
+STREAM_DISTINCT_VERSIONS_SQL = "SELECT DISTINCT * FROM time_entries"
+
+CURRENT_ENTRIES_SQL = """
+SELECT * FROM time_entries
+QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY logged_at DESC) = 1
+"""
+
+STREAM_LAST_ENTRY_PER_ASSOCIATE_SQL = """
+SELECT associate, max(task_date) AS last_task_date, max(logged_at) AS last_logged_at, count(*) AS rows
+FROM time_entries WHERE associate IS NOT NULL GROUP BY associate
+"""
+
+STREAM_SUBMISSIONS_PER_DAY_SQL = """
+SELECT CAST(timezone('UTC', logged_at) AS DATE) AS day, source, count(*) AS rows,
+       CAST(sum(hours) AS DECIMAL(22, 2)) AS hours
+FROM time_entries GROUP BY ALL
+"""
+
+ALL_ENTRIES_SQL = "SELECT * FROM time_entries"
+
+ACCEPTED_ENTRIES_SQL = """
+SELECT * FROM time_entries
+WHERE entry_id IS NOT NULL AND associate IS NOT NULL AND task_date IS NOT NULL
+  AND project IS NOT NULL AND hours IS NOT NULL AND logged_at IS NOT NULL
+"""
