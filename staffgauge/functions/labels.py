@@ -27,11 +27,10 @@ def canonical_map(df: DataFrame, col: str) -> DataFrame:
 
     The canonical spelling of a class of labels with the same key is the
     smallest right-trimmed member in binary order.  The map holds one row per
-    distinct key, so it is as small as the label vocabulary, and is built with
-    a partial (map-side) aggregation.
+    distinct key, so it is as small as the label vocabulary.  Spellings are
+    first made distinct with a hash aggregation (map-side), so the minimum,
+    which on strings needs a sort-based aggregation, only sorts distinct
+    spellings rather than every entry.
     """
-    return (
-        df.where(F.col(col).isNotNull())
-        .groupBy(label_key(col).alias("_key"))
-        .agg(F.min(F.rtrim(col)).alias("_canonical"))
-    )
+    spellings = df.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    return spellings.groupBy(label_key("_v").alias("_key")).agg(F.min(F.rtrim("_v")).alias("_canonical"))

@@ -136,6 +136,58 @@ def clean_entries(
     return mapped.join(last_entry, "associate", "inner").select(*CLEAN_COLUMNS)
 
 
+def people_windows(period: DataFrame, lookback_months: int = DEFAULT.lookback_months) -> DataFrame:
+    """Per associate label key: canonical spelling, last in-period entry and start of the recent window.
+
+    The canonical spelling and the last entry depend only on the label key, so
+    both come out of one aggregation: distinct spellings with their latest date
+    (hash-aggregated map-side), then one row per key.
+    """
+    spellings = period.groupBy("associate").agg(F.max("task_date").alias("_last"))
+    return (
+        spellings.groupBy(label_key("associate").alias("_pk"))
+        .agg(F.min(F.rtrim("associate")).alias("_person"), F.max("_last").alias("last_entry"))
+        .withColumn("recent_from", F.add_months("last_entry", -lookback_months))
+    )
+
+
+def clean_entries_from_period(
+    period: DataFrame,
+    lookup: DataFrame,
+    cfg: Config = DEFAULT,
+) -> DataFrame:
+    """Clean entries straight from in-period rows, equal to ``clean_entries`` after ``canonical_labels``.
+
+    Fuses label canonicalisation and the recent window into one join per
+    dimension: each entry joins its person's row (canonical name and window)
+    and its work type's canonical spelling, then the lookup.  This reads the
+    entries three times (rows, people, work types) instead of six.
+    """
+    excluded = [t.lower().rstrip(" ") for t in cfg.excluded_types]
+    leave = [t.lower().rstrip(" ") for t in cfg.leave_types]
+    people = people_windows(period, cfg.lookback_months).where(F.col("_pk").isNotNull())
+    work_types = canonical_map(period, "work_type")
+    lk = bounded_broadcast(lookup.select(label_key("task_type").alias("_tt_key"), F.col("task")))
+    rows = period.where(F.col("associate").isNotNull() & F.col("work_type").isNotNull())
+    rows = rows.where(~label_key("work_type").isin(excluded))
+    joined = (
+        rows.join(people, label_key(rows["associate"]) == F.col("_pk"), "inner")
+        .join(work_types, label_key(rows["work_type"]) == F.col("_key"), "inner")
+        .join(lk, label_key(rows["task_type"]) == F.col("_tt_key"), "inner")
+    )
+    work_type = F.when(label_key("_canonical").isin(leave), F.lit(cfg.leave_label)).otherwise(F.col("_canonical"))
+    return joined.select(
+        "task_type",
+        "task",
+        "task_date",
+        work_type.alias("work_type"),
+        F.col("_person").alias("associate"),
+        "hours",
+        "last_entry",
+        "recent_from",
+    )
+
+
 def prepare_clean(
     raw: DataFrame,
     lookup: DataFrame,

@@ -80,14 +80,8 @@ class StaffingModel:
     @cached_property
     def clean(self) -> DataFrame:
         c = self.cfg
-        df = pr.clean_entries(
-            self.period,
-            pr.canonical_lookup(self.lookup),
-            self.last_entry,
-            c.leave_types,
-            c.leave_label,
-            c.excluded_types,
-        )
+        period = pr.entries_in_period(self.entries, c.start, c.end, c.marker, self.date_format)
+        df = pr.clean_entries_from_period(period, pr.canonical_lookup(self.lookup), c)
         return self._keep(df, "clean_entries", ("associate", "work_type"))
 
     @cached_property
