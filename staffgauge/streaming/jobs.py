@@ -10,13 +10,12 @@ on how rows were split into micro-batches.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DecimalType
 
 from staffgauge.config import DEFAULT
@@ -219,30 +218,40 @@ def stream_submissions_per_day(spark: SparkSession, source: str, folders: Stream
     return VersionedTable(spark, folders.sink).read()
 
 
-OVERTIME_STATE = "hours decimal(22,2), first_exceeded_at timestamp"
 OVERTIME_OUT = "associate string, week_start date, hours decimal(22,2), first_exceeded_at timestamp"
 
 
-def _overtime_update(limit: float) -> Callable:
-    from decimal import Decimal
-
-    cap = Decimal(str(limit))
+def overtime_step(prev: DataFrame, batch: DataFrame, limit: float) -> tuple[DataFrame, DataFrame]:
+    """Advance per-week totals by one micro-batch; return (new totals, new alerts).
 
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total, first = (state.get if state.exists else (Decimal(0), None))
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["mtime", "file", "row"], kind="stable")
-        for hours, logged_at in zip(rows["hours"], rows["logged_at"]):
-            total += hours
-            if first is None and total > cap:
-                first = logged_at
-        state.update((total, first))
-        if first is not None:
-            yield pd.DataFrame(
-                {"associate": [key[0]], "week_start": [key[1]], "hours": [total], "first_exceeded_at": [first]}
-            )
-
-    return update
+    Rows of each (person, week) are added in arrival order on top of the stored
+    total; the first row after which the running sum passes ``limit`` fixes the
+    alert time, which never changes afterwards.  Only the weeks the batch
+    touches are recomputed; the window is per person and week, so no key is hot.
+    """
+    keys = ["associate", "week_start"]
+    cap = F.lit(Decimal(str(limit))).cast(DecimalType(22, 2))
+    before = prev.select(*keys, F.col("hours").alias("_prev"), F.col("first_exceeded_at").alias("_first"))
+    in_order = Window.partitionBy(*keys).orderBy("_arrival")
+    rows = (
+        batch.join(before, keys, "left")
+        .withColumn("_base", F.coalesce("_prev", F.lit(0).cast(DecimalType(22, 2))))
+        .withColumn("_running", F.col("_base") + F.sum("hours").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_pos", F.row_number().over(in_order))
+        .withColumn("_cross", F.when(F.col("_first").isNull() & (F.col("_running") > cap), F.col("_pos")))
+    )
+    touched = rows.groupBy(*keys).agg(
+        (F.first("_base") + F.sum("hours")).cast(DecimalType(22, 2)).alias("hours"),
+        F.first("_first").alias("_first"),
+        F.min_by("logged_at", "_cross").alias("_crossed_at"),
+    )
+    updated = touched.select(
+        *keys, "hours", F.coalesce("_first", "_crossed_at").alias("first_exceeded_at"), "_first"
+    )
+    alerts = updated.where(F.col("_first").isNull() & F.col("first_exceeded_at").isNotNull()).drop("_first")
+    updated = updated.drop("_first")
+    totals = prev.join(updated.select(*keys), keys, "left_anti").unionByName(updated)
+    return totals, alerts
 
 
 def stream_overtime_alerts(
@@ -250,10 +259,13 @@ def stream_overtime_alerts(
 ) -> DataFrame:
     """People whose hours in one Monday-start work week exceed ``limit``.
 
-    Rows of each (person, week) are added in arrival order in a stateful
-    operator, which records the submission after which the running sum first
-    passed the limit.  The alert time is fixed once set, also across restarts.
+    Each micro-batch advances the stored per-week totals (see ``overtime_step``)
+    and appends the alerts it raised to an alert log.  Both are versioned by
+    batch id, so a batch replayed after a restart changes nothing and every
+    alert is emitted exactly once.  Returns the weeks over the limit at the end.
     """
+    totals = VersionedTable(spark, folders.sink, OVERTIME_OUT)
+    alert_log = VersionedTable(spark, folders.sink + "_alerts", OVERTIME_OUT)
     rows = (
         entry_stream(spark, source, kw.get("max_files_per_trigger"))
         .where(F.col("associate").isNotNull() & F.col("task_date").isNotNull() & F.col("hours").isNotNull())
@@ -262,19 +274,33 @@ def stream_overtime_alerts(
             F.date_trunc("week", F.col("task_date").cast("timestamp")).cast("date").alias("week_start"),
             "hours",
             "logged_at",
-            F.col("_arrival.mtime").alias("mtime"),
-            F.col("_arrival.file").alias("file"),
-            F.col("_arrival.row").alias("row"),
+            "_arrival",
         )
     )
-    alerts = rows.groupBy("associate", "week_start").applyInPandasWithState(
-        _overtime_update(limit), OVERTIME_OUT, OVERTIME_STATE, "Update", GroupStateTimeout.NoTimeout
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        if totals.has_batch(batch_id):
+            return
+        new_totals, alerts = overtime_step(totals.read(), batch, limit)
+        new_totals = new_totals.persist()
+        alert_log.write(alerts, batch_id)
+        totals.write(new_totals, batch_id, ("associate", "week_start"))
+        new_totals.unpersist()
+
+    _run(
+        rows.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(step),
+        kw.get("available_now", True),
     )
-    _keyed_upsert_sink(alerts, folders, ["associate", "week_start"], kw.get("available_now", True))
-    out = VersionedTable(spark, folders.sink).read()
-    if out is None:
+    return totals.read().where(F.col("hours") > F.lit(limit))
+
+
+def read_alert_log(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Every alert raised so far, once each."""
+    log = VersionedTable(spark, folders.sink + "_alerts", OVERTIME_OUT)
+    paths = [f"{log.path}/{v}" for v in log.versions()]
+    if not paths:
         return spark.createDataFrame([], OVERTIME_OUT)
-    return out.where(F.col("hours") > F.lit(limit))
+    return spark.read.schema(OVERTIME_OUT).parquet(*paths)
 
 
 def entries_stream_restart(spark: SparkSession, source: str, folders: StreamFolders, **kw) -> DataFrame:

@@ -90,6 +90,8 @@ def test_overtime_alert_fires_once_at_the_crossing(spark, scratch):
     # 30 + 25 = 55 after the first drop; entry 3 (10 hours), first row of the second drop, passes 60.
     assert rows == [("Ann", dt.date(2018, 6, 4), Decimal("114.00"), T0 + dt.timedelta(minutes=3))]
     assert rows_of(again) == rows_of(result)
+    log = sj.read_alert_log(spark, sj.StreamFolders(f"{scratch}/checkpoint", f"{scratch}/sink"))
+    assert [(r.associate, r.first_exceeded_at) for r in log.collect()] == [("Ann", T0 + dt.timedelta(minutes=3))]
 
 
 def test_task_worktype_hours_from_drops(spark, scratch):
