@@ -436,3 +436,30 @@ run_stream_last_entry_per_associate = _stream_job("stream_last_entry_per_associa
 run_stream_overtime_alerts = _stream_job("stream_overtime_alerts")
 run_stream_submissions_per_day = _stream_job("stream_submissions_per_day")
 run_entries_stream_restart = _stream_job("entries_stream_restart")
+
+
+# -- models over people ----------------------------------------------------------------
+def run_similar_associates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from staffgauge.operators.similarity import similar_associates
+
+    clean = model(spark, tables_dir).clean
+    return similar_associates(clean, people=clean.select("associate").distinct().count())
+
+
+def run_weekly_hours_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from staffgauge.operators.forecasting import weekly_hours, weekly_hours_forecast
+
+    m = model(spark, tables_dir, DEFAULT.with_period(*WHOLE_SPAN))
+    return weekly_hours_forecast(weekly_hours(m.clean))
+
+
+def run_skill_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from staffgauge.operators.profiles import skill_profile_clusters
+
+    return skill_profile_clusters(model(spark, tables_dir).clean)
+
+
+def run_unusual_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from staffgauge.operators.profiles import unusual_entries
+
+    return unusual_entries(model(spark, tables_dir).clean)
