@@ -25,24 +25,29 @@ def pattern_tasks(patterns: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def request_pattern_matches(requests: DataFrame, summary: DataFrame) -> DataFrame:
-    """Per request: the sorted tasks its pattern matches, how many, and the request it repeats.
+def with_duplicate_of(requests: DataFrame) -> DataFrame:
+    """Add ``duplicate_of``: the request this one repeats, or null for an original.
 
-    ``duplicate_of`` is the smallest id among earlier requests with the same
+    It is the smallest id among strictly earlier requests with the same
     pattern, needed_by, requester and priority (nulls equal).
     """
-    matched = (
-        pattern_tasks(requests, summary)
-        .groupBy("task_pattern")
-        .agg(F.array_sort(F.collect_list("task")).alias("tasks"))
-    )
     earlier = (
         Window.partitionBy(*REQUEST_KEYS)
         .orderBy(F.unix_micros("requested_at"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
+    return requests.withColumn("duplicate_of", F.min("request_id").over(earlier))
+
+
+def request_pattern_matches(requests: DataFrame, summary: DataFrame) -> DataFrame:
+    """Per request: the sorted tasks its pattern matches, how many, and the request it repeats."""
+    matched = (
+        pattern_tasks(requests, summary)
+        .groupBy("task_pattern")
+        .agg(F.array_sort(F.collect_list("task")).alias("tasks"))
+    )
     return (
-        requests.withColumn("duplicate_of", F.min("request_id").over(earlier))
+        with_duplicate_of(requests)
         .join(matched, "task_pattern", "left")
         .select(
             "request_id",

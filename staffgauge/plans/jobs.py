@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffgauge.config import DEFAULT, Config
+from staffgauge.operators import assignment as asg
 from staffgauge.operators import availability as av
 from staffgauge.operators import graph as gr
 from staffgauge.operators import quality as ql
@@ -391,6 +392,17 @@ def run_request_demand_by_task(spark: SparkSession, tables_dir: str) -> DataFram
     return rq.request_demand_by_task(matches, reqs)
 
 
+def run_request_assignment_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staff every original request at once, each person on at most one request."""
+    stage_root(spark)
+    m = model(spark, tables_dir)
+    c = m.cfg
+    candidates = asg.request_candidates(
+        requests(spark, tables_dir), m.task_summary, m.skills, m.forecast, c.top_n, c.skip_types
+    )
+    return asg.assignment_plan(candidates)
+
+
 # -- loading and streams ----------------------------------------------------------------
 def run_ingest_time_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     from staffgauge.sources.ingest import ingest_time_entries
