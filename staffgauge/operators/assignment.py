@@ -138,7 +138,7 @@ def _best_per_request(pairs: DataFrame) -> DataFrame:
     )
 
 
-def assignment_plan(candidates: DataFrame, spread: int = 32, checkpoint_every: int = 8) -> DataFrame:
+def assignment_plan(candidates: DataFrame, spread: int = 32, checkpoint_every: int = 1) -> DataFrame:
     """Assign each request up to its headcount of candidates, each person at most once.
 
     ``candidates`` has request_id, associate, headcount, ``turn`` (the serving
