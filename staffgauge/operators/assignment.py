@@ -124,9 +124,9 @@ def request_candidates(
 def _best_per_request(pairs: DataFrame) -> DataFrame:
     """The ``headcount`` most wanted pairs of each request.
 
-    First the best ``headcount`` within each (request, bucket), where the
-    pairs already lie, then the best of those few per request; a request's
-    whole list never meets in one task.
+    First the best ``headcount`` within each (request, bucket), then the
+    best of those few per request; a request's whole list never meets in
+    one task.
     """
     local = Window.partitionBy("request_id", "_bucket").orderBy("pref")
     overall = Window.partitionBy("request_id").orderBy("pref")
@@ -145,9 +145,9 @@ def assignment_plan(candidates: DataFrame, spread: int = 32, checkpoint_every: i
     order) and ``pref`` (the request's order over people).  Returns the stable
     plan: no request and person would both rather be matched to each other.
 
-    The pairs are laid out once by request and a hash bucket of the person,
-    so the first pick of each round needs no shuffle and a request with a
-    huge list is spread over ``spread`` tasks.  The only state between rounds
+    The pairs carry a hash bucket of the person, so the first pick of each
+    round spreads a request with a huge list over ``spread`` tasks; the
+    second pick sees at most ``headcount`` rows per bucket.  The only state between rounds
     is who holds each person, one row per person, broadcast when it is
     within the checked size.  A person's holder only ever moves to an
     earlier request, so a request skips everyone held by an earlier one: they
