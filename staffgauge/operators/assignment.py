@@ -13,19 +13,22 @@ then the smallest name.
 
 Because every person ranks requests by the same order, there is exactly one
 stable plan, and it equals serving the requests one by one, each taking its
-``headcount`` best candidates not yet taken.  It is found here without that
-sequential loop, by request-proposing deferred acceptance: every request
-proposes to its best candidates that have not turned it down, every person
-keeps the earliest request proposing to them and turns down the rest, until
-nobody is turned down.  Each round is a few shuffles over the candidate pairs;
-a request with a huge candidate list picks its best ones in hash buckets first,
-so no single task holds the whole list.
+``headcount`` best candidates not yet taken.  It is found without that
+sequential loop.  Requests needing the same work types form a team with one
+shared candidate list; each round every team serves its own requests in one
+pass, skipping people an earlier request of another team held, until nobody
+changes hands (:func:`team_assignment_plan`).  :func:`assignment_plan` is
+the per-request form, request-proposing deferred acceptance, used when the
+teams do not settle.  A request or team with a huge candidate list picks its
+best ones in hash buckets first, so no single task holds the whole list.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,19 +76,16 @@ def candidate_preference(skill_rank: Column, weeks_until_free: Column, associate
     )
 
 
-def request_candidates(
-    requests: DataFrame,
-    task_summary: DataFrame,
-    skills: DataFrame,
-    forecast: DataFrame,
-    top_n: int = DEFAULT.top_n,
-    skip_types: Sequence[str] = DEFAULT.skip_types,
+def request_teams(
+    requests: DataFrame, task_summary: DataFrame, skip_types: Sequence[str] = DEFAULT.skip_types
 ) -> DataFrame:
-    """Every (original request, free person) pair with the needed work type they rank best at.
+    """Original requests with their serving order and ``team``: the set of work types they need.
 
-    Patterns are matched once per distinct pattern against the distinct task
-    names (a small side, broadcast after a size check).  A person's best needed
-    work type is a grouped minimum, which combines map-side before the shuffle.
+    Requests needing the same set of work types have the same candidates in
+    the same order, so they are planned together.  Patterns are matched once
+    per distinct pattern against the distinct task names (a small side,
+    broadcast after a size check).  Requests whose tasks need nothing get no
+    team and no candidates.
     """
     originals = with_duplicate_of(requests).where(F.col("duplicate_of").isNull())
     tasks = task_summary.where(F.col("task").isNotNull()).select("task", "work_type")
@@ -97,30 +97,59 @@ def request_candidates(
         originals.select("task_pattern").distinct()
         .join(names, F.ilike(F.col("task"), F.col("task_pattern")), "inner")
     )
-    needed = matched.join(tasks, "task").select("task_pattern", "work_type").distinct()
-    per_request = originals.select("request_id", "task_pattern").join(needed, "task_pattern")
-    top = skills.where(F.col("skill_rank") <= top_n).select("associate", "work_type", "skill_rank")
-    best = (
-        per_request.join(top, "work_type")
-        .groupBy("request_id", "associate")
-        .agg(F.min(F.struct("skill_rank", "work_type")).alias("b"))
-        .select("request_id", "associate", "b.skill_rank", "b.work_type")
+    needs = (
+        matched.join(tasks, "task")
+        .groupBy("task_pattern")
+        .agg(F.array_sort(F.collect_set("work_type")).alias("needs"))
+        .withColumn("team", F.to_json("needs"))
     )
-    free = forecast.where(F.col("status") == "ok to schedule").select("associate", "weeks_until_free")
-    order = originals.select(
+    return originals.join(needs, "task_pattern").select(
         "request_id",
         "priority",
         "needed_by",
         "headcount",
         serving_order(F.col("priority"), F.col("needed_by"), F.col("requested_at"), F.col("request_id")).alias("turn"),
+        "team",
+        "needs",
     )
-    return (
-        best.join(free, "associate")
-        .join(order, "request_id")
-        .withColumn("pref", candidate_preference(F.col("skill_rank"), F.col("weeks_until_free"), F.col("associate")))
+
+
+def team_candidates(
+    teams: DataFrame, skills: DataFrame, forecast: DataFrame, top_n: int = DEFAULT.top_n
+) -> DataFrame:
+    """Every (team, free person) pair with the needed work type the person ranks best at.
+
+    One row per team and person, not per request, so a hundred requests for
+    the same work cost one candidate list.  The best needed work type is a
+    grouped minimum, which combines map-side before the shuffle.
+    """
+    team_types = teams.select("team", F.explode("needs").alias("work_type")).distinct()
+    top = skills.where(F.col("skill_rank") <= top_n).select("associate", "work_type", "skill_rank")
+    best = (
+        team_types.join(top, "work_type")
+        .groupBy("team", "associate")
+        .agg(F.min(F.struct("skill_rank", "work_type")).alias("b"))
+        .select("team", "associate", "b.skill_rank", "b.work_type")
+    )
+    free = forecast.where(F.col("status") == "ok to schedule").select("associate", "weeks_until_free")
+    return best.join(free, "associate").withColumn(
+        "pref", candidate_preference(F.col("skill_rank"), F.col("weeks_until_free"), F.col("associate"))
     )
 
 
+def request_candidates(
+    requests: DataFrame,
+    task_summary: DataFrame,
+    skills: DataFrame,
+    forecast: DataFrame,
+    top_n: int = DEFAULT.top_n,
+    skip_types: Sequence[str] = DEFAULT.skip_types,
+) -> DataFrame:
+    """Every (original request, free person) pair: each request's team list, one row per request."""
+    teams = request_teams(requests, task_summary, skip_types)
+    return teams.drop("needs").join(team_candidates(teams, skills, forecast, top_n), "team")
+
+
 def _best_per_request(pairs: DataFrame) -> DataFrame:
     """The ``headcount`` most wanted pairs of each request.
 
@@ -202,6 +231,140 @@ def assignment_plan(candidates: DataFrame, spread: int = 32, checkpoint_every: i
     )
 
 
+TURN_FIELDS = ("p", "no_date", "needed_by", "requested_at", "request_id")
+_SERVED_SCHEMA = "team string, associate string, request_id bigint"
+
+
+def _serve_team(people: pd.DataFrame, asks: pd.DataFrame) -> pd.DataFrame:
+    """Serve one team's requests in order from its candidates, best first.
+
+    ``people`` holds the team's live candidates with ``e_*``: the turn of an
+    other team's request holding them (null when none).  Walking candidates
+    from most wanted, each goes to the earliest request still short of
+    people if that request comes before the holder; once skipped, a person
+    is skipped by every later request too, so one pass is exact.
+    """
+    if people.empty or asks.empty:
+        return pd.DataFrame({"team": [], "associate": [], "request_id": []})
+    asks = asks.assign(_t=list(zip(*(asks[f"t_{f}"] for f in TURN_FIELDS)))).sort_values("_t")
+    turns, heads, ids = list(asks["_t"]), list(asks["headcount"]), list(asks["t_request_id"])
+    people = people.sort_values(["skill_rank", "busy", "associate"])
+    holder = zip(*(people[f"e_{f}"] for f in TURN_FIELDS))
+    team, out_people, out_ids = asks["team"].iloc[0], [], []
+    i, left = 0, heads[0]
+    for name, ext in zip(people["associate"], holder):
+        if i == len(turns):
+            break
+        if pd.isna(ext[-1]) or turns[i] < ext:
+            out_people.append(name)
+            out_ids.append(int(ids[i]))
+            left -= 1
+            while left == 0 and i < len(turns):
+                i += 1
+                left = heads[i] if i < len(turns) else 0
+    return pd.DataFrame({"team": team, "associate": out_people, "request_id": out_ids})
+
+
+def team_assignment_plan(
+    teams: DataFrame, candidates: DataFrame, spread: int = 32, max_rounds: int = 400
+) -> DataFrame:
+    """The same stable plan as :func:`assignment_plan`, with rounds between teams only.
+
+    ``teams`` is :func:`request_teams`, ``candidates`` :func:`team_candidates`.
+    Each round every team serves its own requests in order in one pass,
+    skipping people that another team's earlier request held the round
+    before; then each person goes to the earliest request that took them.
+    When nobody changes hands, every request has its best people not taken
+    by an earlier request, which only the serial plan satisfies, so the
+    result is exact.  Rounds follow conflicts between teams, not between
+    requests of one team.
+
+    A team's pass needs only its best ``headcount total + people held by
+    other teams`` live candidates, picked per hash bucket first, so the rows
+    one task sees are bounded by the requests, not by the people.  The state
+    between rounds is one row per held person, at most the total headcount,
+    broadcast within the checked size and checkpointed each round.  If
+    the teams have not settled after ``max_rounds`` the per-request rounds of
+    :func:`assignment_plan` finish the job, exactly.
+    """
+    asks = teams.select("team", "request_id", "headcount", "turn").persist()
+    demand = asks.groupBy("team").agg(
+        F.sum("headcount").alias("_demand"), F.min("turn").alias("_first")
+    )
+    cands = (
+        candidates.select("team", "associate", "skill_rank", "pref")
+        .withColumn("busy", F.col("pref.busy"))
+        .withColumn("_bucket", F.abs(F.xxhash64("associate")) % spread)
+        .join(bounded_broadcast(demand), "team")
+        .checkpoint()
+    )
+    total = asks.agg(F.sum("headcount")).first()[0] or 0
+    small = total <= BROADCAST_MAX_ROWS
+    ask_rows = asks.select(
+        "team", "headcount", *[F.col(f"turn.{f}").alias(f"t_{f}") for f in TURN_FIELDS]
+    )
+    held = cands.select(
+        "associate", F.col("team").alias("h_team"), F.col("_first").alias("h_turn"), F.lit(0).cast("bigint").alias("h_id")
+    ).limit(0).checkpoint()
+    for _ in range(max_rounds):
+        mine = F.col("h_team").isNull() | (F.col("h_team") == F.col("team"))
+        live = (
+            cands.join(F.broadcast(held) if small else held, "associate", "left")
+            .withColumn("ext", F.when(mine, F.lit(None)).otherwise(F.col("h_turn")))
+            .where(F.col("ext").isNull() | (F.col("ext") > F.col("_first")))
+        )
+        blocked = live.where(F.col("ext").isNotNull()).groupBy("team").agg(F.count(F.lit(1)).alias("_blocked"))
+        need = F.col("_demand") + F.coalesce(F.col("_blocked"), F.lit(0))
+        local = Window.partitionBy("team", "_bucket").orderBy("pref")
+        overall = Window.partitionBy("team").orderBy("pref")
+        best = (
+            live.join(blocked, "team", "left")
+            .withColumn("_n", F.row_number().over(local))
+            .where(F.col("_n") <= need)
+            .withColumn("_m", F.row_number().over(overall))
+            .where(F.col("_m") <= need)
+            .select(
+                "team", "associate", "skill_rank", "busy",
+                *[F.col(f"ext.{f}").alias(f"e_{f}") for f in TURN_FIELDS],
+            )
+        )
+        served = (
+            best.groupBy("team").cogroup(ask_rows.groupBy("team")).applyInPandas(_serve_team, _SERVED_SCHEMA)
+            .join(asks.select("request_id", "turn"), "request_id")
+            .persist()
+        )
+        nxt = (
+            served.groupBy("associate")
+            .agg(F.min(F.struct("turn", "team", "request_id")).alias("h"))
+            .select("associate", F.col("h.team").alias("h_team"), F.col("h.turn").alias("h_turn"),
+                    F.col("h.request_id").alias("h_id"))
+            .checkpoint()
+        )
+        served.unpersist()
+        moved = nxt.select("associate", "h_id").join(
+            held.select("associate", F.col("h_id").alias("_was")), "associate", "full_outer"
+        ).where(~F.col("h_id").eqNullSafe(F.col("_was")))
+        held = nxt
+        if moved.isEmpty():
+            break
+    else:
+        asks.unpersist()
+        per_request = teams.drop("needs").join(candidates, "team")
+        return assignment_plan(per_request, spread)
+    chosen = held.select("associate", F.col("h_id").alias("request_id"))
+    detail = teams.select("request_id", "team", "priority", "needed_by", "headcount").join(
+        candidates.select("team", "associate", "work_type", "skill_rank", "weeks_until_free", "pref"), "team"
+    )
+    pick = Window.partitionBy("request_id").orderBy("pref")
+    plan = (
+        chosen.join(detail, ["request_id", "associate"])
+        .withColumn("pick", F.row_number().over(pick))
+        .select(*PLAN_COLUMNS)
+    )
+    asks.unpersist()
+    return plan
+
+
 def assignment_coverage(requests: DataFrame, plan: DataFrame) -> DataFrame:
     """Per original request: people wanted, people assigned and how many are missing."""
     originals = with_duplicate_of(requests).where(F.col("duplicate_of").isNull())

@@ -397,10 +397,8 @@ def run_request_assignment_plan(spark: SparkSession, tables_dir: str) -> DataFra
     stage_root(spark)
     m = model(spark, tables_dir)
     c = m.cfg
-    candidates = asg.request_candidates(
-        requests(spark, tables_dir), m.task_summary, m.skills, m.forecast, c.top_n, c.skip_types
-    )
-    return asg.assignment_plan(candidates)
+    teams = asg.request_teams(requests(spark, tables_dir), m.task_summary, c.skip_types)
+    return asg.team_assignment_plan(teams, asg.team_candidates(teams, m.skills, m.forecast, c.top_n))
 
 
 # -- loading and streams ----------------------------------------------------------------

@@ -106,6 +106,75 @@ def test_random_instances_match_serial_service(spark):
         assert len({r.associate for r in out}) == len(out)
 
 
+TEAM_SCHEMA = "request_id bigint, priority string, needed_by date, requested_at timestamp, headcount int, team string"
+TEAM_CANDIDATE_SCHEMA = "team string, associate string, work_type string, skill_rank int, weeks_until_free double"
+
+
+def _team_frames(spark, asks, lists):
+    teams = (
+        spark.createDataFrame(asks, TEAM_SCHEMA)
+        .withColumn(
+            "turn",
+            asg.serving_order(F.col("priority"), F.col("needed_by"), F.col("requested_at"), F.col("request_id")),
+        )
+        .withColumn("needs", F.array(F.col("team")))
+    )
+    cands = spark.createDataFrame(lists, TEAM_CANDIDATE_SCHEMA).withColumn(
+        "pref", asg.candidate_preference(F.col("skill_rank"), F.col("weeks_until_free"), F.col("associate"))
+    )
+    return teams, cands
+
+
+def _expand(asks, lists):
+    """Per-request candidate rows, for the serial check."""
+    return [
+        (a[0], a[1], a[2], a[3], a[4], c[1], c[2], c[3], c[4]) for a in asks for c in lists if c[0] == a[5]
+    ]
+
+
+def test_team_plan_matches_serial_service_on_random_instances(spark):
+    rng = random.Random(11)
+    people = [f"p{i:02d}" for i in range(30)]
+    for trial in range(4):
+        n_teams = rng.randint(1, 4)
+        lists = []
+        for t in range(n_teams):
+            # a few people are wanted by every team, as a hot person would be
+            chosen = set(people[:3]) | set(rng.sample(people, rng.randint(2, 12)))
+            for p in chosen:
+                lists.append((f"t{t}", p, "W", rng.randint(1, 3), float(rng.randint(0, 3))))
+        asks = []
+        for rid in range(1, 14):
+            asks.append(
+                (
+                    rid,
+                    rng.choice(["high", "normal", "low", None]),
+                    rng.choice([None, D1, D1 + dt.timedelta(days=2)]),
+                    T0 + dt.timedelta(minutes=rng.randrange(4)),
+                    rng.randint(1, 4),
+                    f"t{rng.randrange(n_teams)}",
+                )
+            )
+        teams, cands = _team_frames(spark, asks, lists)
+        out = asg.team_assignment_plan(teams, cands, spread=4).collect()
+        assert {(r.request_id, r.associate) for r in out} == _serial(_expand(asks, lists)), trial
+        assert len({r.associate for r in out}) == len(out)
+
+
+def test_team_plan_falls_back_exactly_when_rounds_run_out(spark):
+    asks = [
+        (1, "high", D1, T0, 1, "a"),
+        (2, "normal", D1, T0, 1, "b"),
+        (3, "low", D1, T0, 2, "a"),
+    ]
+    lists = [("a", "Ann", "W", 1, 1.0), ("a", "Bo", "W", 2, 1.0), ("b", "Ann", "W", 1, 1.0), ("b", "Bo", "W", 1, 0.0)]
+    teams, cands = _team_frames(spark, asks, lists)
+    want = _serial(_expand(asks, lists))
+    for rounds in (1, 50):
+        out = asg.team_assignment_plan(teams, cands, spread=2, max_rounds=rounds).collect()
+        assert {(r.request_id, r.associate) for r in out} == want
+
+
 def test_plan_over_tables_keeps_every_law(spark, data_root):
     tables = f"{data_root}/sf0.01"
     m = jobs.model(spark, tables, stored=False)
@@ -118,6 +187,9 @@ def test_plan_over_tables_keeps_every_law(spark, data_root):
     ]
     plan = asg.assignment_plan(cands).collect()
     assert {(r.request_id, r.associate) for r in plan} == _serial(rows)
+    teams = asg.request_teams(reqs, m.task_summary)
+    by_team = asg.team_assignment_plan(teams, asg.team_candidates(teams, m.skills, m.forecast)).collect()
+    assert sorted(tuple(r) for r in by_team) == sorted(tuple(r) for r in plan)
     people = [r.associate for r in plan]
     assert len(people) == len(set(people))
     per_request = {}
