@@ -245,7 +245,7 @@ def _serve_team(people: pd.DataFrame, asks: pd.DataFrame) -> pd.DataFrame:
     is skipped by every later request too, so one pass is exact.
     """
     if people.empty or asks.empty:
-        return pd.DataFrame({"team": [], "associate": [], "request_id": []})
+        return _served_rows(None, [], [])
     asks = asks.assign(_t=list(zip(*(asks[f"t_{f}"] for f in TURN_FIELDS)))).sort_values("_t")
     turns, heads, ids = list(asks["_t"]), list(asks["headcount"]), list(asks["t_request_id"])
     people = people.sort_values(["skill_rank", "busy", "associate"])
@@ -262,7 +262,18 @@ def _serve_team(people: pd.DataFrame, asks: pd.DataFrame) -> pd.DataFrame:
             while left == 0 and i < len(turns):
                 i += 1
                 left = heads[i] if i < len(turns) else 0
-    return pd.DataFrame({"team": team, "associate": out_people, "request_id": out_ids})
+    return _served_rows(team, out_people, out_ids)
+
+
+def _served_rows(team: str | None, people: list[str], ids: list[int]) -> pd.DataFrame:
+    """Rows of one team's pass, typed so an empty pass converts to Arrow too."""
+    return pd.DataFrame(
+        {
+            "team": pd.Series([team] * len(people), dtype="object"),
+            "associate": pd.Series(people, dtype="object"),
+            "request_id": pd.Series(ids, dtype="int64"),
+        }
+    )
 
 
 def team_assignment_plan(
