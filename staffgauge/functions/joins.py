@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # cutoffs and per-work-type tables are far below it; past it the join falls back
 # to a shuffle join that adaptive execution may still turn into a broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
+_kept: list[DataFrame] = []
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -18,5 +19,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     one computation.  Larger sides are returned unmarked and joined by shuffle.
     """
     kept = df.persist()
+    _kept.append(kept)
     n = kept.limit(max_rows + 1).count()
     return F.broadcast(kept) if n <= max_rows else kept
+
+
+def release_sides() -> None:
+    """Free the cached sides of joins whose results are stored; a later use computes them again."""
+    while _kept:
+        _kept.pop().unpersist()

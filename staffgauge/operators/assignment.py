@@ -298,7 +298,7 @@ def team_assignment_plan(
     the teams have not settled after ``max_rounds`` the per-request rounds of
     :func:`assignment_plan` finish the job, exactly.
     """
-    asks = teams.select("team", "request_id", "headcount", "turn").persist()
+    asks = teams.where("headcount > 0").select("team", "request_id", "headcount", "turn").persist()
     demand = asks.groupBy("team").agg(
         F.sum("headcount").alias("_demand"), F.min("turn").alias("_first")
     )

@@ -51,7 +51,7 @@ def remaining_hours(
     bench = benchmark.select(*grain, F.col("hours_per_associate").alias("benchmark_hours"))
     period = clean.groupBy(*keys).agg(F.sum("hours").cast(DecimalType(22, 2)).alias("period_hours"))
     to_go = dec("benchmark_hours", 2) - F.col("period_hours")
-    weighted = F.round(to_go * dec("recent_share", 2, 6), 1)
+    weighted = F.round(to_go * dec("recent_share", 2, 16), 1)
     return (
         mix.join(bench, list(grain), "inner")
         .join(period, keys, "inner")

@@ -22,7 +22,7 @@ FORECAST_SCHEMA = "associate string, week_start date, predicted_hours double"
 def weekly_hours(clean: DataFrame) -> DataFrame:
     """Summed hours per person and Monday-start week."""
     return clean.groupBy("associate", F.date_trunc("week", "task_date").cast("date").alias("week_start")).agg(
-        F.sum("hours").cast("double").alias("hours")
+        F.coalesce(F.sum("hours").cast("double"), F.lit(0.0)).alias("hours")
     )
 
 
@@ -31,7 +31,7 @@ def _candidates(history: np.ndarray) -> dict[str, float]:
         return history[-n:] if history.size else np.zeros(1)
 
     level = 0.0
-    for x in history[-26:]:
+    for x in history:
         level = 0.7 * level + 0.3 * x
     return {
         "mean4": float(tail(4).mean()),
@@ -43,14 +43,14 @@ def _candidates(history: np.ndarray) -> dict[str, float]:
     }
 
 
-def _forecaster(train_end: dt.date, horizon: int, backtests: int):
+def _forecaster(train_end: dt.date, horizon: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         who = pdf["associate"].iloc[0]
         series = pdf.set_index(pd.to_datetime(pdf["week_start"]))["hours"].sort_index()
         grid = pd.date_range(series.index.min(), pd.Timestamp(train_end), freq="7D")
         y = series.reindex(grid, fill_value=0.0).to_numpy(dtype=float)
         errors: dict[str, float] = {}
-        origins = range(max(4, y.size - backtests - horizon + 1), y.size - horizon + 1)
+        origins = range(4, y.size - horizon + 1)
         for t in origins:
             actual = y[t : t + horizon]
             for name, guess in _candidates(y[:t]).items():
@@ -67,7 +67,6 @@ def weekly_hours_forecast(
     weekly: DataFrame,
     train_end: dt.date = dt.date(2018, 6, 25),
     horizon: int = 4,
-    backtests: int = 26,
 ) -> DataFrame:
     """Predicted hours for the ``horizon`` weeks after ``train_end`` for everyone with a training week.
 
@@ -75,4 +74,4 @@ def weekly_hours_forecast(
     never negative.
     """
     train = weekly.where(F.col("week_start") <= F.lit(train_end))
-    return train.groupBy("associate").applyInPandas(_forecaster(train_end, horizon, backtests), FORECAST_SCHEMA)
+    return train.groupBy("associate").applyInPandas(_forecaster(train_end, horizon), FORECAST_SCHEMA)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def collaboration_groups(clean: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def collaboration_groups(clean: DataFrame) -> DataFrame:
     """Label every person with the smallest name in their connected group.
 
     The graph is kept bipartite: people on one side, (task, month) cells on the
@@ -24,7 +24,7 @@ def collaboration_groups(clean: DataFrame, max_rounds: int = 10_000) -> DataFram
         .checkpoint()
     )
     labels = edges.select("associate").distinct().withColumn("group_id", F.col("associate")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         cell = (
             edges.join(labels, "associate")
             .groupBy("task", "month")

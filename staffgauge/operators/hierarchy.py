@@ -23,7 +23,7 @@ def manager_links(roster: DataFrame) -> DataFrame:
     )
 
 
-def ancestor_closure(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def ancestor_closure(links: DataFrame) -> DataFrame:
     """All ``(person, ancestor, depth)`` pairs reachable along links, depth the fewest steps.
 
     A person on a cycle reaches themselves.  The pairs per person are as many as
@@ -34,7 +34,7 @@ def ancestor_closure(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     found = links.select("person", F.col("manager").alias("ancestor"), F.lit(1).alias("depth")).checkpoint()
     frontier = found
     depth = 1
-    while depth < max_rounds:
+    while True:
         depth += 1
         step = (
             frontier.join(hops, F.col("ancestor") == F.col("_via"))

@@ -23,14 +23,18 @@ AVAILABLE_COLUMNS = QUALIFIED_COLUMNS + ["task_count", "work_type_count", "weeks
 
 
 def matches_pattern(c: Column, pattern: Column | str) -> Column:
-    """Case-insensitive LIKE: ``%`` any run, ``_`` one character, backslash escapes."""
+    """Case-insensitive LIKE: ``%`` any run, ``_`` one character, backslash escapes.
+
+    A backslash before any other character, or at the end, stands for itself.
+    """
     pat = F.lit(pattern) if isinstance(pattern, str) else pattern
+    pat = F.regexp_replace(pat, r"\G((?:[^\\]|\\[%_\\])*+)\\(?![%_\\])", r"$1\\\\")
     return F.ilike(c, pat)
 
 
 def task_key_worktypes(summary: DataFrame, pattern: str) -> DataFrame:
     """Rows of the task summary whose task matches ``pattern``, case ignored."""
-    return summary.where(F.col("task").isNotNull() & F.col("task").ilike(pattern))
+    return summary.where(F.col("task").isNotNull() & matches_pattern(F.col("task"), pattern))
 
 
 def qualified_associates(

@@ -69,12 +69,11 @@ def canonical_labels(df: DataFrame, cols: Sequence[str] = ("associate", "work_ty
     and their order of columns are unchanged.  Applying it twice changes nothing.
 
     The label map of each column is aggregated map-side and is as small as the
-    vocabulary; adaptive execution broadcasts it when it is small and otherwise
-    falls back to a shuffle join with skew splitting.
+    vocabulary; it is broadcast within a checked size and otherwise falls back to a shuffle join with skew splitting.
     """
     out = df
     for col in cols:
-        m = canonical_map(out, col)
+        m = bounded_broadcast(canonical_map(out, col))
         out = (
             out.join(m, label_key(col).eqNullSafe(F.col("_key")), "left")
             .withColumn(col, F.when(F.col(col).isNull(), None).otherwise(F.col("_canonical")))
@@ -165,8 +164,10 @@ def clean_entries_from_period(
     """
     excluded = [t.lower().rstrip(" ") for t in cfg.excluded_types]
     leave = [t.lower().rstrip(" ") for t in cfg.leave_types]
-    people = people_windows(period, cfg.lookback_months).where(F.col("_pk").isNotNull())
-    work_types = canonical_map(period, "work_type")
+    people = bounded_broadcast(
+        people_windows(period, cfg.lookback_months).where(F.col("_pk").isNotNull())
+    )
+    work_types = bounded_broadcast(canonical_map(period, "work_type"))
     lk = bounded_broadcast(lookup.select(label_key("task_type").alias("_tt_key"), F.col("task")))
     rows = period.where(F.col("associate").isNotNull() & F.col("work_type").isNotNull())
     rows = rows.where(~label_key("work_type").isin(excluded))

@@ -51,7 +51,7 @@ def roster_reconciliation(raw: DataFrame, roster: DataFrame) -> DataFrame:
 
 def entries_outside_employment(raw: DataFrame, roster: DataFrame) -> DataFrame:
     """Time logged before a person's hire date or on or after their leave date."""
-    people = roster.select(name_key("name").alias("_nk"), "associate_id", "hire_date", "leave_date")
+    people = roster_by_key(roster, "associate_id", "hire_date", "leave_date")
     joined = raw.where(F.col("associate").isNotNull()).join(people, name_key("associate") == F.col("_nk"))
     reason = F.when(F.col("task_date") < F.col("hire_date"), "before_hire").when(
         F.col("task_date") >= F.col("leave_date"), "after_leave"
@@ -130,7 +130,7 @@ def team_hours_rollup(clean: DataFrame, roster: DataFrame) -> DataFrame:
 
 def department_availability(forecast: DataFrame, roster: DataFrame) -> DataFrame:
     """Forecast availability per department of the people matched to the roster."""
-    people = roster.select(name_key("name").alias("_nk"), "department")
+    people = roster_by_key(roster, "department")
     matched = forecast.join(people, name_key("associate") == F.col("_nk"))
     weeks = F.col("weeks_until_free").cast(DecimalType(12, 1))
     return matched.groupBy("department").agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffgauge.config import DEFAULT
+from staffgauge.functions.joins import bounded_broadcast
 from staffgauge.functions.numeric import ratio_round
 from staffgauge.functions.sqltext import as_double, cents, round_div, with_ctes
 from staffgauge.operators.prepare import CLEAN_COLUMNS, CLEAN_CTES
@@ -16,7 +17,8 @@ def hours_cutoff(clean: DataFrame, by: str = "task", p: float = DEFAULT.p) -> Da
 
     With the group's non-null hours sorted as ``v[0..n-1]`` and ``x = p * (n - 1)``,
     the cutoff is ``v[floor(x)] + (x - floor(x)) * (v[ceil(x)] - v[floor(x)])``.
-    Zero, negative and repeated hours all count; the null group is a group.
+    Zero, negative and repeated hours all count; the null group is a group, and a
+    group without any hours has a null cutoff.
 
     Instead of sorting every entry of a group (a hot task may hold a third of
     all rows), entries are first reduced map-side to a histogram of distinct
@@ -24,9 +26,8 @@ def hours_cutoff(clean: DataFrame, by: str = "task", p: float = DEFAULT.p) -> Da
     of that histogram, whose size is bounded by the distinct hour values.
     """
     hist = (
-        clean.where(F.col("hours").isNotNull())
-        .groupBy(F.col(by).alias("group_value"), F.col("hours"))
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        clean.groupBy(F.col(by).alias("group_value"), F.col("hours"))
+        .agg(F.count("hours").alias("cnt"))
     )
     in_group = Window.partitionBy("group_value")
     upto = in_group.orderBy("hours").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -75,9 +76,10 @@ def trim_outliers(clean: DataFrame, cutoffs: DataFrame, by: str = "task") -> Dat
 
     The test is strict, so every row equal to its group's maximum drops and
     single-row or constant groups vanish.  The null group matches the null
-    group's cutoff.  The cutoff table has one row per group; adaptive execution
-    broadcasts it.
+    group's cutoff.  The cutoff table has one row per group and is broadcast
+    within a checked size, so entries of a hot task are not shuffled together.
     """
+    cutoffs = bounded_broadcast(cutoffs)
     joined = clean.join(cutoffs, clean[by].eqNullSafe(cutoffs["group_value"]), "inner")
     return joined.where(
         F.col("work_type").isNotNull()
@@ -88,6 +90,7 @@ def trim_outliers(clean: DataFrame, cutoffs: DataFrame, by: str = "task") -> Dat
 
 def trimmed_outlier_entries(clean: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Clean rows the task-level trim drops, with the cutoff and the first reason that applies."""
+    cutoffs = bounded_broadcast(cutoffs)
     joined = clean.join(cutoffs, clean["task"].eqNullSafe(cutoffs["group_value"]), "left")
     reason = (
         F.when(F.col("hours") <= 0, "non_positive")
@@ -154,8 +157,8 @@ def worktype_catalog(clean: DataFrame) -> DataFrame:
 def _cutoff_ctes(by: str) -> list[str]:
     return [
         f"""hist_{by} AS (
-    SELECT {by} AS group_value, hours, count(*) AS cnt
-    FROM clean WHERE hours IS NOT NULL GROUP BY 1, 2)""",
+    SELECT {by} AS group_value, hours, count(hours) AS cnt
+    FROM clean GROUP BY 1, 2)""",
         f"""cum_{by} AS (
     SELECT group_value, hours, cnt,
            sum(cnt) OVER (PARTITION BY group_value ORDER BY hours

@@ -30,7 +30,8 @@ def ingest_time_entries(spark: SparkSession, path: str, store: StageStore) -> In
     period filters read only the months they need; a rerun publishes new
     versions that replace the earlier ones.
     """
-    check_schema(spark.read.parquet(path).schema, TIME_ENTRIES, path)
+    for file in spark.read.parquet(path).inputFiles():  # only footers are read
+        check_schema(spark.read.parquet(file).schema, TIME_ENTRIES, file)
     rows = spark.read.schema(TIME_ENTRIES).parquet(path)
     reason = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED])
     tagged = rows.withColumn("_reason", reason)

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staffgauge.functions.joins import release_sides
+
 
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
@@ -99,6 +101,7 @@ class StageStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        release_sides()
         self.written.append(path)
         return self.spark.read.parquet(path)
 
