@@ -19,6 +19,8 @@ class Tally:
         self.size = 0
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        if not len(keys):
+            return
         self.parts.append((keys, counts))
         self.size += len(keys)
         if self.size > 2 * GATHERED:
