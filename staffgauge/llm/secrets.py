@@ -80,7 +80,8 @@ def train_models(docs: DataFrame) -> np.ndarray:
     inside = np.outer(_CANDIDATE, _CANDIDATE)
     secret, word = counts.reshape(2, 256, 256) * inside
     even = 1 / len(_SYMBOLS)
-    secret = (secret / np.maximum(secret.sum(1, keepdims=True), 1) + even) / 2
+    seen = secret.sum(1, keepdims=True)
+    secret = np.where(seen > 0, (secret / np.maximum(seen, 1) + even) / 2, even)
     word = (word + 1) / (word.sum(1, keepdims=True) + len(_SYMBOLS))
     return np.where(inside, np.log(secret / word), 0).ravel()
 
