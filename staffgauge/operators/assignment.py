@@ -7,33 +7,21 @@ pattern, needed_by, requester and priority) is the same ask sent again and is
 not staffed twice.
 
 A request's candidates are the people with a work type its tasks need among
-their best skills who are free to schedule.  A request prefers the candidate
-with the best skill rank on any needed work type, then the most free weeks,
-then the smallest name.
-
-Because every person ranks requests by the same order, there is exactly one
-stable plan, and it equals serving the requests one by one, each taking its
-``headcount`` best candidates not yet taken.  It is found without that
-sequential loop.  Requests needing the same work types form a team with one
-shared candidate list; each round every team serves its own requests in one
-pass, skipping people an earlier request of another team held, until nobody
-changes hands (:func:`team_assignment_plan`).  :func:`assignment_plan` is
-the per-request form, request-proposing deferred acceptance, used when the
-teams do not settle.  A request or team with a huge candidate list picks its
-best ones in hash buckets first, so no single task holds the whole list.
+their best skills who are free to schedule.  Requests that need the same work
+types share one candidate list and form a team.  Nobody is sent to a request
+while one of higher priority that they suit is short of people; within a
+priority they go where their skill ranks best.  Placements are final.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffgauge.config import DEFAULT
-from staffgauge.functions.joins import BROADCAST_MAX_ROWS, bounded_broadcast
+from staffgauge.functions.joins import bounded_broadcast
 from staffgauge.functions.labels import label_key
 from staffgauge.operators.requests import with_duplicate_of
 
@@ -137,243 +125,65 @@ def team_candidates(
     )
 
 
-def request_candidates(
-    requests: DataFrame,
-    task_summary: DataFrame,
-    skills: DataFrame,
-    forecast: DataFrame,
-    top_n: int = DEFAULT.top_n,
-    skip_types: Sequence[str] = DEFAULT.skip_types,
-) -> DataFrame:
-    """Every (original request, free person) pair: each request's team list, one row per request."""
-    teams = request_teams(requests, task_summary, skip_types)
-    return teams.drop("needs").join(team_candidates(teams, skills, forecast, top_n), "team")
-
-
-def _best_per_request(pairs: DataFrame) -> DataFrame:
-    """The ``headcount`` most wanted pairs of each request.
-
-    First the best ``headcount`` within each (request, bucket), then the
-    best of those few per request; a request's whole list never meets in
-    one task.
-    """
-    local = Window.partitionBy("request_id", "_bucket").orderBy("pref")
-    overall = Window.partitionBy("request_id").orderBy("pref")
-    return (
-        pairs.withColumn("_n", F.row_number().over(local))
-        .where(F.col("_n") <= F.col("headcount"))
-        .withColumn("pick", F.row_number().over(overall))
-        .where(F.col("pick") <= F.col("headcount"))
-    )
-
-
-def assignment_plan(candidates: DataFrame, spread: int = 32, checkpoint_every: int = 1) -> DataFrame:
-    """Assign each request up to its headcount of candidates, each person at most once.
+def assignment_plan(teams: DataFrame, candidates: DataFrame, spread: int = 32) -> DataFrame:
+    """Fill the requests of :func:`request_teams` from the people of :func:`team_candidates`.
 
-    ``candidates`` has request_id, associate, headcount, ``turn`` (the serving
-    order) and ``pref`` (the request's order over people).  Returns the stable
-    plan: no request and person would both rather be matched to each other.
+    A team's requests of one priority form a queue of numbered seats in serving
+    order.  Each round every free person goes to one queue with free seats, the
+    one of the highest priority and then of their best skill, and each queue
+    seats its best newcomers.  A person left over met a full queue, so there are
+    at most as many rounds as queues.  Requests without a positive headcount get
+    nobody.  No request stays short while somebody who suits it is free.
 
-    The pairs carry a hash bucket of the person, so the first pick of each
-    round spreads a request with a huge list over ``spread`` tasks; the
-    second pick sees at most ``headcount`` rows per bucket.  The only state between rounds
-    is who holds each person, one row per person, broadcast when it is
-    within the checked size.  A person's holder only ever moves to an
-    earlier request, so a request skips everyone held by an earlier one: they
-    would turn it down now and forever.  Each round is one job; the state is
-    cached, and checkpointed every ``checkpoint_every`` rounds to cut the
-    lineage, so a lost executor recomputes at most that many rounds.
+    A queue first picks its best people within ``spread`` buckets, so no task
+    holds more rows than there are seats in each.  Who sits where is
+    checkpointed each round.
     """
-    bucket = F.abs(F.xxhash64("associate")) % spread
-    pairs = (
-        candidates.select("request_id", "associate", "headcount", "turn", "pref")
-        .withColumn("_bucket", bucket)
-        .repartition("request_id", "_bucket")
-        .checkpoint()
-    )
-    people = pairs.select("associate").distinct().limit(BROADCAST_MAX_ROWS + 1).count()
-    small = people <= BROADCAST_MAX_ROWS
-    held = pairs.select("associate", F.col("turn").alias("kept")).limit(0).checkpoint()
-    cached: list[DataFrame] = []
-    rounds = 0
+    sizes = candidates.groupBy("team").agg(F.count(F.lit(1)).alias("_people"))
+    in_order = Window.partitionBy("team", "level").orderBy("turn")
+    asks = (
+        teams.where(F.col("headcount") > 0)
+        .join(sizes, "team")
+        .withColumn("level", F.col("turn.p"))
+        .withColumn("_seats", F.least("headcount", "_people"))
+        .withColumn("_last", F.sum("_seats").over(in_order))
+    )
+    seats = asks.select(
+        "team", "level", "request_id", "priority", "needed_by", "headcount",
+        F.posexplode(F.sequence(F.col("_last") - F.col("_seats") + 1, F.col("_last"))).alias("pick", "seat"),
+    ).withColumn("pick", F.col("pick") + 1).checkpoint()
+    queues = seats.groupBy("team", "level").agg(F.max("seat").alias("seats"))
+    people = candidates.select("team", "associate", "skill_rank", "pref").checkpoint()
+
+    queue = ["team", "level"]
+    placed = people.select("associate", "team", F.lit(0).alias("level"), F.lit(0).cast("long").alias("seat")).limit(0)
     while True:
-        rounds += 1
-        state = F.broadcast(held) if small else held
-        live = pairs.join(state, "associate", "left").where(
-            F.col("kept").isNull() | (F.col("kept") >= F.col("turn"))
+        taken = placed.groupBy(*queue).agg(F.max("seat").alias("taken"))
+        room = (
+            queues.join(taken, queue, "left")
+            .withColumn("taken", F.coalesce("taken", F.lit(0)))
+            .where(F.col("taken") < F.col("seats"))
         )
-        proposals = _best_per_request(live.drop("kept")).select("associate", "turn")
-        keeper = proposals.groupBy("associate").agg(
-            F.min("turn").alias("kept"), F.count(F.lit(1)).alias("offers")
-        ).persist()
-        most = keeper.agg(F.max("offers")).first()[0]
-        held = keeper.select("associate", "kept")
-        if rounds % checkpoint_every == 0:
-            held = held.checkpoint()
-            for df in cached:
-                df.unpersist()
-            cached.clear()
-        cached.append(keeper)
-        if most is None or most <= 1:
-            break
-    held = held.checkpoint()
-    for df in cached:
-        df.unpersist()
-    chosen = pairs.join(held, "associate").where(F.col("turn") == F.col("kept"))
-    detail = candidates.select(
-        "request_id", "associate", "priority", "needed_by", "work_type", "skill_rank", "weeks_until_free"
-    )
-    pick = Window.partitionBy("request_id").orderBy("pref")
-    return (
-        chosen.join(detail, ["request_id", "associate"])
-        .withColumn("pick", F.row_number().over(pick))
-        .select(*PLAN_COLUMNS)
-    )
-
-
-TURN_FIELDS = ("p", "no_date", "needed_by", "requested_at", "request_id")
-_SERVED_SCHEMA = "team string, associate string, request_id bigint"
-
-
-def _serve_team(people: pd.DataFrame, asks: pd.DataFrame) -> pd.DataFrame:
-    """Serve one team's requests in order from its candidates, best first.
-
-    ``people`` holds the team's live candidates with ``e_*``: the turn of an
-    other team's request holding them (null when none).  Walking candidates
-    from most wanted, each goes to the earliest request still short of
-    people if that request comes before the holder; once skipped, a person
-    is skipped by every later request too, so one pass is exact.
-    """
-    if people.empty or asks.empty:
-        return _served_rows(None, [], [])
-    asks = asks.assign(_t=list(zip(*(asks[f"t_{f}"] for f in TURN_FIELDS)))).sort_values("_t")
-    turns, heads, ids = list(asks["_t"]), list(asks["headcount"]), list(asks["t_request_id"])
-    people = people.sort_values(["skill_rank", "busy", "associate"])
-    holder = zip(*(people[f"e_{f}"] for f in TURN_FIELDS))
-    team, out_people, out_ids = asks["team"].iloc[0], [], []
-    i, left = 0, heads[0]
-    for name, ext in zip(people["associate"], holder):
-        if i == len(turns):
-            break
-        if pd.isna(ext[-1]) or turns[i] < ext:
-            out_people.append(name)
-            out_ids.append(int(ids[i]))
-            left -= 1
-            while left == 0 and i < len(turns):
-                i += 1
-                left = heads[i] if i < len(turns) else 0
-    return _served_rows(team, out_people, out_ids)
-
-
-def _served_rows(team: str | None, people: list[str], ids: list[int]) -> pd.DataFrame:
-    """Rows of one team's pass, typed so an empty pass converts to Arrow too."""
-    return pd.DataFrame(
-        {
-            "team": pd.Series([team] * len(people), dtype="object"),
-            "associate": pd.Series(people, dtype="object"),
-            "request_id": pd.Series(ids, dtype="int64"),
-        }
-    )
-
-
-def team_assignment_plan(
-    teams: DataFrame, candidates: DataFrame, spread: int = 32, max_rounds: int = 400
-) -> DataFrame:
-    """The same stable plan as :func:`assignment_plan`, with rounds between teams only.
-
-    ``teams`` is :func:`request_teams`, ``candidates`` :func:`team_candidates`.
-    Each round every team serves its own requests in order in one pass,
-    skipping people that another team's earlier request held the round
-    before; then each person goes to the earliest request that took them.
-    When nobody changes hands, every request has its best people not taken
-    by an earlier request, which only the serial plan satisfies, so the
-    result is exact.  Rounds follow conflicts between teams, not between
-    requests of one team.
-
-    A team's pass needs only its best ``headcount total + people held by
-    other teams`` live candidates, picked per hash bucket first, so the rows
-    one task sees are bounded by the requests, not by the people.  The state
-    between rounds is one row per held person, at most the total headcount,
-    broadcast within the checked size and checkpointed each round.  If
-    the teams have not settled after ``max_rounds`` the per-request rounds of
-    :func:`assignment_plan` finish the job, exactly.
-    """
-    asks = teams.where("headcount > 0").select("team", "request_id", "headcount", "turn").persist()
-    demand = asks.groupBy("team").agg(
-        F.sum("headcount").alias("_demand"), F.min("turn").alias("_first")
-    )
-    cands = (
-        candidates.select("team", "associate", "skill_rank", "pref")
-        .withColumn("busy", F.col("pref.busy"))
-        .withColumn("_bucket", F.abs(F.xxhash64("associate")) % spread)
-        .join(bounded_broadcast(demand), "team")
-        .checkpoint()
-    )
-    total = asks.agg(F.sum("headcount")).first()[0] or 0
-    small = total <= BROADCAST_MAX_ROWS
-    ask_rows = asks.select(
-        "team", "headcount", *[F.col(f"turn.{f}").alias(f"t_{f}") for f in TURN_FIELDS]
-    )
-    held = cands.select(
-        "associate", F.col("team").alias("h_team"), F.col("_first").alias("h_turn"), F.lit(0).cast("bigint").alias("h_id")
-    ).limit(0).checkpoint()
-    for _ in range(max_rounds):
-        mine = F.col("h_team").isNull() | (F.col("h_team") == F.col("team"))
-        live = (
-            cands.join(F.broadcast(held) if small else held, "associate", "left")
-            .withColumn("ext", F.when(mine, F.lit(None)).otherwise(F.col("h_turn")))
-            .where(F.col("ext").isNull() | (F.col("ext") > F.col("_first")))
+        chosen = F.min(F.struct("level", "skill_rank", "team", "pref", "taken", "seats")).alias("c")
+        newcomers = (
+            people.join(placed, "associate", "left_anti").join(room, "team").groupBy("associate").agg(chosen)
+            .select("associate", "c.*")
+            .withColumn("_bucket", F.pmod(F.xxhash64("associate"), F.lit(spread)))
         )
-        blocked = live.where(F.col("ext").isNotNull()).groupBy("team").agg(F.count(F.lit(1)).alias("_blocked"))
-        need = F.col("_demand") + F.coalesce(F.col("_blocked"), F.lit(0))
-        local = Window.partitionBy("team", "_bucket").orderBy("pref")
-        overall = Window.partitionBy("team").orderBy("pref")
-        best = (
-            live.join(blocked, "team", "left")
-            .withColumn("_n", F.row_number().over(local))
-            .where(F.col("_n") <= need)
-            .withColumn("_m", F.row_number().over(overall))
-            .where(F.col("_m") <= need)
-            .select(
-                "team", "associate", "skill_rank", "busy",
-                *[F.col(f"ext.{f}").alias(f"e_{f}") for f in TURN_FIELDS],
-            )
-        )
-        served = (
-            best.groupBy("team").cogroup(ask_rows.groupBy("team")).applyInPandas(_serve_team, _SERVED_SCHEMA)
-            .join(asks.select("request_id", "turn"), "request_id")
-            .persist()
-        )
-        nxt = (
-            served.groupBy("associate")
-            .agg(F.min(F.struct("turn", "team", "request_id")).alias("h"))
-            .select("associate", F.col("h.team").alias("h_team"), F.col("h.turn").alias("h_turn"),
-                    F.col("h.request_id").alias("h_id"))
+        free = F.col("seats") - F.col("taken")
+        seated = (
+            newcomers.withColumn("_n", F.row_number().over(Window.partitionBy(*queue, "_bucket").orderBy("pref")))
+            .where(F.col("_n") <= free)
+            .withColumn("_n", F.row_number().over(Window.partitionBy(*queue).orderBy("pref")))
+            .where(F.col("_n") <= free)
+            .select("associate", *queue, (F.col("taken") + F.col("_n")).alias("seat"))
             .checkpoint()
         )
-        served.unpersist()
-        moved = nxt.select("associate", "h_id").join(
-            held.select("associate", F.col("h_id").alias("_was")), "associate", "full_outer"
-        ).where(~F.col("h_id").eqNullSafe(F.col("_was")))
-        held = nxt
-        if moved.isEmpty():
+        if seated.isEmpty():
             break
-    else:
-        asks.unpersist()
-        per_request = teams.drop("needs").join(candidates, "team")
-        return assignment_plan(per_request, spread)
-    chosen = held.select("associate", F.col("h_id").alias("request_id"))
-    detail = teams.select("request_id", "team", "priority", "needed_by", "headcount").join(
-        candidates.select("team", "associate", "work_type", "skill_rank", "weeks_until_free", "pref"), "team"
-    )
-    pick = Window.partitionBy("request_id").orderBy("pref")
-    plan = (
-        chosen.join(detail, ["request_id", "associate"])
-        .withColumn("pick", F.row_number().over(pick))
-        .select(*PLAN_COLUMNS)
-    )
-    asks.unpersist()
-    return plan
+        placed = placed.union(seated).checkpoint()
+    skills = candidates.select("team", "associate", "work_type", "skill_rank", "weeks_until_free")
+    return placed.join(seats, [*queue, "seat"]).join(skills, ["team", "associate"]).select(*PLAN_COLUMNS)
 
 
 def assignment_coverage(requests: DataFrame, plan: DataFrame) -> DataFrame:

@@ -44,12 +44,14 @@ def entries_in_period(
     end: dt.date = DEFAULT.end,
     marker: str = DEFAULT.marker,
     date_format: str | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Entries dated in ``[start, end]`` with every marker removed from project and work type.
 
     ``project`` becomes ``task_type``.  The date filter is on the stored column,
     so it reaches the Parquet scan as a pushed filter.  ``date_format`` parses
     text dates such as ``7/7/2017`` (``M/d/yyyy``); malformed dates raise.
+    ``keep`` names further columns to carry along.
     """
     day = _as_date(F.col("task_date"), date_format)
     return raw.where(day.between(F.lit(start), F.lit(end))).select(
@@ -58,6 +60,7 @@ def entries_in_period(
         strip_marker("project", marker).alias("task_type"),
         strip_marker("work_type", marker).alias("work_type"),
         F.col("hours"),
+        *keep,
     )
 
 
@@ -154,6 +157,7 @@ def clean_entries_from_period(
     period: DataFrame,
     lookup: DataFrame,
     cfg: Config = DEFAULT,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Clean entries straight from in-period rows, equal to ``clean_entries`` after ``canonical_labels``.
 
@@ -186,6 +190,7 @@ def clean_entries_from_period(
         "hours",
         "last_entry",
         "recent_from",
+        *keep,
     )
 
 

@@ -9,6 +9,7 @@ stage of the analysis store it under the session's stage root.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from staffgauge.config import DEFAULT, Config
 from staffgauge.operators import assignment as asg
 from staffgauge.operators import availability as av
+from staffgauge.operators import concentration as cc
 from staffgauge.operators import graph as gr
 from staffgauge.operators import quality as ql
 from staffgauge.operators import reports as rp
@@ -42,10 +44,10 @@ def lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model(
-    spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT, stored: bool = True
+    spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT, stored: bool = True, keep: Sequence[str] = ()
 ) -> StaffingModel:
     store = StageStore(spark) if stored else None
-    return StaffingModel(entries(spark, tables_dir), lookup(spark, tables_dir), cfg, store)
+    return StaffingModel(entries(spark, tables_dir), lookup(spark, tables_dir), cfg, store, keep=keep)
 
 
 # -- preparation ---------------------------------------------------------------
@@ -351,29 +353,16 @@ def run_period_task_comparison(
     return rp.period_task_comparison(*sides)
 
 
-def quarters(first: dt.date, last: dt.date) -> list[tuple[dt.date, dt.date]]:
-    """Calendar quarters from the one holding ``first`` to the one holding ``last``."""
-    out = []
-    year, q = first.year, (first.month - 1) // 3
-    while (year, q) <= (last.year, (last.month - 1) // 3):
-        start = dt.date(year, 3 * q + 1, 1)
-        nxt = dt.date(year + (q == 3), (3 * q + 3) % 12 + 1, 1)
-        out.append((start, nxt - dt.timedelta(days=1)))
-        year, q = (year + 1, 0) if q == 3 else (year, q + 1)
-    return out
-
-
 def run_task_hhi_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Task HHI per calendar quarter, every stage computed within the quarter."""
-    raw, lk = entries(spark, tables_dir), lookup(spark, tables_dir)
-    parts = []
-    for start, end in quarters(*WHOLE_SPAN):
-        m = StaffingModel(raw, lk, DEFAULT.with_period(start, end), lazy=True)
-        parts.append(m.task_hhi.select(F.lit(start).alias("quarter_start"), "task", "hhi", "hhi_band"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Task HHI per calendar quarter, the outlier cutoff taken within the quarter.
+
+    A task in one quarter counts as a task of its own, so one pass serves all quarters.
+    """
+    m = model(spark, tables_dir, DEFAULT.with_period(*WHOLE_SPAN))
+    quarter = F.trunc("task_date", "quarter").alias("quarter_start")
+    by_quarter = m.clean.where(F.col("task").isNotNull()).withColumn("task", F.struct(quarter, "task"))
+    hhi = cc.task_hhi(cc.task_worktype_shares(sm.task_worktype_summary(by_quarter, m.cfg.p)), m.cfg.bands)
+    return hhi.select("task.quarter_start", "task.task", "hhi", "hhi_band")
 
 
 def run_collaboration_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -398,7 +387,7 @@ def run_request_assignment_plan(spark: SparkSession, tables_dir: str) -> DataFra
     m = model(spark, tables_dir)
     c = m.cfg
     teams = asg.request_teams(requests(spark, tables_dir), m.task_summary, c.skip_types)
-    return asg.team_assignment_plan(teams, asg.team_candidates(teams, m.skills, m.forecast, c.top_n))
+    return asg.assignment_plan(teams, asg.team_candidates(teams, m.skills, m.forecast, c.top_n))
 
 
 # -- loading and streams ----------------------------------------------------------------
@@ -472,4 +461,4 @@ def run_skill_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFram
 def run_unusual_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     from staffgauge.operators.profiles import unusual_entries
 
-    return unusual_entries(model(spark, tables_dir).clean)
+    return unusual_entries(model(spark, tables_dir, keep=("entry_id",)).clean)

@@ -8,6 +8,7 @@ small and a lost executor only recomputes from the nearest stored stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -30,7 +31,7 @@ class StaffingModel:
     ``entries`` has the time-entry columns (associate, task_date, project,
     work_type, hours), ``lookup`` maps task_type to task.  With ``store`` set,
     each stage is written as a stored stage and read back; otherwise stages are
-    persisted, or with ``lazy`` left as plain plans for Catalyst to fuse.
+    persisted.  ``keep`` names further entry columns that clean entries carry.
     """
 
     def __init__(
@@ -40,9 +41,9 @@ class StaffingModel:
         cfg: Config = DEFAULT,
         store: StageStore | None = None,
         date_format: str | None = None,
-        lazy: bool = False,
+        keep: Sequence[str] = (),
     ):
-        self.lazy = lazy
+        self.keep = tuple(keep)
         self.entries = entries
         self.lookup = lookup
         self.cfg = cfg
@@ -54,8 +55,6 @@ class StaffingModel:
     def _keep(self, df: DataFrame, name: str, keys: tuple[str, ...] = ()) -> DataFrame:
         if self.store is not None:
             return self.store.write(df, name, keys=keys)
-        if self.lazy:
-            return df
         kept = df.persist()
         self._persisted.append(kept)
         return kept
@@ -80,8 +79,8 @@ class StaffingModel:
     @cached_property
     def clean(self) -> DataFrame:
         c = self.cfg
-        period = pr.entries_in_period(self.entries, c.start, c.end, c.marker, self.date_format)
-        df = pr.clean_entries_from_period(period, pr.canonical_lookup(self.lookup), c)
+        period = pr.entries_in_period(self.entries, c.start, c.end, c.marker, self.date_format, self.keep)
+        df = pr.clean_entries_from_period(period, pr.canonical_lookup(self.lookup), c, self.keep)
         return self._keep(df, "clean_entries", ("associate", "work_type"))
 
     @cached_property

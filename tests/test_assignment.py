@@ -1,4 +1,4 @@
-"""The all-requests staffing plan against serving the requests one by one."""
+"""The plan that staffs all requests at once.  All requests and people are made up."""
 
 from __future__ import annotations
 
@@ -10,194 +10,90 @@ from pyspark.sql import functions as F
 from staffgauge.operators import assignment as asg
 from staffgauge.plans import jobs
 
-CANDIDATE_SCHEMA = (
-    "request_id bigint, priority string, needed_by date, requested_at timestamp, headcount int, "
-    "associate string, work_type string, skill_rank int, weeks_until_free double"
-)
-
-
-def _candidates(spark, rows):
-    df = spark.createDataFrame(rows, CANDIDATE_SCHEMA)
-    return df.withColumn(
-        "turn", asg.serving_order(F.col("priority"), F.col("needed_by"), F.col("requested_at"), F.col("request_id"))
-    ).withColumn("pref", asg.candidate_preference(F.col("skill_rank"), F.col("weeks_until_free"), F.col("associate")))
-
-
-def _serial(rows):
-    """Serve requests one at a time, each taking its best candidates not yet taken."""
-    prio = {p: i for i, p in enumerate(asg.PRIORITY_ORDER)}
-    requests = {}
-    for r in rows:
-        requests.setdefault(r[0], (r[1], r[2], r[3], r[4]))
-
-    def turn(rid):
-        p, needed, at, _ = requests[rid]
-        return (prio.get(p, len(prio)), needed is None, needed or dt.date(9999, 12, 31), at, rid)
-
-    taken, plan = set(), set()
-    for rid in sorted(requests, key=turn):
-        cands = sorted((r for r in rows if r[0] == rid), key=lambda r: (r[7], -r[8], r[5]))
-        picked = 0
-        for r in cands:
-            if picked == requests[rid][3]:
-                break
-            if r[5] not in taken:
-                taken.add(r[5])
-                plan.add((rid, r[5]))
-                picked += 1
-    return plan
+TEAM_SCHEMA = "request_id bigint, priority string, needed_by date, requested_at timestamp, headcount int, team string"
+CANDIDATE_SCHEMA = "team string, associate string, work_type string, skill_rank int, weeks_until_free double"
+T0 = dt.datetime(2018, 6, 1, 9, 0)
+D1 = dt.date(2018, 7, 1)
+LEVELS = {p: i for i, p in enumerate(asg.PRIORITY_ORDER)}
 
 
-def _plan(spark, rows):
-    out = asg.assignment_plan(_candidates(spark, rows), spread=4).collect()
-    return {(r.request_id, r.associate) for r in out}, out
+def plan(spark, asks, lists):
+    turn = asg.serving_order(F.col("priority"), F.col("needed_by"), F.col("requested_at"), F.col("request_id"))
+    pref = asg.candidate_preference(F.col("skill_rank"), F.col("weeks_until_free"), F.col("associate"))
+    teams = spark.createDataFrame(asks, TEAM_SCHEMA).withColumn("turn", turn)
+    people = spark.createDataFrame(lists, CANDIDATE_SCHEMA).withColumn("pref", pref)
+    return [(r.request_id, r.pick, r.associate) for r in asg.assignment_plan(teams, people, spread=4).collect()]
 
 
-T0 = dt.datetime(2018, 6, 1, 9, 0)
-D1 = dt.date(2018, 7, 1)
+def check_laws(placed, asks, lists):
+    """Nobody twice, nobody unsuited, no request too full, none short while someone better placed there is not."""
+    suits = {(team, who) for team, who, *_ in lists}
+    requests = {a[0]: a for a in asks}
+    seat = {who: LEVELS.get(requests[rid][1], len(LEVELS)) for rid, _, who in placed}
+    assert len(seat) == len(placed)
+    for rid, priority, _, _, headcount, team in asks:
+        own = [who for r, _, who in placed if r == rid]
+        assert all((team, who) in suits for who in own)
+        assert sorted(pick for r, pick, _ in placed if r == rid) == list(range(1, len(own) + 1))
+        assert len(own) <= max(headcount or 0, 0)
+        if len(own) < (headcount or 0):
+            level = LEVELS.get(priority, len(LEVELS))
+            assert all(seat.get(who, 9) <= level for t, who in suits if t == team)
 
 
 def test_priority_then_date_decide_who_gets_the_shared_person(spark):
-    # Made-up requests and people: everybody wants "Ann".
-    rows = [
-        (1, "low", D1, T0, 1, "Ann", "Build", 1, 5.0),
-        (1, "low", D1, T0, 1, "Bo", "Build", 2, 5.0),
-        (2, "high", None, T0, 1, "Ann", "Build", 1, 5.0),
-        (3, "high", D1, T0 + dt.timedelta(hours=1), 2, "Ann", "Build", 1, 5.0),
-        (3, "high", D1, T0 + dt.timedelta(hours=1), 2, "Cy", "Test", 3, 1.0),
-        (4, None, D1, T0, 1, "Bo", "Build", 1, 5.0),
+    asks = [
+        (1, "low", D1, T0, 1, "build"),
+        (2, "high", None, T0, 1, "build"),
+        (3, "high", D1, T0 + dt.timedelta(hours=1), 2, "build"),
+        (4, None, D1, T0, 1, "build"),
     ]
-    got, out = _plan(spark, rows)
-    # request 3 (high, dated) first, then 2 (high, no date), then 1 (low), then 4 (no priority)
-    assert got == {(3, "Ann"), (3, "Cy"), (1, "Bo")}
-    assert got == _serial(rows)
-    picks = {(r.request_id, r.associate): r.pick for r in out}
-    assert picks[(3, "Ann")] == 1 and picks[(3, "Cy")] == 2
+    lists = [("build", who, "Build", rank, 1.0) for rank, who in enumerate(["Ann", "Bo", "Cy", "Di"], 1)]
+    assert sorted(plan(spark, asks, lists)) == [(1, 1, "Di"), (2, 1, "Cy"), (3, 1, "Ann"), (3, 2, "Bo")]
 
 
 def test_ties_on_rank_go_to_more_free_weeks_then_name(spark):
-    rows = [
-        (1, "normal", D1, T0, 1, "Zed", "Build", 1, 9.0),
-        (1, "normal", D1, T0, 1, "Amy", "Build", 1, 2.0),
-        (2, "normal", D1, T0 + dt.timedelta(minutes=1), 1, "Bea", "Build", 1, 2.0),
-        (2, "normal", D1, T0 + dt.timedelta(minutes=1), 1, "Amy", "Build", 1, 2.0),
-    ]
-    got, _ = _plan(spark, rows)
-    assert got == {(1, "Zed"), (2, "Amy")} == _serial(rows)
-
-
-def test_random_instances_match_serial_service(spark):
-    rng = random.Random(7)
-    people = [f"p{i:02d}" for i in range(25)]
-    for _ in range(4):
-        rows = []
-        for rid in range(1, 16):
-            prio = rng.choice(["high", "normal", "low", None])
-            needed = rng.choice([None, D1, D1 + dt.timedelta(days=3)])
-            at = T0 + dt.timedelta(minutes=rng.randrange(5))
-            head = rng.randint(1, 5)
-            # a popular person appears in most requests, as a hot key would
-            chosen = {"p00"} if rng.random() < 0.8 else set()
-            chosen |= set(rng.sample(people, rng.randint(0, 8)))
-            for p in chosen:
-                rows.append((rid, prio, needed, at, head, p, "W", rng.randint(1, 4), float(rng.randint(0, 3))))
-        got, out = _plan(spark, rows)
-        assert got == _serial(rows)
-        assert len({r.associate for r in out}) == len(out)
+    lists = [("b", "Zed", "Build", 1, 9.0), ("b", "Bea", "Build", 1, 2.0), ("b", "Amy", "Build", 1, 2.0)]
+    assert sorted(plan(spark, [(1, "normal", D1, T0, 2, "b")], lists)) == [(1, 1, "Zed"), (1, 2, "Amy")]
 
 
-TEAM_SCHEMA = "request_id bigint, priority string, needed_by date, requested_at timestamp, headcount int, team string"
-TEAM_CANDIDATE_SCHEMA = "team string, associate string, work_type string, skill_rank int, weeks_until_free double"
-
-
-def _team_frames(spark, asks, lists):
-    teams = (
-        spark.createDataFrame(asks, TEAM_SCHEMA)
-        .withColumn(
-            "turn",
-            asg.serving_order(F.col("priority"), F.col("needed_by"), F.col("requested_at"), F.col("request_id")),
-        )
-        .withColumn("needs", F.array(F.col("team")))
-    )
-    cands = spark.createDataFrame(lists, TEAM_CANDIDATE_SCHEMA).withColumn(
-        "pref", asg.candidate_preference(F.col("skill_rank"), F.col("weeks_until_free"), F.col("associate"))
-    )
-    return teams, cands
-
-
-def _expand(asks, lists):
-    """Per-request candidate rows, for the serial check."""
-    return [
-        (a[0], a[1], a[2], a[3], a[4], c[1], c[2], c[3], c[4]) for a in asks for c in lists if c[0] == a[5]
-    ]
+def test_people_go_where_they_rank_best_and_the_rest_move_on(spark):
+    asks = [(1, "high", D1, T0, 1, "a"), (2, "high", D1, T0, 2, "b")]
+    lists = [("a", "Ann", "A", 1, 1.0), ("b", "Ann", "B", 2, 1.0), ("a", "Bo", "A", 2, 1.0), ("b", "Bo", "B", 3, 1.0)]
+    assert sorted(plan(spark, asks, lists)) == [(1, 1, "Ann"), (2, 1, "Bo")]
 
 
-def test_team_plan_matches_serial_service_on_random_instances(spark):
+def test_requests_for_nobody_get_nobody(spark):
+    asks = [(1, "high", D1, T0, 0, "a"), (2, "high", D1, T0, None, "a"), (3, "low", D1, T0, 5, "a")]
+    assert plan(spark, asks, [("a", "Ann", "A", 1, 1.0)]) == [(3, 1, "Ann")]
+    assert plan(spark, asks[:2], [("a", "Ann", "A", 1, 1.0)]) == []
+
+
+def test_laws_hold_on_random_requests(spark):
     rng = random.Random(11)
     people = [f"p{i:02d}" for i in range(30)]
-    for trial in range(4):
-        n_teams = rng.randint(1, 4)
+    for _ in range(3):
         lists = []
-        for t in range(n_teams):
-            # a few people are wanted by every team, as a hot person would be
-            chosen = set(people[:3]) | set(rng.sample(people, rng.randint(2, 12)))
-            for p in chosen:
-                lists.append((f"t{t}", p, "W", rng.randint(1, 3), float(rng.randint(0, 3))))
-        asks = []
-        for rid in range(1, 14):
-            asks.append(
-                (
-                    rid,
-                    rng.choice(["high", "normal", "low", None]),
-                    rng.choice([None, D1, D1 + dt.timedelta(days=2)]),
-                    T0 + dt.timedelta(minutes=rng.randrange(4)),
-                    rng.randint(1, 4),
-                    f"t{rng.randrange(n_teams)}",
-                )
-            )
-        teams, cands = _team_frames(spark, asks, lists)
-        out = asg.team_assignment_plan(teams, cands, spread=4).collect()
-        assert {(r.request_id, r.associate) for r in out} == _serial(_expand(asks, lists)), trial
-        assert len({r.associate for r in out}) == len(out)
-
-
-def test_team_plan_falls_back_exactly_when_rounds_run_out(spark):
-    asks = [
-        (1, "high", D1, T0, 1, "a"),
-        (2, "normal", D1, T0, 1, "b"),
-        (3, "low", D1, T0, 2, "a"),
-    ]
-    lists = [("a", "Ann", "W", 1, 1.0), ("a", "Bo", "W", 2, 1.0), ("b", "Ann", "W", 1, 1.0), ("b", "Bo", "W", 1, 0.0)]
-    teams, cands = _team_frames(spark, asks, lists)
-    want = _serial(_expand(asks, lists))
-    for rounds in (1, 50):
-        out = asg.team_assignment_plan(teams, cands, spread=2, max_rounds=rounds).collect()
-        assert {(r.request_id, r.associate) for r in out} == want
+        for team in "abcd":
+            # a few people are wanted by every team
+            for who in sorted(set(people[:3]) | set(rng.sample(people, rng.randint(2, 12)))):
+                lists.append((team, who, "W", rng.randint(1, 3), float(rng.randint(0, 3))))
+        asks = [
+            (rid, rng.choice(["high", "normal", "low", None]), rng.choice([None, D1]), T0, rng.randint(0, 4), rng.choice("abcd"))
+            for rid in range(1, 14)
+        ]
+        check_laws(plan(spark, asks, lists), asks, lists)
 
 
 def test_plan_over_tables_keeps_every_law(spark, data_root):
     tables = f"{data_root}/sf0.01"
-    m = jobs.model(spark, tables, stored=False)
-    reqs = jobs.requests(spark, tables)
-    cands = asg.request_candidates(reqs, m.task_summary, m.skills, m.forecast)
-    rows = [
-        (r.request_id, r.priority, r.needed_by, r.turn.requested_at, r.headcount, r.associate,
-         r.work_type, r.skill_rank, r.weeks_until_free)
-        for r in cands.collect()
-    ]
-    plan = asg.assignment_plan(cands).collect()
-    assert {(r.request_id, r.associate) for r in plan} == _serial(rows)
-    teams = asg.request_teams(reqs, m.task_summary)
-    by_team = asg.team_assignment_plan(teams, asg.team_candidates(teams, m.skills, m.forecast)).collect()
-    assert sorted(tuple(r) for r in by_team) == sorted(tuple(r) for r in plan)
-    people = [r.associate for r in plan]
-    assert len(people) == len(set(people))
-    per_request = {}
-    for r in plan:
-        per_request[r.request_id] = per_request.get(r.request_id, 0) + 1
-        assert r.weeks_until_free >= 0
-    heads = {r.request_id: r.headcount for r in plan}
-    assert all(per_request[k] <= heads[k] for k in per_request)
-    cover = asg.assignment_coverage(reqs, asg.assignment_plan(cands)).collect()
-    assert sum(c.assigned for c in cover) == len(plan)
+    m = jobs.model(spark, tables)
+    requests = jobs.requests(spark, tables)
+    teams = asg.request_teams(requests, m.task_summary)
+    people = asg.team_candidates(teams, m.skills, m.forecast)
+    planned = asg.assignment_plan(teams, people)
+    asks = [(r.request_id, r.priority, None, None, r.headcount, r.team) for r in teams.collect()]
+    check_laws([(r.request_id, r.pick, r.associate) for r in planned.collect()], asks, [tuple(r) for r in people.select("team", "associate").collect()])
+    cover = asg.assignment_coverage(requests, planned).collect()
+    assert sum(c.assigned for c in cover) == planned.count() > 0
     assert all(c.missing >= 0 for c in cover)

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from staffgauge.operators import availability, forecasting, hierarchy, matching, profiles, roster, summaries
+from staffgauge.operators import availability, forecasting, hierarchy, matching, profiles, roster, similarity, summaries
 from staffgauge.plans import StaffingModel
 from staffgauge.sources.ingest import ingest_time_entries
 from staffgauge.sources.schemas import TIME_ENTRIES, SchemaMismatch
@@ -83,11 +83,21 @@ def test_a_long_chain_of_managers_is_followed_to_its_end(spark):
 
 def test_a_huge_entry_on_a_new_work_type_goes_to_review(spark):
     day = dt.date(2018, 5, 1)
-    rows = [(f"P{i}", day, "T", "Build", Decimal(8)) for i in range(9)] + [("New", day, "T", "Build", Decimal(240))]
+    rows = [(i, f"P{i}", day, "T", "Build", Decimal(8)) for i in range(9)] + [(77, "New", day, "T", "Build", Decimal(240))]
     clean = spark.createDataFrame(
-        rows, "associate string, task_date date, task string, work_type string, hours decimal(12,2)"
+        rows, "entry_id long, associate string, task_date date, task string, work_type string, hours decimal(12,2)"
     )
-    assert [r.associate for r in profiles.unusual_entries(clean).where("review").collect()] == ["New"]
+    assert [r.entry_id for r in profiles.unusual_entries(clean).where("review").collect()] == [77]
+
+
+def test_people_with_equal_mixes_get_five_others_each(spark):
+    rows = [(f"P{i:03d}", "Build", Decimal(8)) for i in range(300)]
+    clean = spark.createDataFrame(rows, "associate string, work_type string, hours decimal(12,2)")
+    for blocks in (1, 3):
+        got = similarity.similar_associates(clean, blocks=blocks).where("associate = 'P002'").orderBy("rank").collect()
+        assert [r.other for r in got] == ["P000", "P001", "P003", "P004", "P005"]
+    block = clean.select(F.lit(0).alias("side"), "*").union(clean.select(F.lit(1), "*")).toPandas()
+    assert len(similarity._top_candidates(5)(block)) == 5 * 300
 
 
 def test_an_export_file_without_a_column_fails_the_load(spark, scratch):
