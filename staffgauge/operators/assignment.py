@@ -21,9 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffgauge.config import DEFAULT
-from staffgauge.functions.joins import bounded_broadcast
 from staffgauge.functions.labels import label_key
-from staffgauge.operators.requests import with_duplicate_of
+from staffgauge.operators.requests import pattern_tasks, with_duplicate_of
 
 # Priorities in serving order; any other value, or none, is served last.
 PRIORITY_ORDER = ("high", "normal", "low")
@@ -80,13 +79,8 @@ def request_teams(
     skip = [t.lower().rstrip(" ") for t in skip_types]
     if skip:
         tasks = tasks.where(~label_key("work_type").isin(skip))
-    names = bounded_broadcast(tasks.select("task").distinct())
-    matched = (
-        originals.select("task_pattern").distinct()
-        .join(names, F.ilike(F.col("task"), F.col("task_pattern")), "inner")
-    )
     needs = (
-        matched.join(tasks, "task")
+        pattern_tasks(originals, tasks).join(tasks, "task")
         .groupBy("task_pattern")
         .agg(F.array_sort(F.collect_set("work_type")).alias("needs"))
         .withColumn("team", F.to_json("needs"))

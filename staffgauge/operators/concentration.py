@@ -161,6 +161,42 @@ def worktype_composite_hhi(summary: DataFrame, share_mode: str = DEFAULT.share_m
     )
 
 
+def key_person_dependency(trimmed: DataFrame) -> DataFrame:
+    """How far each task depends on single people, from its trimmed entries.
+
+    ``people_hhi`` is the sum of squared percentage shares of the task's hours, 10000 if
+    one person did everything.  The person with most hours is named, the smallest name
+    on a tie, and so are the work types that only one person logged.
+    """
+    rows = trimmed.where(F.col("task").isNotNull())
+    by_type = rows.groupBy("task", "work_type", "associate").agg(F.sum("hours").alias("hours")).persist()
+    own = by_type.groupBy("task", "associate").agg(F.sum("hours").cast(DecimalType(22, 2)).alias("hours"))
+    totals = own.groupBy("task").agg(F.sum("hours").cast(DecimalType(22, 2)).alias("total"))
+    most = F.min(F.struct((-F.col("hours")).alias("less"), "associate", "share"))
+    people = (
+        own.join(bounded_broadcast(totals), "task")
+        .withColumn("share", F.round(F.col("hours") / F.col("total"), 5) * 100)
+        .groupBy("task")
+        .agg(
+            F.count("*").alias("people"),
+            most.alias("top"),
+            F.sum(share_square(F.col("hours"), F.col("total"))).cast("double").alias("people_hhi"),
+        )
+    )
+    sole = (
+        by_type.groupBy("task", "work_type").agg(F.count("*").alias("people"))
+        .groupBy("task").agg(F.array_sort(F.collect_list(F.when(F.col("people") == 1, F.col("work_type")))).alias("sole_work_types"))
+    )
+    return people.join(sole, "task").select(
+        "task",
+        "people",
+        F.col("top.associate").alias("top_associate"),
+        F.col("top.share").cast("double").alias("top_share_pct"),
+        "people_hhi",
+        "sole_work_types",
+    )
+
+
 # -- reference SQL (DuckDB, default parameters) -----------------------------------
 # Shares are carried as whole units of 1e-5 of the fraction, squares and HHI
 # terms as whole millionths.
@@ -251,3 +287,22 @@ TASK_COMPOSITE_HHI_SQL = with_ctes(SCORE_CTES, "SELECT * EXCLUDE (composite_cent
 WORKTYPE_COMPOSITE_HHI_SQL = with_ctes(
     SCORE_CTES, "SELECT * EXCLUDE (composite_cents) FROM worktype_composite"
 )
+
+KEY_PERSON_DEPENDENCY_SQL = with_ctes(
+    SUMMARY_CTES
+    + [
+        """own AS (
+    SELECT task, associate, sum(hours) AS hours, sum(sum(hours)) OVER (PARTITION BY task) AS total
+    FROM trim_task WHERE task IS NOT NULL GROUP BY task, associate)""",
+        f"""shares AS (
+    SELECT *, CAST({round_div(cents('hours') + ' * 100000', cents('total'))} AS BIGINT) AS share FROM own)""",
+        """sole AS (
+    SELECT task, work_type FROM trim_task GROUP BY ALL HAVING count(DISTINCT associate) = 1)""",
+    ],
+    """SELECT task, count(*) AS people, first(associate ORDER BY hours DESC, associate) AS top_associate,
+       first(share ORDER BY hours DESC, associate) / 1000 AS top_share_pct,
+       sum(share * share) / 1000000 AS people_hhi,
+       coalesce(any_value(s.work_types), []) AS sole_work_types
+FROM shares LEFT JOIN (SELECT task, list(work_type ORDER BY work_type) AS work_types FROM sole GROUP BY task) s USING (task)
+GROUP BY task""",
+)

@@ -85,7 +85,7 @@ def qualified_with_task_experience(
 ) -> DataFrame:
     """Qualified people who also have a task matching ``pattern`` among their top tasks."""
     experienced = task_ranks.where(
-        (F.col("task_rank") <= top_n) & F.col("task").isNotNull() & F.col("task").ilike(pattern)
+        (F.col("task_rank") <= top_n) & F.col("task").isNotNull() & matches_pattern(F.col("task"), pattern)
     ).select("associate")
     return qualified.join(experienced, "associate", "left_semi").select(*QUALIFIED_COLUMNS)
 

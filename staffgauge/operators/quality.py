@@ -127,6 +127,24 @@ def unmapped_projects(raw: DataFrame, lookup: DataFrame, marker: str = DEFAULT.m
     )
 
 
+def project_mapping_suggestions(unmapped: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The lookup entry nearest in spelling to each project that the lookup lacks.
+
+    ``distance`` counts the characters to insert, delete or replace, ignoring case and
+    spaces around; the smallest entry wins a tie.  Each project meets each entry of the
+    lookup, which does not grow with the entries.  An empty lookup suggests nothing.
+    """
+    known = bounded_broadcast(lookup.select("task_type").where(F.col("task_type").isNotNull()).distinct())
+    apart = F.levenshtein(F.lower(F.trim("project")), F.lower(F.trim("task_type")))
+    nearest = F.min(F.when(F.col("task_type").isNotNull(), F.struct(apart.alias("distance"), "task_type")))
+    return (
+        unmapped.join(known, F.lit(True), "left")
+        .groupBy("project", "rows", "hours")
+        .agg(nearest.alias("near"))
+        .select("project", "rows", "hours", F.col("near.task_type").alias("suggestion"), "near.distance")
+    )
+
+
 def label_variants(raw: DataFrame, marker: str = DEFAULT.marker) -> DataFrame:
     """Labels spelled several ways that differ only in case or trailing spaces.
 

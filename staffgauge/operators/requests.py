@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staffgauge.functions.joins import bounded_broadcast
 from staffgauge.functions.sqltext import with_ctes
+from staffgauge.operators.matching import matches_pattern
 from staffgauge.operators.summaries import SUMMARY_CTES
 
 REQUEST_KEYS = ("task_pattern", "needed_by", "requester_id", "priority")
@@ -21,7 +22,7 @@ def pattern_tasks(patterns: DataFrame, summary: DataFrame) -> DataFrame:
     """
     tasks = bounded_broadcast(summary.where(F.col("task").isNotNull()).select("task").distinct())
     return patterns.select("task_pattern").distinct().join(
-        tasks, F.ilike(F.col("task"), F.col("task_pattern")), "inner"
+        tasks, matches_pattern(F.col("task"), F.col("task_pattern")), "inner"
     )
 
 

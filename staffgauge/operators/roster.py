@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from staffgauge.config import DEFAULT
 from staffgauge.functions.sqltext import as_double, cents, round_div, with_ctes
 from staffgauge.operators.availability import FORECAST_CTES
 from staffgauge.operators.hierarchy import ancestor_closure, manager_links
@@ -159,6 +160,41 @@ def leavers(roster: DataFrame, as_of: dt.date) -> DataFrame:
     return roster.where(F.col("leave_date") <= F.lit(as_of)).select(name_key("name").alias("_nk")).distinct()
 
 
+def leaver_handover(
+    skills: DataFrame, forecast: DataFrame, roster: DataFrame, as_of: dt.date, top_n: int = DEFAULT.top_n
+) -> DataFrame:
+    """Who can take over each main skill of the people who leave after ``as_of``.
+
+    Successors are not leaving themselves and have a forecast.  Of those with the skill
+    among their best ``top_n``, the ones who rank it highest and then have most free weeks
+    are named, all of them on a tie.  They depend on the skill alone, so they are found once.
+    """
+    leaving = roster_by_key(roster, "leave_date").where(F.col("leave_date").isNotNull())
+    top = skills.where(F.col("skill_rank") <= top_n).withColumn("_nk", name_key("associate"))
+    free = forecast.where(F.col("weeks_until_free").isNotNull()).select("associate", "weeks_until_free")
+    able = top.join(leaving, "_nk", "left_anti").join(free, "associate").select(
+        "work_type", "associate", F.struct(-F.col("skill_rank"), "weeks_until_free").alias("fit")
+    )
+    best = able.groupBy("work_type").agg(F.max("fit").alias("fit"))
+    successors = (
+        able.join(best, ["work_type", "fit"], "left_semi")
+        .groupBy("work_type")
+        .agg(F.array_sort(F.collect_set("associate")).alias("successors"), F.max("fit.weeks_until_free").alias("weeks"))
+    )
+    return (
+        top.join(leaving.where(F.col("leave_date") > F.lit(as_of)), "_nk")
+        .join(successors, "work_type", "left")
+        .select(
+            "associate",
+            "leave_date",
+            "work_type",
+            "hours",
+            F.coalesce("successors", F.array().cast("array<string>")).alias("successors"),
+            F.col("weeks").alias("weeks_until_free"),
+        )
+    )
+
+
 # -- reference SQL (DuckDB, default parameters) -----------------------------------
 ROSTER_RECONCILIATION_SQL = """
 WITH r AS (SELECT lower(trim(name)) AS k, arg_min(name, associate_id) AS name,

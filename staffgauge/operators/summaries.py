@@ -153,6 +153,30 @@ def worktype_catalog(clean: DataFrame) -> DataFrame:
     return clean.select("work_type").distinct().orderBy("work_type")
 
 
+def trimmed_hours_audit(clean: DataFrame, p: float = DEFAULT.p) -> DataFrame:
+    """Entries and hours of each work type: all, left by the trim per task, and by that per work type.
+
+    Explains why totals of the two summaries differ.  Work types that a trim removes
+    altogether show zeros.
+    """
+    cutoffs = hours_cutoff(clean, "work_type", p)
+
+    def totals(rows: DataFrame, suffix: str = "") -> DataFrame:
+        return rows.groupBy("work_type").agg(
+            F.count("*").alias(f"entries{suffix}"), F.sum("hours").alias(f"hours{suffix}")
+        )
+
+    audit = totals(clean).join(cutoffs.withColumnRenamed("group_value", "work_type"), "work_type", "left")
+    audit = audit.join(totals(trim_outliers(clean, hours_cutoff(clean, "task", p)), "_by_task"), "work_type", "left")
+    audit = audit.join(totals(trim_outliers(clean, cutoffs, "work_type"), "_by_worktype"), "work_type", "left")
+    counted = [
+        F.coalesce(name, F.lit(0)).cast(kind).alias(name)
+        for suffix in ("", "_by_task", "_by_worktype")
+        for name, kind in ((f"entries{suffix}", "long"), (f"hours{suffix}", "decimal(22,2)"))
+    ]
+    return audit.select("work_type", "cutoff", *counted)
+
+
 # -- reference SQL (DuckDB, default parameters) -----------------------------------
 def _cutoff_ctes(by: str) -> list[str]:
     return [
@@ -230,3 +254,13 @@ WORKTYPE_SUMMARY_SQL = with_ctes(
     "SELECT work_type, associates, hours, hours_per_associate, worktype_rank FROM worktype_summary",
 )
 WORKTYPE_CATALOG_SQL = with_ctes(CLEAN_CTES, "SELECT DISTINCT work_type FROM clean ORDER BY work_type")
+TRIMMED_HOURS_AUDIT_SQL = with_ctes(
+    SUMMARY_CTES,
+    """SELECT c.work_type, any_value(k.cutoff) AS cutoff, count(*) AS entries, coalesce(sum(c.hours), 0) AS hours,
+       (SELECT count(*) FROM trim_task t WHERE t.work_type = c.work_type) AS entries_by_task,
+       (SELECT coalesce(sum(hours), 0) FROM trim_task t WHERE t.work_type = c.work_type) AS hours_by_task,
+       (SELECT count(*) FROM trim_work_type t WHERE t.work_type = c.work_type) AS entries_by_worktype,
+       (SELECT coalesce(sum(hours), 0) FROM trim_work_type t WHERE t.work_type = c.work_type) AS hours_by_worktype
+FROM clean c JOIN cutoff_work_type k ON c.work_type = k.group_value
+GROUP BY c.work_type""",
+)

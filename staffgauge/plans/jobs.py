@@ -18,6 +18,7 @@ from staffgauge.config import DEFAULT, Config
 from staffgauge.operators import assignment as asg
 from staffgauge.operators import availability as av
 from staffgauge.operators import concentration as cc
+from staffgauge.operators import bookings as bk
 from staffgauge.operators import graph as gr
 from staffgauge.operators import quality as ql
 from staffgauge.operators import reports as rp
@@ -365,6 +366,25 @@ def run_task_hhi_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hhi.select("task.quarter_start", "task.task", "hhi", "hhi_band")
 
 
+def run_key_person_dependency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = model(spark, tables_dir)
+    return cc.key_person_dependency(sm.trim_outliers(m.clean, sm.hours_cutoff(m.clean, "task", m.cfg.p)))
+
+
+def run_trimmed_hours_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sm.trimmed_hours_audit(model(spark, tables_dir).clean)
+
+
+def run_leaver_handover(spark: SparkSession, tables_dir: str, as_of=DEFAULT.end) -> DataFrame:
+    m = model(spark, tables_dir)
+    return rs.leaver_handover(m.skills, m.forecast, roster(spark, tables_dir), as_of, m.cfg.top_n)
+
+
+def run_project_mapping_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    known = lookup(spark, tables_dir)
+    return ql.project_mapping_suggestions(ql.unmapped_projects(entries(spark, tables_dir), known), known)
+
+
 def run_collaboration_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     stage_root(spark)
     return gr.collaboration_groups(model(spark, tables_dir).clean)
@@ -390,6 +410,43 @@ def run_request_assignment_plan(spark: SparkSession, tables_dir: str) -> DataFra
     return asg.assignment_plan(teams, asg.team_candidates(teams, m.skills, m.forecast, c.top_n))
 
 
+# -- bookings ---------------------------------------------------------------------------
+def bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "bookings")
+
+
+def run_booked_vs_worked(
+    spark: SparkSession, tables_dir: str, start=dt.date(2018, 7, 1), end=dt.date(2018, 12, 28)
+) -> DataFrame:
+    clean = model(spark, tables_dir, DEFAULT.with_period(start, end)).clean
+    people, asks = roster(spark, tables_dir), requests(spark, tables_dir)
+    return bk.booked_vs_worked(bookings(spark, tables_dir), people, asks, clean, start, end)
+
+
+def run_booking_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bk.booking_conflicts(bookings(spark, tables_dir), roster(spark, tables_dir))
+
+
+def run_weekly_capacity_plan(
+    spark: SparkSession, tables_dir: str, first_week=dt.date(2018, 7, 2), weeks: int = 26
+) -> DataFrame:
+    return bk.weekly_capacity_plan(bookings(spark, tables_dir), roster(spark, tables_dir), first_week, weeks)
+
+
+def run_staffing_outcome_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People booked on each request, and how many of them the model would have chosen."""
+    stage_root(spark)
+    m, asks = model(spark, tables_dir), requests(spark, tables_dir)
+    teams = asg.request_teams(asks, m.task_summary, m.cfg.skip_types)
+    planned = asg.assignment_plan(teams, asg.team_candidates(teams, m.skills, m.forecast, m.cfg.top_n))
+    needed = rq.pattern_tasks(asks, m.task_summary).join(m.task_summary, "task").select("task_pattern", "work_type")
+    needed = needed.join(m.worktype_summary, "work_type", "left_semi").distinct()
+    skills = m.skills.where(F.col("skill_rank") <= m.cfg.top_n)
+    return bk.staffing_outcome_review(
+        asks, bookings(spark, tables_dir), roster(spark, tables_dir), needed, skills, m.recommend_many(asks), planned
+    )
+
+
 # -- loading and streams ----------------------------------------------------------------
 def run_ingest_time_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     from staffgauge.sources.ingest import ingest_time_entries

@@ -22,6 +22,7 @@ from staffgauge.operators import expertise as ex
 from staffgauge.operators import matching as mt
 from staffgauge.operators import prepare as pr
 from staffgauge.operators import summaries as sm
+from staffgauge.operators.requests import pattern_tasks
 from staffgauge.sources.stages import StageStore
 
 
@@ -170,10 +171,7 @@ class StaffingModel:
         per-work-type recommendations of the work types its tasks need.
         """
         tasks = self.task_summary.select("task", "work_type").where(F.col("task").isNotNull())
-        task_names = bounded_broadcast(tasks.select("task").distinct())
-        patterns = requests.select("task_pattern").distinct()
-        matched = patterns.join(task_names, F.ilike(F.col("task"), F.col("task_pattern")), "inner")
-        needed = matched.join(tasks, "task", "inner").select("task_pattern", "work_type").distinct()
+        needed = pattern_tasks(requests, tasks).join(tasks, "task", "inner").select("task_pattern", "work_type").distinct()
         per_request = requests.select("request_id", "task_pattern").join(needed, "task_pattern", "inner")
         return per_request.join(self.recommendations_by_work_type, "work_type", "inner").select(
             "request_id", "work_type", "associate", "skill_rank", "weeks_until_free", "status"

@@ -59,11 +59,24 @@ STAFFING_REQUESTS = StructType(
     ]
 )
 
+BOOKINGS = StructType(
+    [
+        StructField("booking_id", LongType()),
+        StructField("request_id", LongType()),
+        StructField("associate_id", LongType()),
+        StructField("start_date", DateType()),
+        StructField("end_date", DateType()),
+        StructField("weekly_hours", DecimalType(4, 1)),
+        StructField("status", StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, StructType] = {
     "time_entries": TIME_ENTRIES,
     "project_tasks": PROJECT_TASKS,
     "associates": ASSOCIATES,
     "staffing_requests": STAFFING_REQUESTS,
+    "bookings": BOOKINGS,
 }
 
 

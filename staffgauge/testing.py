@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame
 
-TABLES = ("time_entries", "project_tasks", "associates", "staffing_requests")
+TABLES = ("time_entries", "project_tasks", "associates", "staffing_requests", "bookings")
 
 
 def _norm(v, places: int = 6):

@@ -6,6 +6,7 @@ import pytest
 
 from staffgauge.operators import (
     availability,
+    bookings,
     concentration,
     expertise,
     matching,
@@ -26,6 +27,10 @@ CASES = [
     (jobs.run_associate_last_entry, prepare.ASSOCIATE_LAST_ENTRY_SQL),
     (jobs.run_clean_entries, prepare.CLEAN_ENTRIES_SQL),
     (jobs.run_materialize_clean_entries, prepare.CLEAN_ENTRIES_SQL),
+    (jobs.run_booked_vs_worked, bookings.BOOKED_VS_WORKED_SQL),
+    (jobs.run_weekly_capacity_plan, bookings.WEEKLY_CAPACITY_PLAN_SQL),
+    (jobs.run_key_person_dependency, concentration.KEY_PERSON_DEPENDENCY_SQL),
+    (jobs.run_trimmed_hours_audit, summaries.TRIMMED_HOURS_AUDIT_SQL),
     (jobs.run_hours_cutoff, summaries.HOURS_CUTOFF_SQL),
     (jobs.run_trim_outliers, summaries.TRIM_OUTLIERS_SQL),
     (jobs.run_trimmed_outlier_entries, summaries.TRIMMED_OUTLIER_ENTRIES_SQL),
