@@ -3,10 +3,8 @@
 from staffgauge.functions.labels import label_key, strip_marker, canonical_map
 from staffgauge.functions.numeric import (
     dec,
-    exact_round,
     ratio_round,
     share_square,
-    to_double,
 )
 from staffgauge.functions.joins import bounded_broadcast
 
@@ -15,9 +13,7 @@ __all__ = [
     "strip_marker",
     "canonical_map",
     "dec",
-    "exact_round",
     "ratio_round",
     "share_square",
-    "to_double",
     "bounded_broadcast",
 ]

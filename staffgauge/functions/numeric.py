@@ -19,11 +19,6 @@ def dec(c: Column | str, scale: int, precision: int = 22) -> Column:
     return col.cast(DecimalType(precision, scale))
 
 
-def exact_round(c: Column, places: int) -> Column:
-    """Round half away from zero (decimal HALF_UP)."""
-    return F.round(c, places)
-
-
 def ratio_round(num: Column, den: Column, places: int, safe: bool = False) -> Column:
     """``round(num / den, places)`` computed on decimals.
 
@@ -49,7 +44,3 @@ def share_square(num: Column, den: Column, integer: bool = False) -> Column:
     else:
         pct = (ratio_round(num, den, 5) * 100).cast(DecimalType(12, 3))
     return (pct * pct).cast(DecimalType(25, 6))
-
-
-def to_double(c: Column) -> Column:
-    return c.cast("double")

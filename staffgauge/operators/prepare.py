@@ -103,41 +103,6 @@ def associate_last_entry(period: DataFrame, lookback_months: int = DEFAULT.lookb
     )
 
 
-def clean_entries(
-    period: DataFrame,
-    lookup: DataFrame,
-    last_entry: DataFrame,
-    leave_types: Sequence[str] = DEFAULT.leave_types,
-    leave_label: str = DEFAULT.leave_label,
-    excluded_types: Sequence[str] = DEFAULT.excluded_types,
-) -> DataFrame:
-    """Map entries to tasks, drop non-work, merge leave labels, attach the recent window.
-
-    ``period`` holds canonical in-period entries and ``lookup`` the canonical
-    lookup.  An entry pairs with every lookup row whose ``task_type`` has the same
-    label key, so repeated lookup rows multiply entries and unmapped projects
-    drop.  Null associates and null or excluded work types drop; hours are kept
-    as they are, including null, zero and negative values.
-
-    The lookup is a dimension of fixed size; it is broadcast after its row count
-    is checked.  The per-person window joins by associate.
-    """
-    excluded = [t.lower().rstrip(" ") for t in excluded_types]
-    leave = [t.lower().rstrip(" ") for t in leave_types]
-    lk = bounded_broadcast(lookup.select(label_key("task_type").alias("_tt_key"), F.col("task")))
-    wt_key = label_key("work_type")
-    entries = (
-        period.where(F.col("associate").isNotNull() & F.col("work_type").isNotNull())
-        .where(~wt_key.isin(excluded))
-        .withColumn(
-            "work_type",
-            F.when(wt_key.isin(leave), F.lit(leave_label)).otherwise(F.col("work_type")),
-        )
-    )
-    mapped = entries.join(lk, label_key(entries["task_type"]) == F.col("_tt_key"), "inner")
-    return mapped.join(last_entry, "associate", "inner").select(*CLEAN_COLUMNS)
-
-
 def people_windows(period: DataFrame, lookback_months: int = DEFAULT.lookback_months) -> DataFrame:
     """Per associate label key: canonical spelling, last in-period entry and start of the recent window.
 
@@ -159,7 +124,11 @@ def clean_entries_from_period(
     cfg: Config = DEFAULT,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Clean entries straight from in-period rows, equal to ``clean_entries`` after ``canonical_labels``.
+    """Map entries to tasks, drop non-work, merge leave labels, attach the recent window.
+
+    An entry pairs with every lookup row of the same project, so repeated lookup rows
+    multiply entries and unmapped projects drop.  Null associates and null or excluded
+    work types drop; hours are kept as they are, including null, zero and negative values.
 
     Fuses label canonicalisation and the recent window into one join per
     dimension: each entry joins its person's row (canonical name and window)
@@ -194,26 +163,6 @@ def clean_entries_from_period(
     )
 
 
-def prepare_clean(
-    raw: DataFrame,
-    lookup: DataFrame,
-    cfg: Config = DEFAULT,
-    date_format: str | None = None,
-) -> DataFrame:
-    """Raw entries and lookup to clean entries, the whole preparation chain."""
-    period = canonical_labels(
-        entries_in_period(raw, cfg.start, cfg.end, cfg.marker, date_format)
-    )
-    return clean_entries(
-        period,
-        canonical_lookup(lookup),
-        associate_last_entry(period, cfg.lookback_months),
-        cfg.leave_types,
-        cfg.leave_label,
-        cfg.excluded_types,
-    )
-
-
 # -- reference SQL (DuckDB, default parameters) -----------------------------------
 # Tables are views named after the inputs.  These fragments state what each
 # preparation stage returns; later stages build on them.

@@ -485,7 +485,6 @@ def _stream_job(name: str):
 
 run_stream_task_worktype_hours = _stream_job("stream_task_worktype_hours")
 run_stream_weekly_hours_late_rows = _stream_job("stream_weekly_hours_late_rows")
-run_stream_weekly_hours_drop_late = _stream_job("stream_weekly_hours_drop_late")
 run_stream_distinct_versions = _stream_job("stream_distinct_versions")
 run_stream_current_entries = _stream_job("stream_current_entries")
 run_stream_last_entry_per_associate = _stream_job("stream_last_entry_per_associate")

@@ -124,8 +124,3 @@ def materialize_stage(
     spark = df.sparkSession
     parent, _, name = path.rstrip("/").rpartition("/")
     return StageStore(spark, parent).write(df, name, keys=keys)
-
-
-def read_stage(spark: SparkSession, path: str) -> DataFrame:
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return StageStore(spark, parent).read(name)

@@ -45,7 +45,3 @@ def read_table(
     location = path or table_path(tables_dir, name)
     check_schema(spark.read.parquet(location).schema, declared, location)
     return spark.read.schema(declared).parquet(location)
-
-
-def load_inputs(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, tables_dir, n) for n in names]

@@ -114,3 +114,19 @@ def test_upsert_is_independent_of_batch_order(spark, scratch):
     upsert_entries(backward, batches[0], 99)
     assert rows_of(forward.read()) == rows_of(backward.read())
     assert rows_of(merge_current(forward.read(), batches[1])) == rows_of(forward.read())
+
+
+def test_weeks_past_the_allowance_stay_as_they_were(spark, scratch):
+    drops = [
+        [entry(1, "Ann", dt.date(2018, 6, 4), 8, 1)],
+        [entry(2, "Ann", dt.date(2018, 7, 2), 8, 2)],
+        [entry(3, "Ann", dt.date(2018, 6, 5), 5, 3), entry(4, "Ann", dt.date(2018, 6, 26), 4, 4)],
+    ]
+    for i, rows in enumerate(drops):
+        write_drop(spark, f"{scratch}/landing", i, rows)
+        for job in (sj.stream_weekly_hours_drop_late, sj.stream_weekly_hours_late_rows):
+            folders = sj.StreamFolders(f"{scratch}/{job.__name__}/checkpoint", f"{scratch}/{job.__name__}/sink")
+            hours = {str(r.week_start): int(r.hours) for r in job(spark, f"{scratch}/landing/*", folders).collect()}
+            if i == 2:
+                late = 5 if job is sj.stream_weekly_hours_late_rows else 0
+                assert hours == {"2018-06-04": 8 + late, "2018-06-25": 4, "2018-07-02": 8}
