@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffgauge.functions.joins import bounded_broadcast
+from staffgauge.functions.labels import label_key
 from staffgauge.functions.sqltext import with_ctes
 from staffgauge.operators.matching import matches_pattern
 from staffgauge.operators.summaries import SUMMARY_CTES
@@ -105,3 +106,21 @@ FROM (SELECT m.request_id, unnest(m.tasks) AS task FROM matches m WHERE m.duplic
 JOIN staffing_requests r ON r.request_id = x.request_id
 GROUP BY task""",
 )
+
+
+def recommendation_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """People added, dropped or kept per request and work type between two runs.
+
+    Labels that differ only in case or trailing spaces are the same; the newer spelling is
+    shown.  ``weeks_before`` and ``weeks_now`` are the weeks until the person is free.
+    """
+    new = F.col("new")
+    both = before.withColumn("new", F.lit(False)).unionByName(now.withColumn("new", F.lit(True)))
+    found = both.groupBy("request_id", label_key("work_type").alias("_w"), label_key("associate").alias("_a")).agg(
+        F.max_by("work_type", "new").alias("work_type"),
+        F.max_by("associate", "new").alias("associate"),
+        F.when(F.bool_and("new"), "added").when(~F.bool_or("new"), "dropped").otherwise("kept").alias("change"),
+        F.max(F.when(~new, F.col("weeks_until_free"))).cast("double").alias("weeks_before"),
+        F.max(F.when(new, F.col("weeks_until_free"))).cast("double").alias("weeks_now"),
+    )
+    return found.drop("_w", "_a")

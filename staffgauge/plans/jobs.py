@@ -29,7 +29,7 @@ from staffgauge.operators import matching as mt
 from staffgauge.operators import prepare as pr
 from staffgauge.operators import summaries as sm
 from staffgauge.plans.model import StaffingModel
-from staffgauge.sources.stages import StageStore, materialize_stage, stage_root
+from staffgauge.sources.stages import RunStore, StageStore, materialize_stage, stage_root
 from staffgauge.sources.tables import read_table
 
 # Task pattern used when a job is run without one.
@@ -235,6 +235,37 @@ def run_staff_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stored_recommendations(
+    entries: DataFrame, lookup: DataFrame, requests: DataFrame, cfg: Config = DEFAULT, root: str | None = None
+) -> DataFrame:
+    """Recommendations for ``requests``; profiles come from an earlier run if its inputs were the same."""
+    spark = entries.sparkSession
+    used = entries.select("associate", "task_date", "project", "work_type", "hours")
+    m = StaffingModel(used, lookup, cfg, RunStore(spark, [used, lookup], repr(cfg), root))
+    return m.recommend_many(requests)
+
+
+def run_recommendation_changes(
+    spark: SparkSession, tables_dir: str, as_of: str = "2018-06-01 00:00:00+00:00", root: str | None = None
+) -> DataFrame:
+    """How recommendations changed since a run with the entries logged before ``as_of``.
+
+    The stored recommendations of that run are replaced by those of the new one.
+    """
+    logged, requests = entries(spark, tables_dir), read_table(spark, tables_dir, "staffing_requests")
+    earlier = logged.where(F.col("logged_at") < F.lit(as_of).cast("timestamp"))
+    published = StageStore(spark, root)
+    before, now = (
+        published.write(
+            stored_recommendations(rows, lookup(spark, tables_dir), requests, root=root),
+            "recommendations",
+            keys=("request_id", "work_type", "associate"),
+        )
+        for rows in (earlier, logged)
+    )
+    return rq.recommendation_changes(before, now)
+
+
 # -- data quality and roster -----------------------------------------------------------
 def roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "associates")

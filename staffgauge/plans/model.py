@@ -8,8 +8,8 @@ small and a lost executor only recomputes from the nearest stored stage.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,19 @@ from staffgauge.operators.requests import pattern_tasks
 from staffgauge.sources.stages import StageStore
 
 
+def stage(name: str, *keys: str) -> Callable[[Callable[[StaffingModel], DataFrame]], cached_property]:
+    """A result that a model builds once and keeps, or reads where its store has it already."""
+
+    def property_of(build: Callable[[StaffingModel], DataFrame]) -> cached_property:
+        @wraps(build)
+        def kept(self: StaffingModel) -> DataFrame:
+            return self._keep(build, name, keys)
+
+        return cached_property(kept)
+
+    return property_of
+
+
 class StaffingModel:
     """Profiles of work and people from raw timesheets, and recommendations from them.
 
@@ -53,10 +66,13 @@ class StaffingModel:
         self._persisted: list[DataFrame] = []
 
     # -- storage -------------------------------------------------------------
-    def _keep(self, df: DataFrame, name: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    def _keep(
+        self, build: Callable[[StaffingModel], DataFrame], name: str, keys: tuple[str, ...]
+    ) -> DataFrame:
         if self.store is not None:
-            return self.store.write(df, name, keys=keys)
-        kept = df.persist()
+            stored = self.store.reusable(name)
+            return self.store.write(build(self), name, keys=keys) if stored is None else stored
+        kept = build(self).persist()
         self._persisted.append(kept)
         return kept
 
@@ -77,67 +93,60 @@ class StaffingModel:
     def last_entry(self) -> DataFrame:
         return pr.associate_last_entry(self.period, self.cfg.lookback_months)
 
-    @cached_property
+    @stage("clean_entries", "associate", "work_type")
     def clean(self) -> DataFrame:
         c = self.cfg
         period = pr.entries_in_period(self.entries, c.start, c.end, c.marker, self.date_format, self.keep)
-        df = pr.clean_entries_from_period(period, pr.canonical_lookup(self.lookup), c, self.keep)
-        return self._keep(df, "clean_entries", ("associate", "work_type"))
+        return pr.clean_entries_from_period(period, pr.canonical_lookup(self.lookup), c, self.keep)
 
-    @cached_property
+    @stage("task_worktype_summary", "task")
     def task_summary(self) -> DataFrame:
-        return self._keep(sm.task_worktype_summary(self.clean, self.cfg.p), "task_worktype_summary", ("task",))
+        return sm.task_worktype_summary(self.clean, self.cfg.p)
 
-    @cached_property
+    @stage("worktype_summary", "work_type")
     def worktype_summary(self) -> DataFrame:
-        return self._keep(sm.worktype_summary(self.clean, self.cfg.p), "worktype_summary", ("work_type",))
+        return sm.worktype_summary(self.clean, self.cfg.p)
 
-    @cached_property
+    @stage("task_worktype_shares", "task")
     def shares(self) -> DataFrame:
-        return self._keep(cc.task_worktype_shares(self.task_summary), "task_worktype_shares", ("task",))
+        return cc.task_worktype_shares(self.task_summary)
 
-    @cached_property
+    @stage("task_hhi", "task")
     def task_hhi(self) -> DataFrame:
-        return self._keep(cc.task_hhi(self.shares, self.cfg.bands), "task_hhi", ("task",))
+        return cc.task_hhi(self.shares, self.cfg.bands)
 
-    @cached_property
+    @stage("task_composite_hhi", "task")
     def task_scores(self) -> DataFrame:
-        df = cc.task_composite_hhi(self.task_summary, self.task_hhi, self.cfg.share_mode)
-        return self._keep(df, "task_composite_hhi", ("task",))
+        return cc.task_composite_hhi(self.task_summary, self.task_hhi, self.cfg.share_mode)
 
-    @cached_property
+    @stage("worktype_composite_hhi", "work_type")
     def worktype_scores(self) -> DataFrame:
-        df = cc.worktype_composite_hhi(self.task_summary, self.cfg.share_mode)
-        return self._keep(df, "worktype_composite_hhi", ("work_type",))
+        return cc.worktype_composite_hhi(self.task_summary, self.cfg.share_mode)
 
     # -- profile the people --------------------------------------------------
-    @cached_property
+    @stage("associate_skill_rank", "associate", "skill_rank")
     def skills(self) -> DataFrame:
-        df = ex.associate_skill_rank(self.clean, bounded_broadcast(self.worktype_scores))
-        return self._keep(df, "associate_skill_rank", ("associate", "skill_rank"))
+        return ex.associate_skill_rank(self.clean, bounded_broadcast(self.worktype_scores))
 
-    @cached_property
+    @stage("associate_task_rank", "associate", "task_rank")
     def task_ranks(self) -> DataFrame:
-        df = ex.associate_task_rank(self.clean, bounded_broadcast(self.task_scores))
-        return self._keep(df, "associate_task_rank", ("associate", "task_rank"))
+        return ex.associate_task_rank(self.clean, bounded_broadcast(self.task_scores))
 
     @cached_property
     def mix(self) -> DataFrame:
         return av.recent_work_mix(self.clean)
 
-    @cached_property
+    @stage("remaining_hours", "associate")
     def remaining(self) -> DataFrame:
-        df = av.remaining_hours(self.clean, self.mix, bounded_broadcast(self.worktype_summary))
-        return self._keep(df, "remaining_hours", ("associate",))
+        return av.remaining_hours(self.clean, self.mix, bounded_broadcast(self.worktype_summary))
 
     @cached_property
     def breadth(self) -> DataFrame:
         return av.associate_task_breadth(self.clean)
 
-    @cached_property
+    @stage("availability_forecast", "associate")
     def forecast(self) -> DataFrame:
-        df = av.availability_forecast(self.remaining, self.breadth, self.cfg.hours_per_week)
-        return self._keep(df, "availability_forecast", ("associate",))
+        return av.availability_forecast(self.remaining, self.breadth, self.cfg.hours_per_week)
 
     # -- staff a task --------------------------------------------------------
     def key_worktypes(self, pattern: str) -> DataFrame:
@@ -155,13 +164,12 @@ class StaffingModel:
         """People most skilled at and most available for each work type the task needs."""
         return mt.recommend_associates(self.available(pattern), self.cfg.skip_types)
 
-    @cached_property
+    @stage("recommendations_by_work_type", "work_type")
     def recommendations_by_work_type(self) -> DataFrame:
         """Recommendations for every work type, independent of any pattern; built once."""
-        df = mt.recommend_for_work_types(
+        return mt.recommend_for_work_types(
             self.worktype_summary, self.skills, self.forecast, self.cfg.top_n, self.cfg.skip_types
         )
-        return self._keep(df, "recommendations_by_work_type", ("work_type",))
 
     def recommend_many(self, requests: DataFrame) -> DataFrame:
         """Recommendations for many requests at once, one row per (request_id, work_type, associate).

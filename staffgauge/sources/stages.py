@@ -13,12 +13,14 @@ cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffgauge.functions.joins import release_sides
 
@@ -105,6 +107,10 @@ class StageStore:
         self.written.append(path)
         return self.spark.read.parquet(path)
 
+    def reusable(self, name: str) -> DataFrame | None:
+        """What may stand for building stage ``name`` again; nothing, as inputs may have changed."""
+        return None
+
     def read(self, name: str) -> DataFrame:
         """Newest complete version of stage ``name``."""
         versions = committed_versions(self.spark, self.location(name))
@@ -113,6 +119,32 @@ class StageStore:
         return self.spark.read.parquet(f"{self.location(name)}/{versions[-1]}")
 
 
+def content_key(tables: Sequence[DataFrame], settings: str = "") -> str:
+    """A key that changes with any row of ``tables`` or with ``settings``, not with the order of rows."""
+    digest = hashlib.sha256(settings.encode())
+    for table in tables:
+        columns = [F.col(f"`{c}`") for c in table.columns]
+        row = F.xxhash64(*columns, *(c.isNull() for c in columns))
+        sums = table.agg(F.count("*"), F.sum(row.cast("decimal(20,0)")), F.bit_xor(row)).first()
+        digest.update(repr((table.dtypes, *sums)).encode())
+    return digest.hexdigest()[:32]
+
+
+class RunStore(StageStore):
+    """Stages of one run, which a later run on the same inputs reads instead of building them.
+
+    The inputs are known by their content.  One pass over them tells whether they changed.
+    """
+
+    def __init__(
+        self, spark: SparkSession, inputs: Sequence[DataFrame], settings: str = "", root: str | None = None
+    ):
+        super().__init__(spark, f"{root or stage_root(spark)}/runs/{content_key(inputs, settings)}")
+
+    def reusable(self, name: str) -> DataFrame | None:
+        return self.read(name) if committed_versions(self.spark, self.location(name)) else None
+
+
 def materialize_stage(
     df: DataFrame, path: str, keys: Sequence[str] = ("associate", "work_type")
 ) -> DataFrame:
