@@ -9,9 +9,9 @@ on how rows were split into micro-batches.
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,8 +24,8 @@ from staffgauge.functions.labels import label_key, strip_marker
 from staffgauge.operators.quality import utc_day
 from staffgauge.sources.schemas import TIME_ENTRIES
 from staffgauge.sources.stages import new_version, stage_root
-from staffgauge.streaming.tables import VersionedTable
-from staffgauge.streaming.upsert import ENTRY_COLUMNS, upsert_entries
+from staffgauge.streaming.tables import ChangeTable, VersionedTable, newest_rows
+from staffgauge.streaming.upsert import ENTRY_COLUMNS, latest_versions
 
 
 @dataclass
@@ -83,23 +83,30 @@ def _table_sink(
     )
 
 
-def _keyed_upsert_sink(df: DataFrame, folders: StreamFolders, keys: list[str], available_now: bool = True) -> None:
-    """Merge each micro-batch's updated rows into a table keyed by ``keys``."""
-    table = VersionedTable(df.sparkSession, folders.sink)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = table.read()
-        merged = batch if current is None else current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        table.write(merged, batch_id, tuple(keys))
-
+def _keyed_upsert_sink(
+    df: DataFrame, folders: StreamFolders, keys: list[str], available_now: bool = True
+) -> DataFrame:
+    """Merge each micro-batch's updated rows into a table keyed by ``keys``, and read it."""
+    table = ChangeTable(df.sparkSession, folders.sink, newest_rows(keys))
     _run(
-        df.writeStream.outputMode("update").option("checkpointLocation", folders.checkpoint).foreachBatch(merge),
+        df.writeStream.outputMode("update")
+        .option("checkpointLocation", folders.checkpoint)
+        .foreachBatch(lambda batch, batch_id: table.apply(batch, batch_id, tuple(keys))),
         available_now,
     )
+    return table.read()
 
 
-def read_sink(spark: SparkSession, folders: StreamFolders, schema) -> DataFrame:
-    return VersionedTable(spark, folders.sink, schema).read()
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, not on the executors' heap."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 # -- the jobs -------------------------------------------------------------------------
@@ -145,8 +152,7 @@ def _weekly_hours(spark: SparkSession, source: str, allowance: str, folders: Str
         .agg(F.sum("hours").cast(DecimalType(22, 2)).alias("hours"), F.count(F.lit(1)).alias("rows"))
         .select("associate", F.col("week_ts").cast("date").alias("week_start"), "hours", "rows")
     )
-    _keyed_upsert_sink(weekly, folders, ["associate", "week_start"], kw.get("available_now", True))
-    return VersionedTable(spark, folders.sink).read()
+    return _keyed_upsert_sink(weekly, folders, ["associate", "week_start"], kw.get("available_now", True))
 
 
 def stream_weekly_hours_late_rows(spark: SparkSession, source: str, folders: StreamFolders, **kw) -> DataFrame:
@@ -173,23 +179,24 @@ def stream_distinct_versions(spark: SparkSession, source: str, folders: StreamFo
     """
     rows = entry_stream(spark, source, kw.get("max_files_per_trigger")).select(*ENTRY_COLUMNS)
     unique = rows.dropDuplicates(["entry_id", "logged_at"])
-    _run(
-        unique.writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", folders.checkpoint)
-        .option("path", folders.sink),
-        kw.get("available_now", True),
-    )
+    with _state_on_disk(spark):
+        _run(
+            unique.writeStream.outputMode("append")
+            .format("parquet")
+            .option("checkpointLocation", folders.checkpoint)
+            .option("path", folders.sink),
+            kw.get("available_now", True),
+        )
     return spark.read.schema(TIME_ENTRIES).parquet(folders.sink)
 
 
 def stream_current_entries(spark: SparkSession, source: str, folders: StreamFolders, **kw) -> DataFrame:
     """Current version of every entry, upserted by entry_id as corrections arrive."""
-    table = VersionedTable(spark, folders.sink, TIME_ENTRIES)
+    table = ChangeTable(spark, folders.sink, latest_versions, TIME_ENTRIES)
     rows = entry_stream(spark, source, kw.get("max_files_per_trigger")).select(*ENTRY_COLUMNS)
     _run(
         rows.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(
-            lambda batch, batch_id: upsert_entries(table, batch, batch_id)
+            lambda batch, batch_id: table.apply(latest_versions(batch), batch_id, ("entry_id",))
         ),
         kw.get("available_now", True),
     )
@@ -204,8 +211,7 @@ def stream_last_entry_per_associate(spark: SparkSession, source: str, folders: S
         F.max("logged_at").alias("last_logged_at"),
         F.count(F.lit(1)).alias("rows"),
     )
-    _keyed_upsert_sink(agg, folders, ["associate"], kw.get("available_now", True))
-    return VersionedTable(spark, folders.sink).read()
+    return _keyed_upsert_sink(agg, folders, ["associate"], kw.get("available_now", True))
 
 
 def stream_submissions_per_day(spark: SparkSession, source: str, folders: StreamFolders, **kw) -> DataFrame:
@@ -214,8 +220,7 @@ def stream_submissions_per_day(spark: SparkSession, source: str, folders: Stream
     agg = rows.groupBy(utc_day(F.col("logged_at")).alias("day"), "source").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("hours").cast(DecimalType(22, 2)).alias("hours")
     )
-    _keyed_upsert_sink(agg, folders, ["day", "source"], kw.get("available_now", True))
-    return VersionedTable(spark, folders.sink).read()
+    return _keyed_upsert_sink(agg, folders, ["day", "source"], kw.get("available_now", True))
 
 
 OVERTIME_OUT = "associate string, week_start date, hours decimal(22,2), first_exceeded_at timestamp"
@@ -281,11 +286,13 @@ def stream_overtime_alerts(
     def step(batch: DataFrame, batch_id: int) -> None:
         if totals.has_batch(batch_id):
             return
+        batch = batch.persist()
         new_totals, alerts = overtime_step(totals.read(), batch, limit)
         new_totals = new_totals.persist()
         alert_log.write(alerts, batch_id)
         totals.write(new_totals, batch_id, ("associate", "week_start"))
         new_totals.unpersist()
+        batch.unpersist()
 
     _run(
         rows.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(step),

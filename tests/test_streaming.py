@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staffgauge.sources.schemas import TIME_ENTRIES
 from staffgauge.streaming import jobs as sj
-from staffgauge.streaming.tables import VersionedTable
+from staffgauge.streaming.tables import ChangeTable, VersionedTable, newest_rows
 from staffgauge.streaming.upsert import merge_current, upsert_entries
 
 T0 = dt.datetime(2018, 6, 4, 9, 0)
@@ -130,3 +130,20 @@ def test_weeks_past_the_allowance_stay_as_they_were(spark, scratch):
             if i == 2:
                 late = 5 if job is sj.stream_weekly_hours_late_rows else 0
                 assert hours == {"2018-06-04": 8 + late, "2018-06-25": 4, "2018-07-02": 8}
+
+
+def test_changes_add_up_and_are_written_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ChangeTable, "WHOLE_EVERY", 3)
+    table = ChangeTable(spark, f"{scratch}/table", newest_rows(["a", "b"]))
+    assert table.read() is None
+    expected = {}
+    for batch in range(8):
+        rows = [(1, None, batch), (batch, "x", None if batch % 2 else batch), (9, "same", 0)]
+        for _ in range(2):  # a batch that is run again changes nothing
+            table.apply(spark.createDataFrame(rows, "a int, b string, n int"), batch)
+            rows = [(1, None, -1)]
+        expected |= {(1, None): batch, (batch, "x"): None if batch % 2 else batch, (9, "same"): 0}
+        assert {(r.a, r.b): r.n for r in table.read().collect()} == expected
+        assert table.read().count() == len(expected)
+    versions = table.versions()
+    assert len(versions) == 8 and sum(v.endswith(ChangeTable.CHANGES) for v in versions) == 6
