@@ -90,17 +90,16 @@ def team_hours_rollup(clean: DataFrame, roster: DataFrame) -> DataFrame:
 
     ``reports`` counts people below the manager (each once, even on a cycle);
     ``team_hours`` adds their own hours to the manager's; ``depth`` is the
-    longest chain of links down from the manager.
+    longest chain of links down from the manager.  Of people with the same name, the
+    one with the smallest id has the hours.  Nobody is their own report.
     """
     own = (
         clean.groupBy(name_key("associate").alias("_nk"))
         .agg(F.sum("hours").cast(DecimalType(22, 2)).alias("own_hours"))
     )
-    people = roster.select("associate_id", "name", name_key("name").alias("_nk"))
-    hours = people.join(own, "_nk", "left").select(
-        "associate_id", F.coalesce("own_hours", F.lit(0).cast(DecimalType(22, 2))).alias("own_hours")
-    )
-    links = manager_links(roster)
+    people = roster.select("associate_id", "name")
+    hours = roster_by_key(roster, "associate_id").join(own, "_nk").select("associate_id", "own_hours")
+    links = manager_links(roster).where("person != manager")
     below = (
         ancestor_closure(links)
         .where(F.col("person") != F.col("ancestor"))
@@ -250,7 +249,8 @@ TEAM_HOURS_ROLLUP_SQL = _hierarchy_sql(
     + [
         """own AS (
     SELECT a.associate_id, CAST(coalesce(sum(c.hours), 0) AS DECIMAL(22, 2)) AS own_hours
-    FROM associates a LEFT JOIN clean c ON lower(trim(c.associate)) = lower(trim(a.name))
+    FROM (SELECT *, min(associate_id) OVER (PARTITION BY lower(trim(name))) AS first_id FROM associates) a
+    LEFT JOIN clean c ON a.associate_id = a.first_id AND lower(trim(c.associate)) = lower(trim(a.name))
     GROUP BY a.associate_id)"""
     ],
     """SELECT a.associate_id, a.name, count(cl.person) AS reports,
@@ -260,7 +260,7 @@ FROM associates a
 JOIN own o ON o.associate_id = a.associate_id
 LEFT JOIN closure cl ON cl.ancestor = a.associate_id AND cl.person <> a.associate_id
 LEFT JOIN own po ON po.associate_id = cl.person
-WHERE a.associate_id IN (SELECT manager FROM links)
+WHERE a.associate_id IN (SELECT manager FROM links WHERE person <> manager)
 GROUP BY a.associate_id, a.name""",
 )
 
