@@ -1,8 +1,10 @@
 """Finding secrets in texts: known patterns, and strings that look random.
 
 Two Markov models of character pairs are learnt from all documents: one from
-strings that a known pattern marks as secret, one from ordinary short words.
-A long string is taken for a secret when the first explains it far better.
+strings that a known pattern marks as secret, one from all others that do not look
+random.  A string of any length is taken for a secret when the first explains it far
+better.  What a known pattern marks is cut out first, and what is left around it is
+judged by itself.
 """
 
 from __future__ import annotations
@@ -27,8 +29,15 @@ KINDS = ("assign", "access", "hex", "random")
 
 _SYMBOLS = b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 _CANDIDATE = byte_table(_SYMBOLS)
-#: Strings of so many characters may be secrets; shorter ones are ordinary words.
+#: The first model of ordinary words is learnt from strings of fewer characters, since
+#: encoded data is long; the second from all strings that the first does not find random.
 LONG = 20
+#: The log-likelihood ratio from which a string counts as random.
+LEAST = 12.0
+#: An ordinary word goes on as pairs of characters did in others, else as their kinds did
+#: (small and capital letters, digits, marks), else by chance.
+SHARES = 0.9, 0.09, 0.01
+_KINDS = np.stack([byte_table(x) for x in (_SYMBOLS[:26], _SYMBOLS[26:52], _SYMBOLS[52:62], _SYMBOLS[62:])], 1)
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -44,75 +53,97 @@ def _pairs(text: np.ndarray) -> np.ndarray:
     return text[:-1].astype(np.int32) * 256 + text[1:]
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _set_apart(text: np.ndarray, offsets: np.ndarray) -> tuple[list[str], list[list[tuple]], np.ndarray]:
+    """Each row's text and known secrets, and the bytes of all rows with spaces in their place."""
+    raw, rest = text.tobytes(), text.copy()
+    rows = [raw[a:b].decode() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
+    known = [known_secrets(x) for x in rows]
+    for i, found in enumerate(known):
+        for start, _, end, _ in found:
+            first = int(offsets[i]) + len(rows[i][:start].encode())
+            rest[first : first + end - start] = 0x20  # known secrets are ASCII
+    return rows, known, rest
+
+
+def _scores(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    sums = np.concatenate([[0], np.cumsum(ratios[_pairs(text)])])
+    return sums[ends - 1] - sums[starts]
+
+
+def _count_pairs(ratios: np.ndarray | None):
     """How often each pair of characters comes in known secrets and in ordinary words."""
-    counts = np.zeros((2, 65536), np.int64)
-    for batch in batches:
-        for text in batch.column("text").to_pylist():
-            for *_, value in known_secrets(text or ""):
-                counts[0] += np.bincount(_pairs(np.frombuffer(value.encode(), np.uint8)), minlength=65536)
-        for _, text, offsets in text_slices(batch.column("text")):
-            starts, ends, _ = word_spans(text, offsets, _CANDIDATE)
-            short = ends - starts < LONG
-            edges = np.zeros(len(text) + 1, np.int8)
-            edges[starts[short]] += 1
-            edges[ends[short] - 1] -= 1  # no pair starts at a word's last character
-            inside = np.cumsum(edges[:-1], dtype=np.int8) > 0
-            counts[1] += np.bincount(_pairs(text)[inside[:-1]], minlength=65536)
-    model, pair = np.nonzero(counts)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(model.astype(np.int32)), pa.array(pair.astype(np.int32)), pa.array(counts[model, pair])],
-        ["model", "pair", "n"],
-    )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 65536), np.int64)
+        for batch in batches:
+            for _, text, offsets in text_slices(batch.column("text")):
+                _, known, rest = _set_apart(text, offsets)
+                for *_, value in (x for found in known for x in found):
+                    np.add.at(counts[0], _pairs(np.frombuffer(value.encode(), np.uint8)), 1)
+                starts, ends, _ = word_spans(rest, offsets, _CANDIDATE)
+                if ratios is None:
+                    ordinary = ends - starts < LONG
+                else:
+                    ordinary = _scores(rest, starts, ends, ratios) < LEAST
+                edges = np.zeros(len(rest) + 1, np.int8)
+                edges[starts[ordinary]] += 1
+                edges[ends[ordinary] - 1] -= 1  # no pair starts at a word's last character
+                inside = np.cumsum(edges[:-1], dtype=np.int8) > 0
+                counts[1] += np.bincount(_pairs(rest)[inside[:-1]], minlength=65536)
+        model, pair = np.nonzero(counts)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(model.astype(np.int32)), pa.array(pair.astype(np.int32)), pa.array(counts[model, pair])],
+            ["model", "pair", "n"],
+        )
+
+    return count
 
 
 def train_models(docs: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of random string to ordinary word for each pair of characters.
 
-    Learnt from every row of ``docs``.  At most two counts for each pair of bytes reach
-    the driver.  Known secrets are often hexadecimal only, so half of the first model is
-    uniform over all symbols.  Without any text nothing looks random.
+    Learnt from every row of ``docs``, in two passes.  At most two counts for each pair of
+    bytes reach the driver.  Known secrets are often hexadecimal only, so half of the first
+    model is uniform over all symbols.  Without any text nothing looks random.
     """
-    counts = np.zeros((2, 65536))
-    counted = docs.select("text").mapInArrow(_count_pairs, "model int, pair int, n long")
-    for model, pair, n in counted.groupBy("model", "pair").agg(F.sum("n")).collect():
-        counts[model, pair] = n
-    inside = np.outer(_CANDIDATE, _CANDIDATE)
-    secret, word = counts.reshape(2, 256, 256) * inside
-    even = 1 / len(_SYMBOLS)
-    seen = secret.sum(1, keepdims=True)
-    secret = np.where(seen > 0, (secret / np.maximum(seen, 1) + even) / 2, even)
-    word = (word + 1) / (word.sum(1, keepdims=True) + len(_SYMBOLS))
-    return np.where(inside, np.log(secret / word), 0).ravel()
+    inside, even, ratios = np.outer(_CANDIDATE, _CANDIDATE), 1 / len(_SYMBOLS), None
+    for _ in range(2):
+        counts = np.zeros((2, 65536))
+        counted = docs.select("text").mapInArrow(_count_pairs(ratios), "model int, pair int, n long")
+        for model, pair, n in counted.groupBy("model", "pair").agg(F.sum("n")).collect():
+            counts[model, pair] = n
+        secret, word = counts.reshape(2, 256, 256) * inside
+        seen = secret.sum(1, keepdims=True)
+        secret = np.where(seen > 0, (secret / np.maximum(seen, 1) + even) / 2, even)
+        turns = _KINDS.T @ word @ _KINDS + 1
+        alike = _KINDS @ (turns / turns.sum(1, keepdims=True) / _KINDS.sum(0)) @ _KINDS.T
+        word = (word + 1) / (word.sum(1, keepdims=True) + len(_SYMBOLS))
+        word = SHARES[0] * word + SHARES[1] * alike + SHARES[2] * even
+        ratios = np.where(inside, np.log(secret / word), 0).ravel()
+    return ratios
 
 
 def _find(column: pa.Array, ratios: np.ndarray, least: float) -> Iterator[list[tuple]]:
-    """For each text its secrets: known ones, and random strings that overlap none of them."""
-    for row, text, offsets in text_slices(column):
-        starts, ends, rows = word_spans(text, offsets, _CANDIDATE)
-        long = np.flatnonzero(ends - starts >= LONG)
-        scores = np.array([ratios[_pairs(text[a:b])].sum() for a, b in zip(starts[long], ends[long], strict=True)])
-        hits = long[scores >= least] if len(long) else long
+    """For each text its secrets: known ones, and random strings in what they leave."""
+    for _, text, offsets in text_slices(column):
+        texts, known, rest = _set_apart(text, offsets)
+        starts, ends, rows = word_spans(rest, offsets, _CANDIDATE)
+        hits = np.flatnonzero(_scores(rest, starts, ends, ratios) >= least)
+        spans = [[(a, k, b) for a, k, b, _ in found] for found in known]
         owner = np.searchsorted(rows, hits, "right") - 1
         raw = text.tobytes()
-        by_row: dict[int, list[tuple[int, int]]] = {}
         for i, a, b in zip(owner.tolist(), starts[hits].tolist(), ends[hits].tolist(), strict=True):
-            first = len(raw[offsets[i] : a].decode())
-            by_row.setdefault(i, []).append((first, first + b - a))
-        for i in range(len(offsets) - 1):
-            spans = [(a, k, b) for a, k, b, _ in known_secrets(raw[offsets[i] : offsets[i + 1]].decode())]
-            known = list(spans)
-            for a, b in by_row.get(i, ()):
-                if all(b <= x or y <= a for x, _, y in known):
-                    spans.append((a, 3, b))
-            yield [(KINDS[k], a, b) for a, k, b in sorted(spans)]
-
-
-def find_secrets(docs: DataFrame, ratios: np.ndarray, least: float = 12.0) -> DataFrame:
+            first = a - int(offsets[i]) if texts[i].isascii() else len(raw[offsets[i] : a].decode())
+            spans[i].append((first, 3, first + b - a))
+        for found in spans:
+            yield [(KINDS[k], a, b) for a, k, b in sorted(found)]
+
+
+def find_secrets(docs: DataFrame, ratios: np.ndarray, least: float = LEAST) -> DataFrame:
     """The secrets of each whole text, as code point spans in order of their start.
 
     One row for each row of ``docs``, of which ``doc_id`` and ``text`` are read.
-    ``least`` is the log-likelihood ratio from which a long string counts as random.
+    ``least`` is the log-likelihood ratio from which a string counts as random.
     A null or empty text has no spans.
     """
 
@@ -130,7 +161,7 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray, least: float = 12.0) -> Da
     return docs.select("doc_id", "text").mapInArrow(find, f"doc_id long, spans {SPANS}")
 
 
-def redact_secrets(docs: DataFrame, ratios: np.ndarray, least: float = 12.0) -> DataFrame:
+def redact_secrets(docs: DataFrame, ratios: np.ndarray, least: float = LEAST) -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``[secret]``; other texts stay as they are.
 
     A column ``n_chars``, if there is one, follows the new text.
