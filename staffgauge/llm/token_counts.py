@@ -1,9 +1,10 @@
-"""Exact token counts at every prefix of a text, from one encoding.
+"""Exact token counts at prefixes of a text, from one encoding.
 
 The count of a prefix is that of the prefix one piece shorter plus the piece's
 own tokens, and a piece's tokens never depend on its neighbours.  So one pass
-answers how many tokens a text has, whether it keeps to a limit and where to
-cut it, without encoding anything again.
+answers how many tokens a text has and whether it keeps to a limit.  Where to cut it
+is found to the character: only the piece in which the limit falls, which may be a whole
+text in scripts without spaces, is encoded again, up to places near the limit.
 """
 
 from __future__ import annotations
@@ -32,12 +33,51 @@ def prefix_counts(
     return ends - np.repeat(offsets[:-1], counts), tokens[1:] - np.repeat(tokens[rows[:-1]], counts), rows
 
 
+def fitting_part(codec: PieceTokenizer, piece: str, room: int) -> tuple[int, int]:
+    """Characters and tokens of the longest beginning of ``piece`` that has ``room`` tokens at most.
+
+    Where a token ends, the beginning up to there has just the tokens so far.  A longer one
+    can have fewer, when its end makes up a token that the whole piece does not have; the
+    search starts as far behind as the longest token reaches.  White space may have no tokens.
+    """
+    ends = [0, *(x for _, x in codec.library.encode(piece, add_special_tokens=False).offsets)]
+    end = min(len(piece), ends[min(room, len(ends) - 1)] + codec.longest)
+    while end > 0:
+        ends = range(end, max(end - 16, 0), -1)
+        parts = codec.library.encode_batch_fast([piece[:x] for x in ends], add_special_tokens=False)
+        for size, part in zip(ends, parts, strict=True):
+            if len(part.ids) <= room:
+                return size, len(part.ids)
+        end -= 16
+    return 0, 0
+
+
+def _cut_inside(codec, text, offsets, limit, size, tokens, rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The prefixes with one more for each row that exceeds the limit: the longest that fits."""
+    fits = np.concatenate([[0], np.cumsum(tokens <= limit)])
+    at = rows[:-1] + fits[rows[1:]] - fits[rows[:-1]]  # the piece in which the limit falls
+    places, sizes, counts, more = [], [], [], np.zeros(len(rows), np.int64)
+    for row in np.flatnonzero(at < rows[1:]).tolist():
+        place, first = int(at[row]), int(offsets[row])
+        before, used = (int(size[place - 1]), int(tokens[place - 1])) if place > rows[row] else (0, 0)
+        piece = text[first + before : first + int(size[place])].tobytes().decode()
+        length, count = fitting_part(codec, piece, limit - used)
+        if length:
+            places.append(place)
+            sizes.append(before + len(piece[:length].encode()))
+            counts.append(used + count)
+            more[row + 1] = 1
+    places = np.array(places, np.int64)
+    return np.insert(size, places, sizes), np.insert(tokens, places, counts), rows + np.cumsum(more)
+
+
 def _counter(tokenizer: str, limit: int, prefixes: bool):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceTokenizer.of(tokenizer)
         for batch in batches:
             for row, text, offsets in text_slices(batch.column("text")):
                 size, tokens, rows = prefix_counts(codec, text, offsets)
+                size, tokens, rows = _cut_inside(codec, text, offsets, limit, size, tokens, rows)
                 size, tokens = np.append(size, 0), np.append(tokens, 0)
                 full = np.diff(rows) > 0
                 total = np.where(full, tokens[rows[1:] - 1], 0)
@@ -70,9 +110,9 @@ def token_counts(
 
     One row for each row of ``docs``, of which ``doc_id`` and ``text`` are read:
     ``n_bytes`` in UTF-8, ``n_tokens``, ``over_limit`` (more than ``limit``) and
-    ``fit_bytes``, the length of the longest prefix of whole pieces that keeps to the
-    limit.  ``prefixes`` adds each prefix's length and exact count.  A null text counts
-    as empty: no bytes, no tokens.
+    ``fit_bytes``, the length of the longest prefix of whole characters that keeps to the
+    limit.  ``prefixes`` adds the length and exact count of that prefix and of each that
+    ends with a piece.  A null text counts as empty: no bytes, no tokens.
     """
     return docs.select("doc_id", "text").mapInArrow(
         _counter(tokenizer, limit, prefixes), COLUMNS + PREFIXES * prefixes

@@ -56,6 +56,8 @@ class PieceTokenizer:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
+        #: Characters of the longest token at most.
+        self.longest = max(map(len, self.library.get_vocab()))
         self.keep = keep
         self._forget()
 
