@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from staffgauge.llm.graphs import connected_components
 from staffgauge.llm.tally import Tally
@@ -253,15 +254,8 @@ def _similar(percent: int):
     return similar
 
 
-def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents linked by similar sets of shingles, directly or through others.
-
-    Two documents link when the ``words``-word shingles that they share are at least
-    ``percent`` in a hundred of those that either has.  One row for each row of ``docs``, of which ``doc_id``
-    and ``text`` are read: ``n_shingles`` and ``component_id``, the smallest ``doc_id``
-    of its group, itself included.  Texts without words link with nothing.  Copies are
-    one set from the start, so however many there are, they cost one.
-    """
+def _grouped_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """For each row its ``doc_id``, set ``id``, ``n_shingles`` and group ``root``, null without words."""
     spark = docs.sparkSession
     store, texts = StageStore(spark), docs.select("text")
     measured = docs.select("doc_id", "text").mapInArrow(_measure(words), "kind int, doc_id long, id long, n long")
@@ -332,23 +326,59 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     across = across.where(F.col("n") >= shared_lists(F.col("size_a"), F.col("size_b")))
     groups = connected_components(first.union(linked(across.select("a", "b"))))
 
-    members = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("root", "id")).alias("root")
+    return members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "doc_id", "id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("root", "id")).alias("root")
     )
+
+
+def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents linked by similar sets of shingles, directly or through others.
+
+    Two documents link when the ``words``-word shingles that they share are at least
+    ``percent`` in a hundred of those that either has.  One row for each row of ``docs``, of which ``doc_id``
+    and ``text`` are read: ``n_shingles`` and ``component_id``, the smallest ``doc_id``
+    of its group, itself included.  Texts without words link with nothing.  Copies are
+    one set from the start, so however many there are, they cost one.
+    """
+    members = _grouped_rows(docs, words, percent)
     smallest = members.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return members.join(smallest, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")
     )
 
 
+def _with_set_ids(words: int):
+    """Rows with the id of their set as a last column, null without words."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [pa.array([], pa.int64())]
+            for _, text, offsets in text_slices(batch.column("text")):
+                _, bounds, sets, _ = shingle_sets(text, offsets, words)
+                ids.append(pa.array(sets.view(np.int64), mask=np.diff(bounds) == 0))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.concat_arrays(ids)], [*batch.schema.names, "set_id"])
+
+    return add
+
+
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the smallest ``doc_id`` stays.
 
-    All columns stay as they are.  A row repeated with the same id and text stays once.
+    All columns stay as they are.  Rows are told apart by id and set of shingles, so texts
+    that share an id are judged one by one; of several with the smallest id, the one with the
+    smallest set id stays.  A row without an id stays only if no row of its group has one.
+    A row repeated with the same id and words stays once.
     """
-    groups = similar_groups(docs, words, percent)
-    others = groups.where("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    members = _grouped_rows(docs, words, percent).where("root is not null")
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "id")
+    first = members.groupBy("root").agg(F.min(rank).alias("first"))
+    others = members.join(first, "root").where(~rank.eqNullSafe(F.col("first")))
+    others = others.select(F.col("doc_id").alias("other_id"), F.col("id").alias("other_set"))
+    marked = docs.mapInArrow(_with_set_ids(words), StructType([*docs.schema, StructField("set_id", LongType())]))
+    same = F.col("doc_id").eqNullSafe(F.col("other_id")) & (F.col("set_id") == F.col("other_set"))
+    kept = marked.join(others, same, "left_anti")
+    blank = F.when(F.col("set_id").isNull(), F.col("text"))
+    return kept.withColumn("blank", blank).dropDuplicates(["doc_id", "set_id", "blank"]).select(docs.columns)
 
 
 def run_similar_groups(spark: SparkSession, tables: str) -> DataFrame:
