@@ -32,7 +32,7 @@ OTHER = 0
 #: A filter that is too full lets more rare phrases through to be counted, and changes no result.
 FILTER_BITS, MOST_FILTER_BITS = 16, 1 << 29
 #: Distinct phrases that a task gathers before it passes them on.
-GATHERED = 1_000_000
+GATHERED = 500_000
 #: A prefix's followers are dealt to so many tasks.
 SLICES = 16
 LONGEST = 5
@@ -51,7 +51,7 @@ def _worded(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
     A key stands for a word in a language.
     """
     languages = batch.column("lang_key").to_numpy().view(np.uint64)
-    for first, text, offsets in text_slices(batch.column("text"), 4 << 20):
+    for first, text, offsets in text_slices(batch.column("text")):
         starts, ends, rows = word_spans(text, offsets, _WORD)
         if not len(starts):
             continue
