@@ -7,6 +7,8 @@ scores do not depend on the order in which executors add them up.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -69,9 +71,9 @@ def task_hhi(shares: DataFrame, bands: tuple[float, float] = DEFAULT.bands) -> D
     return hhi.select("task", "hhi", band.alias("hhi_band"))
 
 
-def _totals(summary: DataFrame, breadth_of: str) -> DataFrame:
-    """One row of totals over the whole task summary."""
-    return summary.agg(
+def _totals(summary: DataFrame, breadth_of: str, within: Sequence[str] = ()) -> DataFrame:
+    """One row of totals over the whole task summary, or for each value of ``within``."""
+    return summary.groupBy(*within).agg(
         F.sum("hours").cast(DecimalType(22, 2)).alias("total_hours"),
         F.sum("associates").cast("long").alias("total_participations"),
         F.countDistinct(breadth_of).alias("_total_breadth"),
@@ -123,21 +125,24 @@ def task_composite_hhi(
     )
 
 
-def worktype_composite_hhi(summary: DataFrame, share_mode: str = DEFAULT.share_mode) -> DataFrame:
+def worktype_composite_hhi(
+    summary: DataFrame, share_mode: str = DEFAULT.share_mode, within: Sequence[str] = ()
+) -> DataFrame:
     """Composite concentration per work type: mean of three HHI terms, rounded to 2 places.
 
     Reads the task summary (not the work-type summary): the work type's share of
-    all hours, of all participations, and of all non-null tasks.
+    all hours, of all participations, and of all non-null tasks.  With columns ``within``,
+    the summary holds several analyses side by side, and each is scored by its own totals.
     """
     integer = _check_mode(share_mode)
-    per_type = summary.groupBy("work_type").agg(
+    per_type = summary.groupBy(*within, "work_type").agg(
         F.sum("hours").cast(DecimalType(22, 2)).alias("hours"),
         F.sum("associates").cast("long").alias("participations"),
         F.countDistinct("task").alias("tasks"),
     )
-    totals = _totals(summary, "task").withColumnRenamed("_total_breadth", "total_tasks")
+    totals = _totals(summary, "task", within).withColumnRenamed("_total_breadth", "total_tasks")
     scored = (
-        per_type.crossJoin(F.broadcast(totals))
+        (per_type.join(totals, list(within)) if within else per_type.crossJoin(F.broadcast(totals)))
         .withColumn("_h", share_square(F.col("hours"), F.col("total_hours")))
         .withColumn("_a", share_square(F.col("participations"), F.col("total_participations"), integer))
         .withColumn("_b", share_square(F.col("tasks"), F.col("total_tasks"), integer))
@@ -147,6 +152,7 @@ def worktype_composite_hhi(summary: DataFrame, share_mode: str = DEFAULT.share_m
         )
     )
     return scored.select(
+        *within,
         "work_type",
         "hours",
         "participations",

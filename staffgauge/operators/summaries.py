@@ -29,7 +29,15 @@ def hours_cutoff(clean: DataFrame, by: str = "task", p: float = DEFAULT.p) -> Da
         clean.groupBy(F.col(by).alias("group_value"), F.col("hours"))
         .agg(F.count("hours").alias("cnt"))
     )
-    in_group = Window.partitionBy("group_value")
+    return histogram_cutoff(hist, ["group_value"], p)
+
+
+def histogram_cutoff(hist: DataFrame, keys: list[str], p: float = DEFAULT.p) -> DataFrame:
+    """The cutoff of :func:`hours_cutoff` for each group of ``keys``, from its histogram.
+
+    ``hist`` has one row per group and distinct ``hours``, with their number ``cnt``, zero for null hours.
+    """
+    in_group = Window.partitionBy(*keys)
     upto = in_group.orderBy("hours").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
         hist.withColumn("upto", F.sum("cnt").over(upto))
@@ -44,14 +52,14 @@ def hours_cutoff(clean: DataFrame, by: str = "task", p: float = DEFAULT.p) -> Da
         covers = (F.col("first_pos") <= F.col(pos)) & (F.col(pos) < F.col("upto"))
         return F.max(F.when(covers, F.col("hours").cast("double")))
 
-    picked = ranked.groupBy("group_value").agg(
+    picked = ranked.groupBy(*keys).agg(
         F.first("x").alias("x"),
         F.first("lo").alias("lo"),
         value_at("lo").alias("v_lo"),
         value_at("hi").alias("v_hi"),
     )
     return picked.select(
-        "group_value",
+        *keys,
         (F.col("v_lo") + (F.col("x") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))).alias("cutoff"),
     )
 
@@ -103,7 +111,7 @@ def trimmed_outlier_entries(clean: DataFrame, cutoffs: DataFrame) -> DataFrame:
     )
 
 
-def _summarise(trimmed: DataFrame, keys: list[str]) -> DataFrame:
+def summarise(trimmed: DataFrame, keys: list[str]) -> DataFrame:
     """People, hours and hours per person per group of ``keys``.
 
     Rows are first reduced to one per (group, associate) map-side, so counting
@@ -131,7 +139,7 @@ def task_worktype_summary(clean: DataFrame, p: float = DEFAULT.p) -> DataFrame:
     rank = Window.partitionBy("task").orderBy(
         F.col("hours").desc_nulls_last(), F.col("work_type").asc_nulls_last()
     )
-    return _summarise(trimmed, ["task", "work_type"]).withColumn(
+    return summarise(trimmed, ["task", "work_type"]).withColumn(
         "rank_in_task", F.row_number().over(rank).cast("long")
     ).select("task", "work_type", "associates", "hours", "hours_per_associate", "rank_in_task")
 
@@ -143,7 +151,7 @@ def worktype_summary(clean: DataFrame, p: float = DEFAULT.p) -> DataFrame:
     ``worktype_rank`` ranks each row within its own work type and so is always 1.
     """
     trimmed = trim_outliers(clean, hours_cutoff(clean, "work_type", p), "work_type")
-    return _summarise(trimmed, ["work_type"]).withColumn(
+    return summarise(trimmed, ["work_type"]).withColumn(
         "worktype_rank", F.lit(1).cast("long")
     ).select("work_type", "associates", "hours", "hours_per_associate", "worktype_rank")
 

@@ -29,7 +29,7 @@ from staffgauge.operators import matching as mt
 from staffgauge.operators import prepare as pr
 from staffgauge.operators import summaries as sm
 from staffgauge.plans.model import StaffingModel
-from staffgauge.sources.stages import RunStore, StageStore, materialize_stage, stage_root
+from staffgauge.sources.stages import RunStore, StageStore, materialize_stage, new_version, stage_root
 from staffgauge.sources.tables import read_table
 
 # Task pattern used when a job is run without one.
@@ -549,3 +549,27 @@ def run_unusual_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     from staffgauge.operators.profiles import unusual_entries
 
     return unusual_entries(model(spark, tables_dir, keep=("entry_id",)).clean)
+
+
+def run_maintained_cutoffs(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Cutoffs after each month's delivery; with ``path``, of months that are not stored there yet."""
+    from staffgauge.streaming.cutoffs import maintained_cutoffs
+
+    state = path or f"{stage_root(spark)}/maintained_cutoffs/{new_version()}"
+    return maintained_cutoffs(entries(spark, tables_dir), lookup(spark, tables_dir), state)
+
+
+def run_recommendations_as_asked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each staffing request would have been answered on its day."""
+    from staffgauge.operators.as_asked import recommendations_as_asked
+
+    return recommendations_as_asked(entries(spark, tables_dir), lookup(spark, tables_dir), requests(spark, tables_dir))
+
+
+def run_missing_timesheet_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks for which people submitted nothing in time, from the entries as a stream."""
+    from staffgauge.streaming.absences import missing_timesheet_alerts
+    from staffgauge.streaming.jobs import StreamFolders, table_source
+
+    folders = StreamFolders.fresh(spark, "missing_timesheet_alerts")
+    return missing_timesheet_alerts(spark, table_source(tables_dir), roster(spark, tables_dir), folders)

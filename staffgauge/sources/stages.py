@@ -145,14 +145,26 @@ class RunStore(StageStore):
         return self.read(name) if committed_versions(self.spark, self.location(name)) else None
 
 
+#: Versions of replaceable stages that this process has written, oldest first.
+_replaced: dict[str, list[str]] = {}
+
+
 def materialize_stage(
     df: DataFrame, path: str, keys: Sequence[str] = ("associate", "work_type")
 ) -> DataFrame:
     """Store ``df`` as a replaceable stage at ``path``, sorted within files by ``keys``.
 
     Returns the stage read back.  Writing again to the same path publishes a new
-    version that replaces the earlier one for every reader.
+    version that replaces the earlier one for every reader.  The version before it stays for readers
+    that are still at work; those that it had replaced in turn are deleted if this process wrote them.
     """
     spark = df.sparkSession
     parent, _, name = path.rstrip("/").rpartition("/")
-    return StageStore(spark, parent).write(df, name, keys=keys)
+    store = StageStore(spark, parent)
+    stored = store.write(df, name, keys=keys)
+    versions = _replaced.setdefault(store.location(name), [])
+    versions += store.written
+    while len(versions) > 2:
+        fs, old = _hadoop_path(spark, versions.pop(0))
+        fs.delete(old, True)
+    return stored

@@ -60,7 +60,7 @@ def entry_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     )
 
 
-def _run(writer, available_now: bool = True) -> None:
+def run_stream(writer, available_now: bool = True) -> None:
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     query = writer.trigger(**trigger).start()
     query.awaitTermination()
@@ -77,7 +77,7 @@ def _table_sink(
     def publish(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, batch_id, keys)
 
-    _run(
+    run_stream(
         df.writeStream.outputMode(mode).option("checkpointLocation", folders.checkpoint).foreachBatch(publish),
         available_now,
     )
@@ -88,7 +88,7 @@ def _keyed_upsert_sink(
 ) -> DataFrame:
     """Merge each micro-batch's updated rows into a table keyed by ``keys``, and read it."""
     table = ChangeTable(df.sparkSession, folders.sink, newest_rows(keys))
-    _run(
+    run_stream(
         df.writeStream.outputMode("update")
         .option("checkpointLocation", folders.checkpoint)
         .foreachBatch(lambda batch, batch_id: table.apply(batch, batch_id, tuple(keys))),
@@ -180,7 +180,7 @@ def stream_distinct_versions(spark: SparkSession, source: str, folders: StreamFo
     rows = entry_stream(spark, source, kw.get("max_files_per_trigger")).select(*ENTRY_COLUMNS)
     unique = rows.dropDuplicates(["entry_id", "logged_at"])
     with _state_on_disk(spark):
-        _run(
+        run_stream(
             unique.writeStream.outputMode("append")
             .format("parquet")
             .option("checkpointLocation", folders.checkpoint)
@@ -194,7 +194,7 @@ def stream_current_entries(spark: SparkSession, source: str, folders: StreamFold
     """Current version of every entry, upserted by entry_id as corrections arrive."""
     table = ChangeTable(spark, folders.sink, latest_versions, TIME_ENTRIES)
     rows = entry_stream(spark, source, kw.get("max_files_per_trigger")).select(*ENTRY_COLUMNS)
-    _run(
+    run_stream(
         rows.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(
             lambda batch, batch_id: table.apply(latest_versions(batch), batch_id, ("entry_id",))
         ),
@@ -294,7 +294,7 @@ def stream_overtime_alerts(
         new_totals.unpersist()
         batch.unpersist()
 
-    _run(
+    run_stream(
         rows.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(step),
         kw.get("available_now", True),
     )
@@ -318,7 +318,7 @@ def entries_stream_restart(spark: SparkSession, source: str, folders: StreamFold
     nor repeats a file.
     """
     rows = entry_stream(spark, source, kw.get("max_files_per_trigger")).select(*ENTRY_COLUMNS)
-    _run(
+    run_stream(
         rows.writeStream.outputMode("append")
         .format("parquet")
         .option("checkpointLocation", folders.checkpoint)

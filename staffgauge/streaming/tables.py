@@ -101,6 +101,16 @@ class ChangeTable(VersionedTable):
             rows = rows.unionByName(older)
         self.write(self.merge(rows), batch_id, keys)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The version that micro-batch ``batch_id`` published: its changes, or the whole table."""
+        own = [v for v in self.versions() if v.startswith(f"v{batch_id:020d}-")]
+        return self.spark.read.parquet(f"{self.path}/{own[0]}")
+
+    def stored(self, among: DataFrame) -> DataFrame | None:
+        """Every stored row with the keys ``among`` the given ones, also those replaced since the last whole version."""
+        paths = [f"{self.path}/{v}" for v in self._current()]
+        return self.spark.read.parquet(*paths).join(among, among.columns, "left_semi") if paths else None
+
     def read(self) -> DataFrame | None:
         current = self._current()
         if not current:

@@ -1,12 +1,13 @@
 """Profiles that later runs reuse, and what changed between two runs.  All rows are made up for the tests."""
 
+import os
 from pyspark.sql import functions as F
 
 from staffgauge.config import DEFAULT
 from staffgauge.operators.requests import recommendation_changes
 from staffgauge.plans import jobs
 from staffgauge.plans.model import StaffingModel
-from staffgauge.sources.stages import RunStore, content_key
+from staffgauge.sources.stages import RunStore, StageStore, content_key, materialize_stage
 from tests.fixtures import GOLDEN_ENTRIES, entries_df, lookup_df
 
 RECOMMENDED = "request_id long, work_type string, associate string, weeks_until_free double"
@@ -67,3 +68,18 @@ def test_nothing_changes_without_new_entries(spark, data_root, scratch):
     found = since.where("change != 'dropped'").select(now.columns)
     assert since.where("change != 'kept'").count() > 0
     assert found.exceptAll(now).count() == now.exceptAll(found).count() == 0
+
+
+def test_replaced_stages_do_not_pile_up(spark, scratch):
+    path = f"{scratch}/stage"
+    foreign = f"{path}/v00000000000000000001-other"  # as another run would have left it
+    spark.range(7).write.parquet(foreign)
+    before = None
+    for n in range(1, 6):
+        now = materialize_stage(spark.range(n), path, ("id",))
+        assert now.count() == n
+        assert before is None or before.count() == n - 1
+        before = now
+    versions = sorted(os.listdir(path))
+    assert len(versions) == 3 and foreign.endswith(versions[0])
+    assert StageStore(spark, scratch).read("stage").count() == 5
