@@ -573,3 +573,11 @@ def run_missing_timesheet_alerts(spark: SparkSession, tables_dir: str) -> DataFr
 
     folders = StreamFolders.fresh(spark, "missing_timesheet_alerts")
     return missing_timesheet_alerts(spark, table_source(tables_dir), roster(spark, tables_dir), folders)
+
+
+def run_work_mix_changes(
+    spark: SparkSession, tables_dir: str, start=dt.date(2017, 1, 2), end=dt.date(2018, 12, 28)
+) -> DataFrame:
+    from staffgauge.operators.changes import work_mix_changes
+
+    return work_mix_changes(model(spark, tables_dir, DEFAULT.with_period(start, end)).clean)
