@@ -178,13 +178,14 @@ def _several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cross_groups(percent: int):
     """Pairs of sets from different groups on the same list that may be similar.
 
-    A pair comes once for each of its lists, so that their number tells more.
+    All sets have their shingles in one order, so everything that two of them share comes at or after the
+    first shingle they share.  A pair is taken from a list only if that may be its first.
     """
 
     def near(rows: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        """Whether what two sets have before and after a shared shingle can suffice."""
+        """Whether what two sets have from a shared shingle on can suffice."""
         size, place = rows["size"], rows["place"]
-        most = np.minimum(place[i], place[j]) + np.minimum(size[i] - place[i], size[j] - place[j])
+        most = np.minimum(size[i] - place[i], size[j] - place[j])
         return most >= least_overlap(size[i], size[j], percent)
 
     def pairs(rows: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -218,8 +219,7 @@ def _cross_groups(percent: int):
                 i, j = i[kept], j[kept]
                 swap = rows["id"][i] > rows["id"][j]
                 i, j = np.where(swap, j, i), np.where(swap, i, j)
-                columns = [rows["id"][i], rows["id"][j], rows["size"][i], rows["size"][j]]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["a", "b", "size_a", "size_b"])
+                yield pa.RecordBatch.from_arrays([pa.array(rows["id"][i]), pa.array(rows["id"][j])], ["a", "b"])
 
     return cross
 
@@ -319,12 +319,8 @@ def _grouped_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
     grouped = lists.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "shingle", "size", "place", "id", F.coalesce("root", "id").alias("root")
     )
-    across = by_shingle(grouped).mapInArrow(
-        _cross_groups(percent), "a long, b long, size_a long, size_b long"
-    )
-    across = across.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("n"))
-    across = across.where(F.col("n") >= shared_lists(F.col("size_a"), F.col("size_b")))
-    groups = connected_components(first.union(linked(across.select("a", "b"))))
+    across = by_shingle(grouped).mapInArrow(_cross_groups(percent), "a long, b long").distinct()
+    groups = connected_components(first.union(linked(across)))
 
     return members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "doc_id", "id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("root", "id")).alias("root")
@@ -347,7 +343,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     )
 
 
-def _with_set_ids(words: int):
+def _with_set_ids(words: int, name: str):
     """Rows with the id of their set as a last column, null without words."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -356,7 +352,7 @@ def _with_set_ids(words: int):
             for _, text, offsets in text_slices(batch.column("text")):
                 _, bounds, sets, _ = shingle_sets(text, offsets, words)
                 ids.append(pa.array(sets.view(np.int64), mask=np.diff(bounds) == 0))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.concat_arrays(ids)], [*batch.schema.names, "set_id"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.concat_arrays(ids)], [*batch.schema.names, name])
 
     return add
 
@@ -373,12 +369,16 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "id")
     first = members.groupBy("root").agg(F.min(rank).alias("first"))
     others = members.join(first, "root").where(~rank.eqNullSafe(F.col("first")))
-    others = others.select(F.col("doc_id").alias("other_id"), F.col("id").alias("other_set"))
-    marked = docs.mapInArrow(_with_set_ids(words), StructType([*docs.schema, StructField("set_id", LongType())]))
-    same = F.col("doc_id").eqNullSafe(F.col("other_id")) & (F.col("set_id") == F.col("other_set"))
+    others = others.select("doc_id", "id")
+    # The columns added here must not meet any that the documents have.
+    longest = max(map(len, docs.columns))
+    own, blank, other_id, other_set = (f"{name}_{'':_<{longest}}" for name in ("set", "blank", "other_id", "other_set"))
+    others = others.toDF(other_id, other_set)
+    marked = docs.mapInArrow(_with_set_ids(words, own), StructType([*docs.schema, StructField(own, LongType())]))
+    same = F.col("doc_id").eqNullSafe(F.col(other_id)) & (F.col(own) == F.col(other_set))
     kept = marked.join(others, same, "left_anti")
-    blank = F.when(F.col("set_id").isNull(), F.col("text"))
-    return kept.withColumn("blank", blank).dropDuplicates(["doc_id", "set_id", "blank"]).select(docs.columns)
+    kept = kept.withColumn(blank, F.when(F.col(own).isNull(), F.col("text")))
+    return kept.dropDuplicates(["doc_id", own, blank]).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def run_similar_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from staffgauge.llm import alignment, collocations, minhash
+from staffgauge.llm import alignment, collocations, minhash, set_join
 
 DOCS = "doc_id long, text string, lang string, key long, part int, n string, id string"
 ODD = [None, "", " ", "\n", "one", "One two", "Ünïcode  café, a×, b", "it's <|endoftext|> here ", "▁ mark", "x" * 30_000, "北京大学 的学生", "a\tb\x00c"]
@@ -194,3 +194,20 @@ def test_empty_tables(docs):
     assert minhash.minhash_groups(none).count() == 0
     assert alignment.align_tokens(none, "byte_bpe_50k.json", "piece_bpe_32k.model").count() == 0
     assert collocations.collocations(none).count() == 0
+
+
+def test_other_columns_of_the_documents_stay_as_they_are(spark):
+    names = ["set_id", "blank", "other_id", "other_set", "id", "root", "first", "no_id", "n"]
+    text = "a form letter with as many words as a shingle needs"
+    rows = [(i, t, *(f"{c}{i}" for c in names)) for i, t in enumerate([text, text, None, "", "alone"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"`{c}` string" for c in names))
+    kept = set_join.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [r for r in rows if r[0] != 1]
+
+
+def test_form_letters_are_grouped_exactly(docs, texts):
+    for words, percent in ((3, 90), (5, 80)):
+        want = {r.doc_id: r.component_id for r in minhash.minhash_groups(docs, words, percent).collect()}
+        found = {r.doc_id: r.component_id for r in set_join.similar_groups(docs, words, percent).collect()}
+        assert found == want
