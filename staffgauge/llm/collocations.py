@@ -5,8 +5,8 @@ follow it.  Every task fills its own stripes, and stripes of one prefix are merg
 them up word by word.  One merged stripe gives the counts of all extensions of its
 prefix, the prefix's own count as their total, and the count of its most frequent extension.
 
-A phrase can only be frequent if its words and word pairs are.  Those are counted first and
-kept as a bit for each, so that all other words after a prefix share one entry of its stripe.
+A phrase can only be frequent if its words, pairs and triples of words are.  Those are counted first
+and kept as a bit for each, so that all other words after a prefix share one entry of its stripe.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ FILTER_BITS, MOST_FILTER_BITS = 16, 1 << 29
 #: Distinct phrases that a task gathers before it passes them on.
 GATHERED = 500_000
 #: A prefix's followers are dealt to so many tasks.
-SLICES = 16
+SLICES = 4
 LONGEST = 5
 WORDS = "key long, lang string, word string, n long"
 STRIPES = "prefix array<long>, slice int, next array<long>, n array<long>"
@@ -259,8 +259,10 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
 
     pairs = store.write(_stripes(texts, range(1, 2), 1, words, least), "word_stripes")
     frequent = pairs.where(F.col("next") != OTHER)
-    longer = store.write(_stripes(texts, range(2, LONGEST), 2, frequent, least), "phrase_stripes")
-    entries = pairs.union(longer)
+    triples = store.write(_stripes(texts, range(2, 3), 2, frequent, least), "pair_stripes")
+    frequent = triples.where(F.col("next") != OTHER)
+    longer = store.write(_stripes(texts, range(3, LONGEST), 3, frequent, least), "phrase_stripes")
+    entries = pairs.union(triples).union(longer)
 
     # A prefix's count is the total of its stripe over all slices.
     counts = entries.where(F.col("next") == OTHER).groupBy(F.col("prefix").alias("part")).agg(F.sum("n").alias("f"))
