@@ -581,3 +581,9 @@ def run_work_mix_changes(
     from staffgauge.operators.changes import work_mix_changes
 
     return work_mix_changes(model(spark, tables_dir, DEFAULT.with_period(start, end)).clean)
+
+
+def run_skill_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from staffgauge.operators.profiles import skill_bundles
+
+    return skill_bundles(model(spark, tables_dir).skills)
