@@ -18,6 +18,7 @@ from staffgauge.operators import (
     summaries,
 )
 from staffgauge.plans import jobs
+from staffgauge.streaming import absences, cutoffs
 from staffgauge.streaming import jobs as streams
 from staffgauge.testing import compare
 
@@ -32,6 +33,8 @@ CASES = [
     (jobs.run_key_person_dependency, concentration.KEY_PERSON_DEPENDENCY_SQL),
     (jobs.run_trimmed_hours_audit, summaries.TRIMMED_HOURS_AUDIT_SQL),
     (jobs.run_hours_cutoff, summaries.HOURS_CUTOFF_SQL),
+    (jobs.run_maintained_cutoffs, cutoffs.MAINTAINED_CUTOFFS_SQL),
+    (jobs.run_missing_timesheet_alerts, absences.MISSING_TIMESHEET_ALERTS_SQL),
     (jobs.run_trim_outliers, summaries.TRIM_OUTLIERS_SQL),
     (jobs.run_trimmed_outlier_entries, summaries.TRIMMED_OUTLIER_ENTRIES_SQL),
     (jobs.run_task_worktype_summary, summaries.TASK_WORKTYPE_SUMMARY_SQL),
