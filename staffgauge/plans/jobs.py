@@ -587,3 +587,7 @@ def run_skill_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
     from staffgauge.operators.profiles import skill_bundles
 
     return skill_bundles(model(spark, tables_dir).skills)
+
+
+def run_team_brokers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gr.team_brokers(model(spark, tables_dir).clean)
