@@ -591,3 +591,33 @@ def run_skill_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_team_brokers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gr.team_brokers(model(spark, tables_dir).clean)
+
+
+def run_people_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People on every department, task and span of time, from one stored summary for each month."""
+    from staffgauge.operators.rollups import people_rollups, people_summaries
+
+    clean = model(spark, tables_dir, DEFAULT.with_period(*WHOLE_SPAN), stored=False).clean
+    return people_rollups(StageStore(spark).write(people_summaries(clean, roster(spark, tables_dir)), "people_summaries"))
+
+
+def run_note_search(spark: SparkSession, tables_dir: str, query: str = "vendor rollback", top_n: int = 20) -> DataFrame:
+    from staffgauge.operators.notes import NoteIndex
+
+    return NoteIndex(entries(spark, tables_dir)).search(query, top_n)
+
+
+def run_likely_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from staffgauge.operators.suggestions import likely_skills
+
+    return likely_skills(model(spark, tables_dir).clean)
+
+
+def run_stream_booking_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings and entries as two streams over their tables' files, until both are caught up."""
+    from staffgauge.streaming.jobs import StreamFolders, table_source
+    from staffgauge.streaming.starts import stream_booking_starts
+
+    static = requests(spark, tables_dir), roster(spark, tables_dir), lookup(spark, tables_dir)
+    folders = StreamFolders.fresh(spark, "stream_booking_starts")
+    return stream_booking_starts(spark, table_source(tables_dir, "bookings"), table_source(tables_dir), *static, folders)

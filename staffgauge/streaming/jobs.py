@@ -328,9 +328,9 @@ def entries_stream_restart(spark: SparkSession, source: str, folders: StreamFold
     return spark.read.schema(TIME_ENTRIES).parquet(folders.sink)
 
 
-def table_source(tables_dir: str) -> str:
-    """Glob naming exactly the time-entries table inside a folder of tables."""
-    return f"{tables_dir.rstrip('/')}/time_entries.parque[t]"
+def table_source(tables_dir: str, name: str = "time_entries") -> str:
+    """Glob naming exactly one table, by default the time entries, inside a folder of tables."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
 # -- reference SQL (DuckDB): the final tables after all input is processed -----------

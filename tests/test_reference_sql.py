@@ -10,6 +10,7 @@ from staffgauge.operators import (
     concentration,
     expertise,
     matching,
+    notes,
     prepare,
     quality,
     reports,
@@ -18,7 +19,7 @@ from staffgauge.operators import (
     summaries,
 )
 from staffgauge.plans import jobs
-from staffgauge.streaming import absences, cutoffs
+from staffgauge.streaming import absences, cutoffs, starts
 from staffgauge.streaming import jobs as streams
 from staffgauge.testing import compare
 
@@ -35,6 +36,8 @@ CASES = [
     (jobs.run_hours_cutoff, summaries.HOURS_CUTOFF_SQL),
     (jobs.run_maintained_cutoffs, cutoffs.MAINTAINED_CUTOFFS_SQL),
     (jobs.run_missing_timesheet_alerts, absences.MISSING_TIMESHEET_ALERTS_SQL),
+    (jobs.run_stream_booking_starts, starts.STREAM_BOOKING_STARTS_SQL),
+    (jobs.run_note_search, notes.NOTE_SEARCH_SQL),
     (jobs.run_trim_outliers, summaries.TRIM_OUTLIERS_SQL),
     (jobs.run_trimmed_outlier_entries, summaries.TRIMMED_OUTLIER_ENTRIES_SQL),
     (jobs.run_task_worktype_summary, summaries.TASK_WORKTYPE_SUMMARY_SQL),
