@@ -53,16 +53,18 @@ def _pairs(text: np.ndarray) -> np.ndarray:
     return text[:-1].astype(np.int32) * 256 + text[1:]
 
 
-def _set_apart(text: np.ndarray, offsets: np.ndarray) -> tuple[list[str], list[list[tuple]], np.ndarray]:
-    """Each row's text and known secrets, and the bytes of all rows with spaces in their place."""
+def _set_apart(text: np.ndarray, offsets: np.ndarray) -> tuple[list[list[tuple]], np.ndarray, np.ndarray]:
+    """Each row's known secrets, the bytes of all rows with spaces in their place, and where each character begins."""
     raw, rest = text.tobytes(), text.copy()
-    rows = [raw[a:b].decode() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
-    known = [known_secrets(x) for x in rows]
-    for i, found in enumerate(known):
+    begins = np.flatnonzero(text & 0xC0 != 0x80)
+    firsts = np.searchsorted(begins, offsets[:-1]).tolist()
+    bounds = zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)
+    known = [known_secrets(raw[a:b].decode()) for a, b in bounds]
+    for first, found in zip(firsts, known, strict=True):
         for start, _, end, _ in found:
-            first = int(offsets[i]) + len(rows[i][:start].encode())
-            rest[first : first + end - start] = 0x20  # known secrets are ASCII
-    return rows, known, rest
+            at = begins[first + start]
+            rest[at : at + end - start] = 0x20  # known secrets are ASCII
+    return known, rest, begins
 
 
 def _scores(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, ratios: np.ndarray) -> np.ndarray:
@@ -77,7 +79,7 @@ def _count_pairs(ratios: np.ndarray | None):
         counts = np.zeros((2, 65536), np.int64)
         for batch in batches:
             for _, text, offsets in text_slices(batch.column("text")):
-                _, known, rest = _set_apart(text, offsets)
+                known, rest, _ = _set_apart(text, offsets)
                 for *_, value in (x for found in known for x in found):
                     np.add.at(counts[0], _pairs(np.frombuffer(value.encode(), np.uint8)), 1)
                 starts, ends, _ = word_spans(rest, offsets, _CANDIDATE)
@@ -126,15 +128,14 @@ def train_models(docs: DataFrame) -> np.ndarray:
 def _find(column: pa.Array, ratios: np.ndarray, least: float) -> Iterator[list[tuple]]:
     """For each text its secrets: known ones, and random strings in what they leave."""
     for _, text, offsets in text_slices(column):
-        texts, known, rest = _set_apart(text, offsets)
+        known, rest, begins = _set_apart(text, offsets)
         starts, ends, rows = word_spans(rest, offsets, _CANDIDATE)
         hits = np.flatnonzero(_scores(rest, starts, ends, ratios) >= least)
         spans = [[(a, k, b) for a, k, b, _ in found] for found in known]
         owner = np.searchsorted(rows, hits, "right") - 1
-        raw = text.tobytes()
-        for i, a, b in zip(owner.tolist(), starts[hits].tolist(), ends[hits].tolist(), strict=True):
-            first = a - int(offsets[i]) if texts[i].isascii() else len(raw[offsets[i] : a].decode())
-            spans[i].append((first, 3, first + b - a))
+        first = np.searchsorted(begins, starts[hits]) - np.searchsorted(begins, offsets[owner])
+        for i, a, size in zip(owner.tolist(), first.tolist(), (ends - starts)[hits].tolist(), strict=True):
+            spans[i].append((a, 3, a + size))
         for found in spans:
             yield [(KINDS[k], a, b) for a, k, b in sorted(found)]
 
