@@ -116,6 +116,8 @@ class ChangeTable(VersionedTable):
         if not current:
             return super().read()
         first, *others = self._numbered(current)
+        if not others:  # one version alone has each key once
+            return first.select(self.merge(first).columns)
         for rows in others:
             first = first.unionByName(rows)
         return self.merge(first)

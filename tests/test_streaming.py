@@ -147,3 +147,13 @@ def test_changes_add_up_and_are_written_once(spark, scratch, monkeypatch):
         assert table.read().count() == len(expected)
     versions = table.versions()
     assert len(versions) == 8 and sum(v.endswith(ChangeTable.CHANGES) for v in versions) == 6
+
+
+def test_a_table_of_one_version_is_read_without_a_merge(spark, scratch):
+    table = ChangeTable(spark, scratch + "/table", newest_rows(["k"]))
+    table.apply(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), 0, ("k",))
+    one = table.read()
+    assert "Exchange" not in one._jdf.queryExecution().toString()
+    assert sorted(map(tuple, one.collect())) == [(1, "a"), (2, "b")]
+    table.apply(spark.createDataFrame([(2, "c")], "k long, v string"), 1, ("k",))
+    assert sorted(map(tuple, table.read().collect())) == [(1, "a"), (2, "c")]
