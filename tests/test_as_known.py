@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from staffgauge.operators.as_asked import recommendations_as_asked
+from staffgauge.operators.as_asked import Nights, recommendations_as_asked
 from staffgauge.operators.summaries import hours_cutoff
 from staffgauge.plans.model import StaffingModel
 from staffgauge.sources.schemas import TIME_ENTRIES
@@ -101,3 +101,14 @@ def test_requests_are_answered_from_what_was_known_that_day(spark):
 def test_no_requests_no_answers(spark):
     requests = spark.createDataFrame([], "request_id long, task_pattern string, requested_at timestamp")
     assert recommendations_as_asked(table(spark, []), spark.createDataFrame(PROJECTS, LOOKUP), requests).count() == 0
+
+
+def test_nights_carry_sums_on(spark):
+    days = [dt.date(2018, 6, d) for d in (1, 5, 9)]
+    nights = Nights(days)
+    logged = spark.createDataFrame([(dt.date(2018, 5, 1),), (days[0],), (days[1],), (days[2],), (None,)], "day date")
+    found = [r[0] for r in logged.select(nights.first_after(F.col("day"))).collect()]
+    assert found == [days[0], days[1], days[2], None, None]
+    rows = spark.createDataFrame([("Ann", days[0], 1), ("Ann", days[2], 2), ("Ann", days[2], 4), ("Ben", days[1], 8)], "who string, since date, n long")
+    sums = {(r.who, r.as_of.day): r.n for r in nights.summed(rows, ["who"]).collect()}
+    assert sums == {("Ann", 1): 1, ("Ann", 5): 1, ("Ann", 9): 7, ("Ben", 5): 8, ("Ben", 9): 8}
