@@ -8,6 +8,7 @@ element holds the text, and elements such as ``nav`` or ``form`` never do.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffgauge.functions.joins import bounded_broadcast
 from staffgauge.llm.suffixes import repeated_windows
 from staffgauge.llm.text import SPACED, span_hashes, text_slices, word_spans
 
@@ -130,36 +132,100 @@ def page_blocks(page: str) -> list[tuple[int, str]]:
     return blocks
 
 
-def _host_texts(pages: list[str | None], least: int) -> list[str]:
-    """Main texts of pages of one host.  Equal pages count as one, so that they do not erase each other."""
+def _best(page: tuple) -> int:
+    return min((kind for kind, _ in page), default=OUTSIDE)
+
+
+def _around(pages: list[tuple]) -> tuple[list[tuple[int, int, str]], np.ndarray, np.ndarray, np.ndarray]:
+    """Text outside articles: blocks with their page and place, the first word of each, all words and their pages."""
+    blocks = [(i, kind, text) for i, page in enumerate(pages) for kind, text in page if kind > SECOND]
+    for _, text, offsets in text_slices(pa.array([x[2] for x in blocks], pa.string()), 1 << 62):
+        starts, ends, first = word_spans(text, offsets, SPACED)
+        return blocks, first, span_hashes(text, starts, ends), np.repeat([x[0] for x in blocks], np.diff(first))
+    return [], np.zeros(1, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
+
+
+def _strings(words: np.ndarray, owners: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each string of ``least`` words of one page begins, and its hash."""
+    starts = np.arange(max(len(words) - least + 1, 0))
+    starts = starts[owners[starts] == owners[starts + least - 1]]
+    hashes = np.zeros(len(starts), np.uint64)
+    for k in range(least):
+        hashes = (hashes ^ words[starts + k]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+    return starts, hashes.view(np.int64)
+
+
+def _host_texts(pages: list[str | None], least: int, elsewhere: list[list[int] | None] | None = None) -> list[str]:
+    """Main texts of pages of one host.  Equal pages count as one, so that they do not erase each other.
+
+    ``elsewhere`` has the hashes of each page's strings that further pages of the host share.
+    """
     every = [tuple(page_blocks(x or "")) for x in pages]
     blocks = list(dict.fromkeys(every))
-    best = [min((kind for kind, _ in page), default=OUTSIDE) for page in blocks]
-    around = [(i, kind, text) for i, page in enumerate(blocks) for kind, text in page if kind > SECOND]
+    best = [_best(page) for page in blocks]
     kept: list[list[str]] = [
         [t for kind, t in page if kind == top <= SECOND] for page, top in zip(blocks, best, strict=True)
     ]
     settled = [bool(x) for x in kept]
-    for row, text, offsets in text_slices(pa.array([x[2] for x in around], pa.string()), 1 << 62):
-        starts, ends, first = word_spans(text, offsets, SPACED)
-        owners = np.repeat([x[0] for x in around], np.diff(first))
-        shared = repeated_windows(span_hashes(text, starts, ends), owners, least)
-        for k, (page, kind, block) in enumerate(around[row:]):
-            if kind == OPEN and not settled[page]:
-                if not shared[first[k] : first[k + 1]].all():
-                    kept[page].append(block)
+    around, first, words, owners = _around(blocks)
+    shared = repeated_windows(words, owners, least)
+    known = dict(zip(every, elsewhere or (), strict=False))
+    if any(known.values()):
+        starts, hashes = _strings(words, owners, least)
+        for page, strings in enumerate(map(known.get, blocks)):
+            low, high = np.searchsorted(owners[starts], [page, page + 1])
+            found = starts[low:high][np.isin(hashes[low:high], strings or [])]
+            shared[(found[:, None] + np.arange(least)).ravel()] = True
+    for k, (page, kind, block) in enumerate(around):
+        if kind == OPEN and not settled[page]:
+            if not shared[first[k] : first[k + 1]].all():
+                kept[page].append(block)
     texts = dict(zip(blocks, map(" ".join, kept), strict=True))
     return [texts[x] for x in every]
 
 
+def _shared_strings(pages: DataFrame, least: int) -> DataFrame | None:
+    """For pages without an article, hashes of their strings that differing pages of the host have too.
+
+    One row for each host and ``copy``, the hash of a page; none at all if every page has an article.
+    """
+
+    def undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True)
+            hosts = {host for host, page in rows if _best(tuple(page_blocks(page or ""))) == OPEN}
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(hosts), pa.string())], ["host"])
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for host, copy, page in zip(*(batch.column(x).to_pylist() for x in ("host", "copy", "html")), strict=True):
+                blocks = tuple(page_blocks(page or ""))
+                _, _, words, owners = _around([blocks])
+                found = np.unique(_strings(words, owners, least)[1])
+                content = int.from_bytes(hashlib.blake2b(repr(blocks).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+                columns = [[host] * len(found), [copy] * len(found), [content] * len(found), found, [_best(blocks) == OPEN] * len(found)]
+                kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_()]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), ["host", "copy", "content", "string", "open"])
+
+    hosts = bounded_broadcast(pages.select("host", "html").mapInArrow(undecided, "host string").distinct())
+    if hosts.isEmpty():
+        return None
+    among = pages.join(hosts, "host", "left_semi").select("host", "copy", "html")
+    found = among.mapInArrow(strings, "host string, copy long, content long, string long, open boolean")
+    several = found.groupBy("host", "string").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b")
+    own = found.where("open").join(several.select("host", "string"), ["host", "string"])
+    return own.groupBy("host", "copy").agg(F.collect_set("string").alias("elsewhere"))
+
+
 def main_texts(pages: DataFrame, least: int = 5, host_bytes: int = 8 << 20) -> DataFrame:
     """The main text of each whole page: ``page_id``, ``url``, ``text``, ``n_chars``.
 
     One row for each row of ``pages``, of which ``page_id``, ``url`` and ``html`` are
     read.  Where a page has no article, blocks that lie wholly in strings of ``least`` or more words
-    that differing pages of its host share are removed, and the rest is kept.  Rows are dealt out by
-    host and page, so a host with many pages spreads over many tasks; pages are compared
-    in groups of about ``host_bytes``.  A null page, or one without text, gives an empty
+    that differing pages of its host share are removed, and the rest is kept.  A host of up to
+    ``host_bytes`` is compared in one group.  A larger one spreads over many groups and tasks; strings that
+    its groups share with each other are found by a join.  A null page, or one without text, gives an empty
     text; pages without a URL count as one host.
     """
 
@@ -168,7 +234,7 @@ def main_texts(pages: DataFrame, least: int = 5, host_bytes: int = 8 << 20) -> D
         host, size = None, 0
 
         def finished() -> pa.RecordBatch:
-            texts = _host_texts([x[2] for x in group], least)
+            texts = _host_texts([x[2] for x in group], least, [x[3] for x in group])
             rows = [
                 pa.array([x[0] for x in group], pa.int64()),
                 pa.array([x[1] for x in group], pa.string()),
@@ -178,7 +244,8 @@ def main_texts(pages: DataFrame, least: int = 5, host_bytes: int = 8 << 20) -> D
             return pa.RecordBatch.from_arrays(rows, ["page_id", "url", "text", "n_chars"])
 
         for batch in batches:
-            for own, *row in zip(*(batch.column(x).to_pylist() for x in ("host", "page_id", "url", "html")), strict=True):
+            columns = (batch.column(x).to_pylist() for x in ("host", "page_id", "url", "html", "elsewhere"))
+            for own, *row in zip(*columns, strict=True):
                 if group and (own != host or size >= host_bytes):
                     yield finished()
                     group, size = [], 0
@@ -189,9 +256,18 @@ def main_texts(pages: DataFrame, least: int = 5, host_bytes: int = 8 << 20) -> D
             yield finished()
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1))
+    pages = pages.select(host.alias("host"), "page_id", "url", "html")
+    sizes = pages.groupBy("host").agg(F.sum(F.length("html")).alias("size"))
+    large = bounded_broadcast(sizes.where(F.col("size") > host_bytes).select("host", F.lit(True).alias("large")))
+    pages = pages.join(large, "host", "left").withColumn("copy", F.xxhash64("html"))
+    elsewhere = _shared_strings(pages.where("large"), least)
+    if elsewhere is None:
+        pages = pages.withColumn("elsewhere", F.lit(None).cast("array<long>"))
+    else:
+        pages = pages.join(elsewhere, ["host", "copy"], "left")
     dealt = (
-        pages.select(host.alias("host"), "page_id", "url", "html")
-        .repartitionByRange("host", "page_id")
+        pages.select("host", F.when(F.col("large"), F.col("page_id")).alias("part"), "page_id", "url", "html", "elsewhere")
+        .repartitionByRange("host", "part")
         .sortWithinPartitions("host", "page_id")
     )
     return dealt.mapInArrow(extract, "page_id long, url string, text string, n_chars long")
