@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 STRETCH = "associate string, from_week date, to_week date, weeks long, top_work_type string"
+KINDS = pa.string(), pa.date32(), pa.date32(), pa.int64(), pa.string()
+#: Stretches that a task hands over at a time.
+GATHERED = 1000
 #: Divisions whose costs differ by less count as equally good.
 EQUAL = 1e-9
 
@@ -48,28 +52,52 @@ def best_division(mixes: np.ndarray, penalty: float) -> list[int]:
     return starts
 
 
+def _people(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one person after another, from rows in order that batches may cut anywhere."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        names = batch.column("associate").dictionary_encode("encode").indices.to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(names)) + 1), len(names)]
+        for a, b in itertools.pairwise(cuts if len(names) else ()):
+            if held and held[0]["associate"][0].as_py() != batch["associate"][int(a)].as_py():
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _stretches(penalty: float):
-    def divide(people: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in people:
-            out = []
-            for associate, rows in zip(batch["associate"], batch["rows"], strict=True):
-                weeks = sorted({r["week"] for r in rows})
-                kinds = sorted({r["work_type"] for r in rows}, key=str.encode)
-                place, column = {w: i for i, w in enumerate(weeks)}, {k: i for i, k in enumerate(kinds)}
-                mixes = np.zeros((len(weeks), len(kinds)))
-                for r in rows:
-                    mixes[place[r["week"]], column[r["work_type"]]] = r["hours"]
-                mixes /= mixes.sum(axis=1, keepdims=True)
-                starts = best_division(mixes, penalty)
-                for a, b in zip(starts, [*starts[1:], len(weeks)], strict=True):
-                    mean = mixes[a:b].mean(axis=0)
-                    top = kinds[int(np.flatnonzero(mean > mean.max() - EQUAL)[0])]
-                    out.append((associate, weeks[a], weeks[b - 1], b - a, top))
-            yield pd.DataFrame(out, columns=["associate", "from_week", "to_week", "weeks", "top_work_type"])
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[tuple] = []
+        for rows in _people(batches):
+            associate = rows["associate"][0].as_py()
+            weeks, place = np.unique(rows["week"].to_numpy(), return_inverse=True)
+            kinds, column = np.unique(rows["work_type"].to_numpy(), return_inverse=True)
+            mixes = np.zeros((len(weeks), len(kinds)))
+            mixes[place, column] = rows["hours"].to_numpy()
+            mixes /= mixes.sum(axis=1, keepdims=True)
+            starts = best_division(mixes, penalty)
+            for a, b in zip(starts, [*starts[1:], len(weeks)], strict=True):
+                mean = mixes[a:b].mean(axis=0)
+                top = kinds[int(np.flatnonzero(mean > mean.max() - EQUAL)[0])]
+                found.append((associate, weeks[a].item(), weeks[b - 1].item(), b - a, top))
+            if len(found) >= GATHERED:
+                yield _batch(found)
+                found = []
+        if found:
+            yield _batch(found)
 
     return divide
 
 
+def _batch(found: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(column, kind) for column, kind in zip(zip(*found, strict=True), KINDS, strict=True)],
+        [x.split()[0] for x in STRETCH.split(", ")],
+    )
+
+
 def work_mix_changes(clean: DataFrame, penalty: float = 1.1) -> DataFrame:
     """Each person's weeks in stretches of steady work, from clean entries.
 
@@ -77,9 +105,10 @@ def work_mix_changes(clean: DataFrame, penalty: float = 1.1) -> DataFrame:
     without hours are skipped.  The stretches are those with the lowest sum of squared distances
     between each week's mix and the mean of its stretch, plus ``penalty`` for each stretch.  Of equally
     good divisions the one with the fewest stretches counts, then the one that changes earliest.
-    Hours are added up by week first, so a task gets a few numbers a week for each person.
+    Hours are added up by week first, and a task reads those of one person at a time, so its memory
+    does not depend on how many people there are.
     """
     week = F.date_sub("task_date", F.weekday("task_date")).alias("week")
     hours = clean.where("hours > 0").groupBy("associate", week, "work_type").agg(F.sum("hours").cast("double").alias("hours"))
-    people = hours.groupBy("associate").agg(F.collect_list(F.struct("week", "work_type", "hours")).alias("rows"))
-    return people.mapInPandas(_stretches(penalty), STRETCH)
+    people = hours.repartition("associate").sortWithinPartitions("associate")
+    return people.mapInArrow(_stretches(penalty), STRETCH)

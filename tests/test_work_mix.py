@@ -53,3 +53,21 @@ def test_planted_changes_are_found(spark):
         ("moved", week(7), week(11), 5, "Audit"),
         ("steady", week(0), week(8), 9, "Build"),
     ]
+
+
+def test_people_reach_python_as_rows_that_batches_may_cut(spark):
+    rows = weeks_of("a", [[("Build", 8)]] * 6 + [[("Test", 8)]] * 6) + weeks_of("b", [[("Test", 8)]] * 5)
+    clean = spark.createDataFrame(rows, "associate string, task_date date, work_type string, hours int")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4")
+    try:
+        found = work_mix_changes(clean)
+        assert "collect_list" not in found._jdf.queryExecution().toString()
+        assert sorted((r.associate, r.weeks, r.top_work_type) for r in found.collect()) == [
+            ("a", 6, "Build"),
+            ("a", 6, "Test"),
+            ("b", 5, "Test"),
+        ]
+    finally:
+        spark.conf.set(size, before)
