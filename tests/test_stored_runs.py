@@ -83,3 +83,16 @@ def test_replaced_stages_do_not_pile_up(spark, scratch):
     versions = sorted(os.listdir(path))
     assert len(versions) == 3 and foreign.endswith(versions[0])
     assert StageStore(spark, scratch).read("stage").count() == 5
+
+
+def test_sorted_stages_are_written_in_small_parts(spark, scratch, monkeypatch):
+    from staffgauge.sources import stages
+
+    rows = spark.range(40_000).selectExpr("id", "sha2(string(id), 256) as text").coalesce(1)
+    rows.write.option("parquet.block.size", 100_000).option("parquet.page.size", 10_000).parquet(f"{scratch}/rows")
+    monkeypatch.setattr(stages, "SORTED_BYTES", 400_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    stored = stages.StageStore(spark, f"{scratch}/stages").write(spark.read.parquet(f"{scratch}/rows"), "rows", keys=("id",))
+    assert len(stored.inputFiles()) > 5
+    assert stored.count() == 40_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
