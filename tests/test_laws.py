@@ -206,3 +206,17 @@ def test_unusual_entries_keep_every_clean_row(spark, tables):
     out = jobs.run_unusual_entries(spark, tables)
     assert out.count() == clean.count()
     assert out.where("review AND score <= 3.5").count() == 0
+
+
+def test_largest_of_a_row_leave_ties_to_the_left():
+    import numpy as np
+
+    from staffgauge.operators.similarity import _largest
+
+    values = np.random.default_rng(3).integers(0, 4, (50, 12)) / 4
+    values[np.arange(50), np.arange(50) % 12] = -np.inf
+    for k in (1, 5, 11, 12, 20):
+        rows, places = _largest(values, k)
+        for i, row in enumerate(values):
+            best = [j for j in np.argsort(-row, kind="stable") if np.isfinite(row[j])][:k]
+            assert places[rows == i].tolist() == best
