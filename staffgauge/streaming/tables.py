@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staffgauge.sources.stages import committed_versions
+from staffgauge.sources.stages import committed_versions, small_sorts
 
 
 class VersionedTable:
@@ -36,7 +36,8 @@ class VersionedTable:
         if self.has_batch(batch_id):
             return
         out = df.sortWithinPartitions(*keys) if keys else df
-        out.write.mode("errorifexists").parquet(f"{self.path}/v{batch_id:020d}-{uuid.uuid4().hex[:8]}{mark}")
+        with small_sorts(df.sparkSession):
+            out.write.mode("errorifexists").parquet(f"{self.path}/v{batch_id:020d}-{uuid.uuid4().hex[:8]}{mark}")
 
     def read(self) -> DataFrame | None:
         versions = self.versions()
