@@ -10,6 +10,7 @@ forecast horizon predicts the weeks after the training end.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -26,38 +27,49 @@ def weekly_hours(clean: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(history: np.ndarray) -> dict[str, float]:
-    def tail(n: int) -> np.ndarray:
-        return history[-n:] if history.size else np.zeros(1)
+def _ends(history: np.ndarray, n: int, summary: Callable) -> np.ndarray:
+    """``summary`` of the last ``n`` weeks, or of all if fewer, after each week of a history."""
+    first = [summary(history[:i], axis=0) for i in range(1, min(n, history.size + 1))]
+    if history.size < n:
+        return np.array(first)
+    whole = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(history, n))
+    return np.append(first, summary(whole, axis=1))
 
-    level = 0.0
-    for x in history:
+
+def _candidates(history: np.ndarray) -> dict[str, np.ndarray]:
+    """What each forecaster expects after each week of a history."""
+    level, levels = 0.0, []
+    for x in history.tolist():
         level = 0.7 * level + 0.3 * x
+        levels.append(level)
     return {
-        "mean4": float(tail(4).mean()),
-        "median4": float(np.median(tail(4))),
-        "median8": float(np.median(tail(8))),
-        "median13": float(np.median(tail(13))),
-        "mean13": float(tail(13).mean()),
-        "smoothed": float(level),
+        "mean4": _ends(history, 4, np.mean),
+        "median4": _ends(history, 4, np.median),
+        "median8": _ends(history, 8, np.median),
+        "median13": _ends(history, 13, np.median),
+        "mean13": _ends(history, 13, np.mean),
+        "smoothed": np.array(levels),
     }
 
 
 def _forecaster(train_end: dt.date, horizon: int):
+    weeks = [train_end + dt.timedelta(days=7 * (i + 1)) for i in range(horizon)]
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        days = pdf["week_start"].to_numpy().astype("datetime64[D]")
+        first, last = days.min(), np.datetime64(train_end)
+        y = np.zeros((last - first).astype(int) // 7 + 1)
+        y[(days - first).astype(int) // 7] = pdf["hours"].to_numpy()
+        guesses, best = _candidates(y), "mean4"
+        if y.size >= 4 + horizon:
+            actual = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(y[4:], horizon))
+            errors = {
+                name: np.abs(actual - guess[3 : 3 + len(actual), None]).mean(axis=1).cumsum()[-1]
+                for name, guess in guesses.items()
+            }
+            best = min(errors, key=lambda n: (errors[n], n != "mean4"))
+        value = max(0.0, float(guesses[best][-1]))
         who = pdf["associate"].iloc[0]
-        series = pdf.set_index(pd.to_datetime(pdf["week_start"]))["hours"].sort_index()
-        grid = pd.date_range(series.index.min(), pd.Timestamp(train_end), freq="7D")
-        y = series.reindex(grid, fill_value=0.0).to_numpy(dtype=float)
-        errors: dict[str, float] = {}
-        origins = range(4, y.size - horizon + 1)
-        for t in origins:
-            actual = y[t : t + horizon]
-            for name, guess in _candidates(y[:t]).items():
-                errors[name] = errors.get(name, 0.0) + float(np.abs(actual - guess).mean())
-        best = min(errors, key=lambda n: (errors[n], n != "mean4")) if errors else "mean4"
-        value = max(0.0, _candidates(y)[best])
-        weeks = [train_end + dt.timedelta(days=7 * (i + 1)) for i in range(horizon)]
         return pd.DataFrame({"associate": [who] * horizon, "week_start": weeks, "predicted_hours": [value] * horizon})
 
     return run

@@ -3,10 +3,21 @@
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from staffgauge.operators import availability, forecasting, hierarchy, matching, profiles, roster, similarity, summaries
+from staffgauge.operators import (
+    availability,
+    forecasting,
+    hierarchy,
+    matching,
+    profiles,
+    roster,
+    similarity,
+    summaries,
+)
 from staffgauge.plans import StaffingModel
 from staffgauge.sources.ingest import ingest_time_entries
 from staffgauge.sources.schemas import TIME_ENTRIES, SchemaMismatch
@@ -58,6 +69,16 @@ def test_a_week_of_null_hours_counts_as_zero(spark):
     assert [r.predicted_hours for r in got] == [40.0] * 4
 
 
+def test_a_long_history_is_summarised_in_few_steps(monkeypatch):
+    calls, median = [], np.median
+    monkeypatch.setattr(np, "median", lambda *args, **kw: calls.append(1) or median(*args, **kw))
+    end = dt.date(2018, 6, 25)
+    days = [end - dt.timedelta(days=7 * i) for i in range(500)]
+    hours = [10.0 if i % 9 == 4 else 40.0 for i in range(500)]
+    got = forecasting._forecaster(end, 4)(pd.DataFrame({"associate": "Ana", "week_start": days, "hours": hours}))
+    assert got.predicted_hours.tolist() == [40.0] * 4 and len(calls) < 50
+
+
 def test_namesakes_do_not_multiply_entries(spark):
     people = spark.createDataFrame(
         [(1, "Ana", "X", dt.date(2018, 1, 1), None), (2, "ana ", "Y", dt.date(2018, 1, 1), None)],
