@@ -226,8 +226,8 @@ def stream_submissions_per_day(spark: SparkSession, source: str, folders: Stream
 OVERTIME_OUT = "associate string, week_start date, hours decimal(22,2), first_exceeded_at timestamp"
 
 
-def overtime_step(prev: DataFrame, batch: DataFrame, limit: float) -> tuple[DataFrame, DataFrame]:
-    """Advance per-week totals by one micro-batch; return (new totals, new alerts).
+def overtime_weeks(prev: DataFrame, batch: DataFrame, limit: float) -> DataFrame:
+    """The weeks that a micro-batch touches, with their new totals and whether it raised their alert.
 
     Rows of each (person, week) are added in arrival order on top of the stored
     total; the first row after which the running sum passes ``limit`` fixes the
@@ -250,13 +250,9 @@ def overtime_step(prev: DataFrame, batch: DataFrame, limit: float) -> tuple[Data
         F.first("_first").alias("_first"),
         F.min_by("logged_at", "_cross").alias("_crossed_at"),
     )
-    updated = touched.select(
-        *keys, "hours", F.coalesce("_first", "_crossed_at").alias("first_exceeded_at"), "_first"
-    )
-    alerts = updated.where(F.col("_first").isNull() & F.col("first_exceeded_at").isNotNull()).drop("_first")
-    updated = updated.drop("_first")
-    totals = prev.join(updated.select(*keys), keys, "left_anti").unionByName(updated)
-    return totals, alerts
+    raised = F.col("_first").isNull() & F.col("_crossed_at").isNotNull()
+    first = F.coalesce("_first", "_crossed_at").alias("first_exceeded_at")
+    return touched.select(*keys, "hours", first, raised.alias("raised"))
 
 
 def stream_overtime_alerts(
@@ -264,7 +260,7 @@ def stream_overtime_alerts(
 ) -> DataFrame:
     """People whose hours in one Monday-start work week exceed ``limit``.
 
-    Each micro-batch advances the stored per-week totals (see ``overtime_step``)
+    Each micro-batch advances the stored per-week totals (see ``overtime_weeks``)
     and appends the alerts it raised to an alert log.  Both are versioned by
     batch id, so a batch replayed after a restart changes nothing and every
     alert is emitted exactly once.  Returns the weeks over the limit at the end.
@@ -286,13 +282,12 @@ def stream_overtime_alerts(
     def step(batch: DataFrame, batch_id: int) -> None:
         if totals.has_batch(batch_id):
             return
-        batch = batch.persist()
-        new_totals, alerts = overtime_step(totals.read(), batch, limit)
-        new_totals = new_totals.persist()
-        alert_log.write(alerts, batch_id)
-        totals.write(new_totals, batch_id, ("associate", "week_start"))
-        new_totals.unpersist()
-        batch.unpersist()
+        prev, keys = totals.read(), ("associate", "week_start")
+        weeks = overtime_weeks(prev, batch, limit).persist()
+        alert_log.write(weeks.where("raised").drop("raised"), batch_id)
+        others = prev.join(weeks.select(*keys), [*keys], "left_anti")
+        totals.write(others.unionByName(weeks.drop("raised")), batch_id, keys)
+        weeks.unpersist()
 
     run_stream(
         rows.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(step),

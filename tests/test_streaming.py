@@ -94,6 +94,13 @@ def test_overtime_alert_fires_once_at_the_crossing(spark, scratch):
     assert [(r.associate, r.first_exceeded_at) for r in log.collect()] == [("Ann", T0 + dt.timedelta(minutes=3))]
 
 
+def test_overtime_keeps_weeks_but_no_entries_in_memory(spark, scratch, monkeypatch):
+    kept, weeks = [], sj.overtime_weeks
+    monkeypatch.setattr(sj, "overtime_weeks", lambda prev, batch, limit: kept.append(batch.is_cached) or weeks(prev, batch, limit))
+    run_in_drops(spark, scratch, sj.stream_overtime_alerts, limit=60)
+    assert kept and not any(kept)
+
+
 def test_task_worktype_hours_from_drops(spark, scratch):
     lookup = spark.createDataFrame([("ledger modernization ", "Ledger")], "task_type string, task string")
     result, again = run_in_drops(
