@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from staffgauge.config import DEFAULT
-from staffgauge.functions.joins import bounded_broadcast
+from staffgauge.functions.joins import bounded_broadcast, dealt
 from staffgauge.functions.labels import label_key, strip_marker
 from staffgauge.functions.sqltext import as_double, round_div
 
@@ -51,7 +51,7 @@ def entry_quality_report(
     Row-level checks are one aggregate over the scan.  Repeats and corrections
     come from counts per (entry_id, logged_at): rows equal in those two columns
     are copies of each other, so extra rows in a group are repeats and an entry
-    with several logged_at values was corrected.
+    with several logged_at values was corrected.  All rows of an entry are counted in one task.
     """
     excluded = [t.lower().rstrip(" ") for t in excluded_types]
     project_key = label_key(strip_marker("project", marker))
@@ -69,7 +69,8 @@ def entry_quality_report(
         _count_if(F.col("project").isNotNull() & F.col("_lk").isNull()).alias("unmapped_project"),
         _count_if(label_key(strip_marker("work_type", marker)).isin(excluded)).alias("excluded_work_type"),
     )
-    versions = raw.groupBy("entry_id", "logged_at").agg(F.count(F.lit(1)).alias("copies"))
+    sent = dealt(raw.select("entry_id", "logged_at"), "entry_id")
+    versions = sent.groupBy("entry_id", "logged_at").agg(F.count(F.lit(1)).alias("copies"))
     per_entry = versions.groupBy("entry_id").agg(
         F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows"), F.sum(F.col("copies") - 1).alias("extra")
     )

@@ -8,12 +8,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from staffgauge.functions import joins
 from staffgauge.operators import (
     availability,
     forecasting,
     hierarchy,
     matching,
     profiles,
+    quality,
     roster,
     similarity,
     summaries,
@@ -79,6 +81,20 @@ def test_a_long_history_is_summarised_in_few_steps(monkeypatch):
     assert got.predicted_hours.tolist() == [40.0] * 4 and len(calls) < 50
 
 
+def test_entries_of_a_large_table_are_checked_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "DEALT_ROWS", 10)
+    parts = []
+    monkeypatch.setattr(quality, "dealt", lambda *args: parts.append(joins.dealt(*args)) or parts[-1])
+    at = dt.datetime(2018, 3, 5, tzinfo=dt.timezone.utc)
+    rows = [(i % 40, "Ana", at.date(), "Web", "Build", Decimal(1), at + dt.timedelta(days=i // 80), "web", None) for i in range(95)]
+    found = quality.entry_quality_report(spark.createDataFrame(rows, TIME_ENTRIES), lookup_df(spark)).collect()
+    assert {r.check: r.rows for r in found if r.check in ("repeated_row", "corrected_entry")} == {
+        "repeated_row": 40,
+        "corrected_entry": 45,
+    }
+    assert parts[0].rdd.getNumPartitions() == 10
+
+
 def test_namesakes_do_not_multiply_entries(spark):
     people = spark.createDataFrame(
         [(1, "Ana", "X", dt.date(2018, 1, 1), None), (2, "ana ", "Y", dt.date(2018, 1, 1), None)],
