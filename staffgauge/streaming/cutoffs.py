@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffgauge.config import DEFAULT, Config
-from staffgauge.functions.joins import bounded_broadcast, release_sides
-from staffgauge.functions.labels import label_key
+from staffgauge.functions.joins import bounded_broadcast, key_filters, release_sides
+from staffgauge.functions.labels import label_key, strip_marker
 from staffgauge.functions.sqltext import with_ctes
-from staffgauge.operators.prepare import canonical_lookup, clean_ctes, entries_in_period
+from staffgauge.operators.prepare import canonical_lookup, clean_ctes
 from staffgauge.operators.quality import utc_day
 from staffgauge.operators.summaries import histogram_cutoff
 from staffgauge.streaming.tables import ChangeTable, VersionedTable
-from staffgauge.streaming.upsert import latest_versions
 
 TASKS = "array<struct<task:string>>"
 HISTOGRAM = "delivery date, task string, hours decimal(12,2), n long"
@@ -49,13 +48,12 @@ class CutoffKeeper:
         There may be none, several or the same task twice, as the lookup has it.
         """
         c = self.cfg
-        newest = latest_versions(rows)
         excluded = [x.lower().rstrip(" ") for x in c.excluded_types]
-        clean = entries_in_period(newest, c.start, c.end, c.marker, keep=["entry_id"]).where(
-            F.col("associate").isNotNull() & F.col("work_type").isNotNull() & ~label_key("work_type").isin(excluded)
-        )
-        clean = clean.join(self.tasks, label_key("task_type") == F.col("_project")).select("entry_id", "tasks")
-        return newest.select("entry_id", "logged_at", "hours").join(clean, "entry_id", "left")
+        clean = F.col("task_date").between(F.lit(c.start), F.lit(c.end)) & F.col("associate").isNotNull()
+        clean &= ~label_key(strip_marker("work_type", c.marker)).isin(excluded)
+        project = F.when(clean, label_key(strip_marker("project", c.marker))).alias("_project")
+        newest = rows.groupBy("entry_id").agg(F.max(F.struct("logged_at", "hours", project)).alias("_row"))
+        return newest.select("entry_id", "_row.*").join(self.tasks, "_project", "left").drop("_project")
 
     def deliver(self, rows: DataFrame, delivery: dt.date) -> None:
         """Take in the time entries of one delivery; deliveries come in order of time.
@@ -76,7 +74,8 @@ class CutoffKeeper:
                     "entry_id", F.col("logged_at").alias("_was"), F.col("tasks").alias("was_tasks"), F.col("hours").alias("was_hours")
                 )
                 changed = changed.join(before, "entry_id", "left").where("_was is null or _was < logged_at").drop("_was")
-            self.entries.apply(changed, number, ("entry_id",))
+            with key_filters(self.entries.spark):
+                self.entries.apply(changed, number, ("entry_id",))
         changed = self.entries.read_batch(number).where(F.col("delivery") == F.lit(delivery))
         added = changed.select(F.explode("tasks").alias("t"), "hours", F.lit(1).cast("long").alias("n"))
         taken = changed.select(F.explode("was_tasks").alias("t"), F.col("was_hours").alias("hours"), F.lit(-1).cast("long").alias("n"))

@@ -70,6 +70,26 @@ def test_cutoffs_equal_full_runs_after_each_month(spark, scratch):
     assert normalise([tuple(r) for r in again]) == normalise([tuple(r) for r in found])
 
 
+def test_stored_entries_that_a_delivery_leaves_alone_are_not_shuffled(spark, scratch, monkeypatch):
+    plans, lookup = [], spark.createDataFrame(PROJECTS[:1], LOOKUP)
+    table(spark, made_up_entries(300, 5)).write.parquet(f"{scratch}/all")
+    stored, keeper = spark.read.schema(TIME_ENTRIES).parquet(f"{scratch}/all"), CutoffKeeper(lookup, f"{scratch}/state")
+    apply = keeper.entries.apply
+
+    def plan(df):
+        return df.select("*")._jdf.queryExecution().optimizedPlan().toString()
+
+    monkeypatch.setattr(keeper.entries, "apply", lambda df, *args: plans.append(plan(df)) or apply(df, *args))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        for month in (3, 4):
+            keeper.deliver(stored.where(F.month("logged_at") == month), dt.date(2018, month, 1))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "might_contain" in plans[1].lower() or "mightcontain" in plans[1].lower()
+
+
 def test_a_delivery_that_broke_off_is_completed(spark, scratch, monkeypatch):
     rows, keeper = table(spark, [entry(1, 10, at(3, 6)), entry(2, 4, at(3, 6))]), CutoffKeeper(spark.createDataFrame(PROJECTS, LOOKUP), scratch)
 
